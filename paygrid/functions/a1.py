@@ -25,11 +25,12 @@ def letters(col: Column | str) -> Column:
     """Column letters of a column number; empty for numbers below 1."""
     n = F.col(col) if isinstance(col, str) else col
     rest = n.cast("long")
-    out = F.lit("")
+    parts = []
     for _ in range(_MAX_LETTERS):
-        out = F.when(rest >= 1, F.concat(F.char(F.lit(65) + (rest - 1) % 26), out)).otherwise(out)
-        rest = F.when(rest >= 1, F.floor((rest - 1) / 26)).otherwise(F.lit(0)).cast("long")
-    return F.when(n.isNull(), F.lit(None).cast("string")).otherwise(out)
+        # rest >= 1 still needs a letter: (rest - 1) % 26 names it, the quotient moves left.
+        parts.insert(0, F.when(rest >= 1, F.char(F.lit(65) + (rest - 1) % 26)))
+        rest = F.floor((rest - 1) / 26)
+    return F.when(n.isNull(), F.lit(None).cast("string")).otherwise(F.concat_ws("", *parts))
 
 
 def column_number(col: Column | str) -> Column:

@@ -43,6 +43,16 @@ def in_period(col: str, as_of: str | _dt.date, months: int = TRAILING_MONTHS) ->
     return (c >= F.lit(start_ts).cast("timestamp_ntz")) & (c < F.lit(end_ts).cast("timestamp_ntz"))
 
 
+def in_range(col: str, start: _dt.date | None, end: _dt.date) -> Column:
+    """``col`` (a timestamp) lies on or after day ``start`` (if given) and before day ``end``."""
+    end_ts = _dt.datetime.combine(end, _dt.time())
+    cond = F.col(col) < F.lit(end_ts).cast("timestamp_ntz")
+    if start is not None:
+        start_ts = _dt.datetime.combine(start, _dt.time())
+        cond = cond & (F.col(col) >= F.lit(start_ts).cast("timestamp_ntz"))
+    return cond
+
+
 def before(col: str, as_of: str | _dt.date) -> Column:
     """``col`` (a timestamp) lies before the day ``as_of``."""
     end_ts = _dt.datetime.combine(as_date(as_of), _dt.time())
@@ -116,10 +126,15 @@ def normalize_date_text(col: str) -> Column:
 
 
 def is_real_iso_date(col: str) -> Column:
-    """``col`` is yyyy-MM-dd text naming a real calendar date."""
+    """``col`` is yyyy-MM-dd text naming a real calendar date.
+
+    The strict date parser rejects impossible days such as 2024-02-30; the
+    column is referenced only twice, so a large expression behind it stays
+    small after Catalyst inlines it into filters.
+    """
     t = F.col(col)
-    y, m, d = (_group(t, _YMD_DASH, i) for i in (1, 2, 3))
-    return F.coalesce(t.rlike(_YMD_DASH) & _is_real(y, m, d), F.lit(False))
+    return F.coalesce(t.rlike(_YMD_DASH) & F.try_to_date(t, "yyyy-MM-dd").isNotNull(),
+                      F.lit(False))
 
 
 def iso_text(col: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.classify import crown_tier, language_market, resolve_crown_level, txn_type
-from ..functions.dates import day_of, in_period
+from ..functions.dates import day_of, in_range, period
 from ..functions.money import is_settled
 from .ledger import purchase_ledger
 from .paydays import active_users
@@ -36,16 +36,21 @@ def user_market(users: DataFrame) -> DataFrame:
 
 def segment_rows(store: DataFrame, diamonds: DataFrame, gifts: DataFrame,
                  goodies: DataFrame, users: DataFrame, as_of: str,
-                 months: int = 3) -> DataFrame:
+                 months: int = 3, window: tuple | None = None) -> DataFrame:
     """User segment days with the inputs of the crown level kept.
 
     Settled ledger rows in the period (gifts of any status) are summed per
     user, day and transaction type first; the user, level and market joins
     then work on day-level rows. Level, market and locale depend only on
-    (day, user), so this equals grouping by all six keys.
+    (day, user), so this equals grouping by all six keys. ``window`` =
+    (start, end) replaces the trailing period by days [start, end); a NULL
+    start means all history.
     """
+    if window is None:
+        window = period(as_of, months)
+    start, end = window
     ledger = purchase_ledger(store, diamonds, gifts)
-    ledger = ledger.filter(in_period("datecreated", as_of, months) & is_settled("status"))
+    ledger = ledger.filter(in_range("datecreated", start, end) & is_settled("status"))
     sums = (ledger
             .groupBy("userid", day_of("datecreated").alias("day"),
                      txn_type().alias("txn_type"))
@@ -53,7 +58,7 @@ def segment_rows(store: DataFrame, diamonds: DataFrame, gifts: DataFrame,
     users_cols = active_users(users).select(
         "userid", "locale", "globalspenderrank", language_market().alias("market"))
     levels = daily_crown_levels(
-        goodies.filter(in_period("datecreated", as_of, months))
+        goodies.filter(in_range("datecreated", start, end))
     ).withColumnRenamed("fromuserid", "userid")
     rows = (sums.join(users_cols, "userid")
             .join(levels, ["day", "userid"], "left"))
@@ -70,10 +75,10 @@ def segment_rows(store: DataFrame, diamonds: DataFrame, gifts: DataFrame,
 
 def user_segment_day(store: DataFrame, diamonds: DataFrame, gifts: DataFrame,
                      goodies: DataFrame, users: DataFrame, as_of: str,
-                     months: int = 3) -> DataFrame:
+                     months: int = 3, window: tuple | None = None) -> DataFrame:
     """Per user-day in the period: revenue by transaction type, crown level and tier, market."""
-    return segment_rows(store, diamonds, gifts, goodies, users, as_of, months) \
-        .select(*SEGMENT_COLUMNS)
+    return (segment_rows(store, diamonds, gifts, goodies, users, as_of, months, window)
+            .select(*SEGMENT_COLUMNS))
 
 
 def crown_level_source_mix(segments: DataFrame) -> DataFrame:

@@ -47,13 +47,14 @@ def work_root(spark: SparkSession) -> str:
     Raises when the cluster names none: results written anywhere else could
     land on one machine's disk and vanish with it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; paygrid needs a shared folder "
             "for persisted results and checkpoints")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -67,6 +67,15 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def table_pattern(root: str, name: str) -> str:
+    """A path pattern matching exactly the table's file or folder.
+
+    The brace form is a Hadoop glob, which is what a file stream source needs
+    when a table is a single Parquet file rather than a folder of files.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; a missing file or column fails."""
     return conform(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), name)

@@ -13,29 +13,8 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..sources import files
-
-SNAPSHOT_PREFIX = "snapshot-"
-
-
-def _snapshot_ids(spark: SparkSession, table: str) -> list[int]:
-    ids = []
-    for name in files.child_names(spark, table):
-        if name.startswith(SNAPSHOT_PREFIX) and files.committed(spark, f"{table}/{name}"):
-            ids.append(int(name[len(SNAPSHOT_PREFIX):]))
-    return sorted(ids)
-
-
-def _snapshot_path(table: str, batch_id: int) -> str:
-    return f"{table}/{SNAPSHOT_PREFIX}{batch_id:012d}"
-
-
-def latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    """Path of the newest committed snapshot (older than ``before`` when given)."""
-    ids = [i for i in _snapshot_ids(spark, table) if before is None or i < before]
-    return _snapshot_path(table, ids[-1]) if ids else None
+from ..sources.snapshots import latest_snapshot, snapshot_path
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, keys: list[str],
@@ -48,7 +27,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, keys: list[s
         old = spark.read.parquet(previous)
         cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(batch[k]) for k in keys])
         merged = old.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
-    merged.write.mode("overwrite").parquet(_snapshot_path(table, batch_id))
+    merged.write.mode("overwrite").parquet(snapshot_path(table, batch_id))
 
 
 def read_table(spark: SparkSession, table: str, schema_df: DataFrame) -> DataFrame:
@@ -79,7 +58,3 @@ def run_to_table(spark: SparkSession, aggregated: DataFrame, keys: list[str], ta
 def stream_source(spark: SparkSession, path: str, schema) -> DataFrame:
     """A Parquet table read as a stream with a fixed schema; new files are picked up."""
     return spark.readStream.schema(schema).parquet(path)
-
-
-def key_columns(df: DataFrame, keys: list[str]) -> list:
-    return [F.col(k) for k in keys]
