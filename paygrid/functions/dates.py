@@ -82,14 +82,6 @@ def _group(text: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(text, pattern, idx)
 
 
-def _is_real(y: Column, m: Column, d: Column) -> Column:
-    """y, m, d (digit strings) form a real calendar date."""
-    yi, mi, di = y.try_cast("int"), m.try_cast("int"), d.try_cast("int")
-    month_ok = mi.between(1, 12)
-    first = F.make_date(yi, F.when(month_ok, mi).otherwise(F.lit(1)), F.lit(1))
-    return month_ok & di.between(F.lit(1), F.dayofmonth(F.last_day(first)))
-
-
 def _iso(y: Column, m: Column, d: Column) -> Column:
     return F.concat(y, F.lit("-"), F.lpad(m, 2, "0"), F.lit("-"), F.lpad(d, 2, "0"))
 
@@ -112,8 +104,9 @@ def normalize_date_text(col: str) -> Column:
     for pattern, order in ((_YMD_DASH, (1, 2, 3)), (_YMD_SLASH, (1, 2, 3)),
                            (_XYY_SLASH, (3, 1, 2)), (_XYY_SLASH, (3, 2, 1)),
                            (_YMD_CJK, (1, 2, 3))):
-        y, m, d = (_group(t, pattern, i) for i in order)
-        branches.append((t.rlike(pattern) & _is_real(y, m, d), _iso(y, m, d)))
+        iso = _iso(*(_group(t, pattern, i) for i in order))
+        real = F.try_to_date(iso, "yyyy-MM-dd").isNotNull()
+        branches.append((t.rlike(pattern) & real, iso))
     loose = tuple(_group(t, _YMD_LOOSE, i) for i in (1, 2, 3))
     branches.append((t.rlike(_YMD_LOOSE), _iso(*loose)))
     last = tuple(_group(t, _XYY_SLASH, i) for i in (3, 1, 2))

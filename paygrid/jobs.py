@@ -304,8 +304,7 @@ def grid_refresh(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     """The refresh plan over the grid metrics, checkpointed once for all its branches."""
     src = load(spark, root)
     work_root(spark)
-    metrics = refresh.grid_metrics(src, as_of).checkpoint()
-    return refresh.GridRefresh(metrics, src.layouts, src.cells)
+    return refresh.GridRefresh(refresh.grid_metrics(src, as_of), src.layouts, src.cells)
 
 
 def report_min_date(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -34,8 +34,11 @@ def grid_metrics(src: Sources, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 class GridRefresh:
     """Every step of one refresh over one snapshot of the cells, as lazy DataFrames."""
 
-    def __init__(self, metrics: DataFrame, layouts: DataFrame, cells: DataFrame):
-        self.metrics = metrics
+    def __init__(self, metrics: DataFrame, layouts: DataFrame, cells: DataFrame,
+                 materialize: bool = True):
+        # The metrics feed many branches; one reliable checkpoint computes the
+        # reports once and keeps every branch's plan short.
+        self.metrics = metrics.checkpoint() if materialize else metrics
         self.layouts = layouts
         self.cells = cells
 
@@ -45,7 +48,10 @@ class GridRefresh:
 
     @cached_property
     def header_cells(self) -> DataFrame:
-        return G.header_row_cells(self.resolved, self.cells)
+        # Header rows are small (at most 702 cells per sheet) and feed several
+        # branches; materializing them once keeps the date normalization from
+        # being recomputed, and inlined, in every branch.
+        return G.header_row_cells(self.resolved, self.cells).checkpoint()
 
     @cached_property
     def min_dates(self) -> DataFrame:
