@@ -283,20 +283,20 @@ def column_letters(spark: SparkSession, root: str) -> DataFrame:
 
 def grid_range_scan(spark: SparkSession, root: str) -> DataFrame:
     """Header rows and binding areas of every sheet with a valid layout."""
-    resolved = grid.resolve_layouts(read_table(spark, root, "grid_layouts"))
-    return grid.grid_range_scan(resolved, read_table(spark, root, "grid_cells"))
+    valid = grid.valid_layouts(grid.resolve_layouts(read_table(spark, root, "grid_layouts")))
+    return grid.grid_range_scan(valid, read_table(spark, root, "grid_cells"))
 
 
 def extract_bindings(spark: SparkSession, root: str) -> DataFrame:
     """Sheet rows binding a report, region and metric."""
-    resolved = grid.resolve_layouts(read_table(spark, root, "grid_layouts"))
-    return grid.extract_bindings(resolved, read_table(spark, root, "grid_cells"))
+    valid = grid.valid_layouts(grid.resolve_layouts(read_table(spark, root, "grid_layouts")))
+    return grid.extract_bindings(valid, read_table(spark, root, "grid_cells"))
 
 
 def header_parse_audit(spark: SparkSession, root: str) -> DataFrame:
     """Header cells per sheet by how they parse."""
-    resolved = grid.resolve_layouts(read_table(spark, root, "grid_layouts"))
-    return grid.header_parse_audit(grid.header_row_cells(resolved,
+    valid = grid.valid_layouts(grid.resolve_layouts(read_table(spark, root, "grid_layouts")))
+    return grid.header_parse_audit(grid.header_row_cells(valid,
                                                          read_table(spark, root, "grid_cells")))
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from ..functions.dates import day_of, in_period
 from ..functions.money import diamond_dollars, exact_diamond_dollars, is_settled
-from .ledger import DIAMOND_ID_PREFIX, GIFT_SUBSCRIPTION, settled_diamond_legs
+from .ledger import (DIAMOND_ID_PREFIX, GIFT_SUBSCRIPTION, PURCHASE_LEDGER_SQL,
+                     settled_diamond_legs)
 from .paydays import active_users
 
 
@@ -142,3 +143,79 @@ def diamond_match_audit(store: DataFrame, diamonds: DataFrame) -> DataFrame:
                  F.sum(F.greatest(F.lit(1), F.col("settled_matches"))).cast("long")
                  .alias("fanout_rows"),
                  F.sum("amountdollars").cast(T.DecimalType(28, 2)).alias("cash")))
+
+
+# Oracle SQL for the audits above (default as_of 2024-06-15), as tests.
+_LEDGER = "(" + PURCHASE_LEDGER_SQL + ")"
+_PERIOD = "datecreated >= TIMESTAMP '2024-03-01' AND datecreated < TIMESTAMP '2024-06-15'"
+
+EXCLUDED_REVENUE_SQL = f"""
+WITH r AS (
+  SELECT CAST(l.datecreated AS DATE) AS day, l.userid, l.total_amountdollars,
+    CASE WHEN u.userid IS NULL THEN 'unknown_user'
+         WHEN l.status IS NULL OR l.status NOT IN ('COMPLETED', 'AUTHORIZED') THEN 'unsettled'
+         WHEN u.terminated IS NULL OR u.terminated <> 0 THEN 'terminated' END AS reason
+  FROM {_LEDGER} l LEFT JOIN users_data u ON l.userid = u.userid
+  WHERE l.{_PERIOD})
+SELECT day, reason, count(*) AS ledger_rows, CAST(sum(total_amountdollars) AS DOUBLE) AS dollars,
+       count(DISTINCT userid) AS users
+FROM r WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+GIFT_SUBSCRIPTION_DAILY_SQL = """
+SELECT CAST(datecreated AS DATE) AS day, status, count(*) AS purchases,
+       count(DISTINCT userid) AS buyers, sum(-totaldiamonds) AS diamonds,
+       sum((-totaldiamonds) // 10000) AS dollars
+FROM diamond_transactions_est WHERE type = 'BUY_GIFT_SUBSCRIPTION' GROUP BY 1, 2
+"""
+
+REVENUE_BY_STORE_SQL = f"""
+SELECT CAST(l.datecreated AS DATE) AS dt, u.locale AS region, l.storename,
+       CAST(sum(l.total_amountdollars) AS DOUBLE) AS gross,
+       CAST(sum(l.amountdollars) AS DOUBLE) AS cash,
+       count(DISTINCT l.userid) AS payers, count(*) AS ledger_rows
+FROM {_LEDGER} l JOIN users_data u ON l.userid = u.userid
+WHERE l.{_PERIOD} AND l.status IN ('COMPLETED', 'AUTHORIZED') AND u.terminated = 0
+GROUP BY 1, 2, 3
+"""
+
+RECIPIENT_GROSS_DAILY_SQL = f"""
+SELECT CAST(l.datecreated AS DATE) AS day, l.touserid, count(DISTINCT l.userid) AS senders,
+       count(*) AS spends, CAST(sum(l.total_amountdollars) AS DOUBLE) AS gross
+FROM {_LEDGER} l JOIN users_data u ON l.userid = u.userid
+WHERE l.diamond_sub_flag = 'non_diamond_sub' AND l.{_PERIOD}
+  AND l.status IN ('COMPLETED', 'AUTHORIZED') AND u.terminated = 0
+  AND l.touserid IS NOT NULL AND l.touserid <> 0
+GROUP BY 1, 2
+"""
+
+DIAMOND_TRUNCATION_LOSS_SQL = """
+WITH legs AS (
+  SELECT st.datecreated, dt.totaldiamonds AS d, 'non_diamond_sub' AS flag
+  FROM store_transaction st
+  JOIN diamond_transactions dt
+    ON st.exttransactionid = dt.exttransactionid AND dt.status IN ('COMPLETED', 'AUTHORIZED')
+  WHERE st.amountdollars > 0 OR starts_with(st.exttransactionid, 'diamond')
+  UNION ALL
+  SELECT datecreated, totaldiamonds, 'diamond_sub' FROM diamond_transactions_est
+  WHERE type = 'BUY_GIFT_SUBSCRIPTION')
+SELECT CAST(datecreated AS DATE) AS day, flag AS diamond_sub_flag, count(*) AS legs,
+       sum(-d) AS diamonds, sum((-d) // 10000) AS truncated_dollars,
+       sum(-d / 10000.0) AS exact_dollars,
+       sum(-d / 10000.0) - sum((-d) // 10000) AS loss
+FROM legs WHERE d IS NOT NULL GROUP BY 1, 2
+"""
+
+DIAMOND_MATCH_AUDIT_SQL = """
+WITH legs AS (
+  SELECT exttransactionid, count(*) AS n FROM diamond_transactions
+  WHERE status IN ('COMPLETED', 'AUTHORIZED') GROUP BY 1),
+rows AS (
+  SELECT CAST(st.datecreated AS DATE) AS day, coalesce(legs.n, 0) AS settled_matches,
+         st.amountdollars
+  FROM store_transaction st LEFT JOIN legs ON st.exttransactionid = legs.exttransactionid
+  WHERE starts_with(st.exttransactionid, 'diamond'))
+SELECT day, settled_matches, count(*) AS store_rows,
+       sum(greatest(1, settled_matches)) AS fanout_rows, sum(amountdollars) AS cash
+FROM rows GROUP BY 1, 2
+"""

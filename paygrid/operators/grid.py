@@ -55,14 +55,18 @@ def resolve_layouts(layouts: DataFrame) -> DataFrame:
     )
 
 
-def _valid_layouts(resolved: DataFrame) -> DataFrame:
+def valid_layouts(resolved: DataFrame) -> DataFrame:
+    """Valid resolved layouts, hinted for broadcast when their row count fits the limit.
+
+    Call once per refresh and pass the result on: the size check is a job.
+    """
     small, _ = checked_broadcast(resolved.filter(F.col("valid")))
     return small
 
 
-def header_row_cells(resolved: DataFrame, cells: DataFrame) -> DataFrame:
+def header_row_cells(valid: DataFrame, cells: DataFrame) -> DataFrame:
     """Cells on each valid sheet's header row up to column ZZ, with normalized text."""
-    lay = _valid_layouts(resolved).select("sheet_id", "header_row", "start_col")
+    lay = valid.select("sheet_id", "header_row", "start_col")
     return (cells.join(lay, "sheet_id")
             .filter((F.col("row_no") == F.col("header_row"))
                     & F.col("col_no").between(1, LAST_SEARCH_COLUMN))
@@ -70,9 +74,9 @@ def header_row_cells(resolved: DataFrame, cells: DataFrame) -> DataFrame:
                     normalize_date_text("text").alias("header")))
 
 
-def binding_area_cells(resolved: DataFrame, cells: DataFrame) -> DataFrame:
+def binding_area_cells(valid: DataFrame, cells: DataFrame) -> DataFrame:
     """Cells inside each valid sheet's binding columns (and rows, when bounded)."""
-    lay = _valid_layouts(resolved).filter(F.col("bind_first_col").isNotNull()).select(
+    lay = valid.filter(F.col("bind_first_col").isNotNull()).select(
         "sheet_id", "bind_first_col", "bind_last_col", "bind_first_row", "bind_last_row")
     in_rows = (F.col("bind_first_row").isNull()
                | F.col("row_no").between(F.col("bind_first_row"), F.col("bind_last_row")))
@@ -81,15 +85,15 @@ def binding_area_cells(resolved: DataFrame, cells: DataFrame) -> DataFrame:
                     & in_rows))
 
 
-def grid_range_scan(resolved: DataFrame, cells: DataFrame) -> DataFrame:
+def grid_range_scan(valid: DataFrame, cells: DataFrame) -> DataFrame:
     """The header row (from the start column to ZZ) and binding area of each valid sheet."""
     cols = ["sheet_id", "area", "row_no", "col_no", "text", "num"]
-    lay = _valid_layouts(resolved).select("sheet_id", "header_row", "start_col")
+    lay = valid.select("sheet_id", "header_row", "start_col")
     header = (cells.join(lay, "sheet_id")
               .filter((F.col("row_no") == F.col("header_row"))
                       & F.col("col_no").between(F.col("start_col"), F.lit(LAST_SEARCH_COLUMN)))
               .withColumn("area", F.lit("header")).select(*cols))
-    binds = binding_area_cells(resolved, cells).withColumn("area", F.lit("bindings")).select(*cols)
+    binds = binding_area_cells(valid, cells).withColumn("area", F.lit("bindings")).select(*cols)
     return header.unionByName(binds)
 
 
@@ -142,13 +146,13 @@ def header_axis(located: DataFrame, header_cells: DataFrame) -> DataFrame:
         F.when(F.col("text").isNull(), F.lit("")).otherwise(F.col("header")).alias("header"))
 
 
-def extract_bindings(resolved: DataFrame, cells: DataFrame) -> DataFrame:
+def extract_bindings(valid: DataFrame, cells: DataFrame) -> DataFrame:
     """Rows of the binding area that name a report, region and metric.
 
     A row binds when its last filled cell in the area is the third one. The
     region is '' when its cell is missing. Text is kept exactly as written.
     """
-    area = binding_area_cells(resolved, cells)
+    area = binding_area_cells(valid, cells)
     pos = F.col("col_no") - F.col("bind_first_col") + 1
     filled = F.col("text").isNotNull() | F.col("num").isNotNull()
 

@@ -85,3 +85,14 @@ def _unpivot_sql(report_sql: str, name: str, metrics: Iterable[str]) -> str:
 REPORT_PACK_SQL = (_unpivot_sql(PAYERS_REPORT_SQL, "payers", PAYERS_METRICS)
                    + " UNION ALL "
                    + _unpivot_sql(REVENUE_REPORT_SQL, "revenue", REVENUE_METRICS))
+
+# Payers and revenue reports side by side, as a test oracle.
+REPORT_RECONCILIATION_SQL = f"""
+WITH p AS ({PAYERS_REPORT_SQL}), r AS ({REVENUE_REPORT_SQL})
+SELECT coalesce(p.dt, r.dt) AS dt, CASE WHEN p.dt IS NOT NULL THEN p.region ELSE r.region END AS region,
+       p.payers_gross, r.total_gross,
+       coalesce(r.total_gross, 0.0) - coalesce(p.payers_gross, 0.0) AS gross_diff,
+       p.payers, r.external_payers + r.interanl_payers AS payer_days,
+       p.dt IS NOT NULL AS in_payers, r.dt IS NOT NULL AS in_revenue
+FROM p FULL OUTER JOIN r ON p.dt = r.dt AND p.region IS NOT DISTINCT FROM r.region
+"""

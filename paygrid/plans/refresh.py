@@ -46,12 +46,16 @@ class GridRefresh:
     def resolved(self) -> DataFrame:
         return G.resolve_layouts(self.layouts)
 
+    @cached_property
+    def valid(self) -> DataFrame:
+        return G.valid_layouts(self.resolved)
+
     @cached_property
     def header_cells(self) -> DataFrame:
         # Header rows are small (at most 702 cells per sheet) and feed several
         # branches; materializing them once keeps the date normalization from
         # being recomputed, and inlined, in every branch.
-        return G.header_row_cells(self.resolved, self.cells).checkpoint()
+        return G.header_row_cells(self.valid, self.cells).checkpoint()
 
     @cached_property
     def min_dates(self) -> DataFrame:
@@ -67,11 +71,12 @@ class GridRefresh:
 
     @cached_property
     def bindings(self) -> DataFrame:
-        return G.extract_bindings(self.resolved, self.cells)
+        return G.extract_bindings(self.valid, self.cells)
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return G.aligned_binding_values(self.bindings, self.axis, self.metrics)
+        # Read by the spans, the patch, the audit and the export plan.
+        return G.aligned_binding_values(self.bindings, self.axis, self.metrics).checkpoint()
 
     @cached_property
     def spans(self) -> DataFrame:

@@ -121,3 +121,24 @@ SELECT day AS dt, locale AS region,
   CAST(sum(CASE WHEN crown_tier = 'no_crown' THEN payers_ct ELSE 0 END) AS BIGINT) AS no_crown_payers
 FROM segments GROUP BY 1, 2 ORDER BY 1
 """
+
+REVENUE_BY_MARKET_SQL = "WITH " + USER_SEGMENT_DAY_CTE + """
+SELECT day AS dt, locale AS region, market, sum(dollars) AS revenue,
+  CAST(sum(CASE WHEN txn_type = 'external' THEN dollars ELSE 0 END) AS DOUBLE) AS external_rev,
+  CAST(sum(CASE WHEN txn_type = 'internal' THEN dollars ELSE 0 END) AS DOUBLE) AS internal_rev,
+  count(DISTINCT userid) AS payers, sum(payers_ct) AS payer_days
+FROM segments GROUP BY 1, 2, 3
+"""
+
+CROWN_LEVEL_SOURCE_MIX_SQL = "WITH " + USER_SEGMENT_DAY_CTE + """,
+marked AS (
+  SELECT s.*, CASE WHEN lv.crown_levels IS NOT NULL THEN 'same_day'
+                   WHEN u.globalspenderrank IS NOT NULL THEN 'profile'
+                   ELSE 'none' END AS source
+  FROM segments s
+  JOIN users_data u ON s.userid = u.userid
+  LEFT JOIN levels lv ON s.day = lv.day AND s.userid = lv.fromuserid)
+SELECT day, crown_tier, source, count(DISTINCT (userid, locale)) AS user_days,
+       sum(dollars) AS dollars
+FROM marked GROUP BY 1, 2, 3
+"""

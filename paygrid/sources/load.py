@@ -95,3 +95,15 @@ def duplicate_row_audit(spark: SparkSession, root: str,
     """Exact repeated rows in each raw table, one row per table."""
     return reduce(DataFrame.unionByName,
                   [duplicate_rows(read_table(spark, root, n), n) for n in names])
+
+
+def _duplicate_sql(name: str) -> str:
+    cols = ", ".join(f.name for f in SCHEMAS[name].fields)
+    return (f"SELECT '{name}' AS table_name, CAST(sum(c) AS BIGINT) AS rows, "
+            f"count(*) AS distinct_rows, CAST(sum(c) - count(*) AS BIGINT) AS repeated_rows, "
+            f"max(c) AS max_copies FROM (SELECT count(*) AS c FROM {name} GROUP BY {cols})")
+
+
+# Exact repeats per table, as a test oracle.
+DUPLICATE_ROW_AUDIT_SQL = " UNION ALL ".join(
+    _duplicate_sql(n) for n in REPORT_SOURCES + ("report_feed",))
