@@ -56,5 +56,9 @@ def run_to_table(spark: SparkSession, aggregated: DataFrame, keys: list[str], ta
 
 
 def stream_source(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A Parquet table read as a stream with a fixed schema; new files are picked up."""
-    return spark.readStream.schema(schema).parquet(path)
+    """A Parquet table read as a stream with a fixed schema.
+
+    New files anywhere under ``path`` are picked up, whatever folders they
+    land in.
+    """
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
