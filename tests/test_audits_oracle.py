@@ -33,5 +33,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf01, name, job, sql):
-    assert_same_rows(job(spark, sf01), duck_views(sf01), sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_root, name, job, sql, scale):
+    root = f"{data_root}/{scale}"
+    assert_same_rows(job(spark, root), duck_views(root), sql)

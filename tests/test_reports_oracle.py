@@ -28,7 +28,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_sql(spark, data_root, name, job, sql, scale):
     root = f"{data_root}/{scale}"
     assert_same_rows(job(spark, root), duck_views(root), sql)
