@@ -87,6 +87,11 @@ def approx_daily_payers(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_daily_payers(_udr(spark, root))
 
 
+def payer_sketch_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct payers per month and region from merged daily sketches."""
+    return sketches.payer_sketch_rollup(_udr(spark, root))
+
+
 def user_spend_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate monthly spend quantiles of paying users per region."""
     return sketches.user_spend_quantiles(_udr(spark, root))
@@ -223,6 +228,12 @@ def diamond_match_audit(spark: SparkSession, root: str) -> DataFrame:
                                       read_table(spark, root, "diamond_transactions"))
 
 
+def refund_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds per day, region and store, which the reports leave out."""
+    return audits.refund_audit(read_table(spark, root, "store_transaction"),
+                               read_table(spark, root, "users_data"))
+
+
 def gift_network_components(spark: SparkSession, root: str) -> DataFrame:
     """Users linked by diamond spends, grouped into connected communities."""
     return graph.gift_network_components(read_table(spark, root, "store_transaction"))

@@ -145,6 +145,23 @@ def diamond_match_audit(store: DataFrame, diamonds: DataFrame) -> DataFrame:
                  F.sum("amountdollars").cast(T.DecimalType(28, 2)).alias("cash")))
 
 
+def refund_audit(store: DataFrame, users: DataFrame) -> DataFrame:
+    """Refunds (negative cash) per day, region and store, over all history.
+
+    The ledger keeps only positive cash or diamond rows, so refunds never
+    reduce report revenue; this shows what they amount to. Rows are summed
+    per user first; unknown users keep a NULL region.
+    """
+    per_user = (store.filter((F.col("amountdollars") < 0) & F.col("datecreated").isNotNull())
+                .groupBy("userid", day_of("datecreated").alias("day"), "storename")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(-F.col("amountdollars")).alias("d")))
+    rows = per_user.join(users.select("userid", "locale"), "userid", "left")
+    return (rows.groupBy("day", F.col("locale").alias("region"), "storename")
+            .agg(F.sum("n").alias("refunds"),
+                 F.sum("d").cast("double").alias("refund_dollars"),
+                 F.countDistinct("userid").alias("users")))
+
+
 # Oracle SQL for the audits above (default as_of 2024-06-15), as tests.
 _LEDGER = "(" + PURCHASE_LEDGER_SQL + ")"
 _PERIOD = "datecreated >= TIMESTAMP '2024-03-01' AND datecreated < TIMESTAMP '2024-06-15'"
@@ -219,3 +236,12 @@ SELECT day, settled_matches, count(*) AS store_rows,
        sum(greatest(1, settled_matches)) AS fanout_rows, sum(amountdollars) AS cash
 FROM rows GROUP BY 1, 2
 """
+
+REFUND_AUDIT_SQL = """
+SELECT CAST(st.datecreated AS DATE) AS day, u.locale AS region, st.storename,
+       count(*) AS refunds, CAST(sum(-st.amountdollars) AS DOUBLE) AS refund_dollars,
+       count(DISTINCT st.userid) AS users
+FROM store_transaction st LEFT JOIN users_data u ON st.userid = u.userid
+WHERE st.amountdollars < 0 AND st.datecreated IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -35,6 +35,21 @@ def approx_daily_payers(udr: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
         "dt", "region", F.hll_sketch_estimate("payers_sketch").alias("payers_approx"), "gross")
 
 
+def payer_sketch_rollup(udr: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Approximate distinct payers per month and region, by merging daily sketches.
+
+    A user paying on many days of a month counts once; the merge never
+    revisits user ids, so a month costs as much as its days' sketches.
+    """
+    daily = daily_payer_sketches(udr, lg_k)
+    return (daily.groupBy(month_of("dt").alias("month"), "region")
+            .agg(F.hll_union_agg("payers_sketch").alias("sketch"),
+                 F.sum("gross").alias("gross"),
+                 F.count(F.lit(1)).alias("active_days"))
+            .select("month", "region", F.hll_sketch_estimate("sketch").alias("payers_approx"),
+                    "gross", "active_days"))
+
+
 def user_spend_quantiles(udr: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of monthly spend per user, by region."""
     spend = (udr.groupBy("userid", month_of("day").alias("month"),

@@ -29,6 +29,7 @@ CASES = [
     ("user_market", jobs.user_market, segments.USER_MARKET_SQL),
     ("report_reconciliation", jobs.report_reconciliation, pack.REPORT_RECONCILIATION_SQL),
     ("duplicate_row_audit", jobs.duplicate_row_audit, load.DUPLICATE_ROW_AUDIT_SQL),
+    ("refund_audit", jobs.refund_audit, audits.REFUND_AUDIT_SQL),
 ]
 
 

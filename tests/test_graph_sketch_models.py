@@ -65,6 +65,18 @@ def test_approx_payers_within_bounds(spark, sf01):
             assert abs(approx[key] - n) <= 0.05 * n
 
 
+def test_monthly_sketch_rollup(spark, sf01):
+    approx = {(r["month"], r["region"]): r["payers_approx"]
+              for r in jobs.payer_sketch_rollup(spark, sf01).collect()}
+    exact = {(r["m"], r["locale"]): r["n"] for r in
+             jobs.user_day_revenue(spark, sf01)
+             .groupBy(F.trunc("day", "month").alias("m"), "locale")
+             .agg(F.countDistinct("userid").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    for key, n in exact.items():
+        assert abs(approx[key] - n) <= max(0.05 * n, 0)
+
+
 def test_spend_quantiles_are_observed_ranks(spark, sf01):
     udr = jobs.user_day_revenue(spark, sf01)
     spend = (udr.groupBy("userid", F.trunc("day", "month").alias("month"),
