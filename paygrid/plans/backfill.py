@@ -20,8 +20,8 @@ from ..functions.dates import as_date
 from ..operators.segments import user_segment_day
 from ..sources import files
 from ..sources.tables import Sources
-from .payers import payers_full_history
-from .revenue import segment_kpis
+from .payers import PAYERS_REPORT_SQL, payers_full_history
+from .revenue import REVENUE_REPORT_SQL, segment_kpis
 
 MONTHS_PER_JOB = 3
 MONTH_COLUMN = "month"
@@ -113,3 +113,12 @@ def revenue_backfill(spark: SparkSession, src: Sources, out: str,
         return segment_kpis(segments)
 
     write_months(spark, out, months, end, build)
+
+
+# The reports over every day before the default as_of, as test oracles.
+PAYERS_BACKFILL_SQL = PAYERS_REPORT_SQL.replace(
+    "WHERE day >= DATE '2024-03-01' AND day < DATE '2024-06-15')",
+    "WHERE day < DATE '2024-06-15')")
+REVENUE_BACKFILL_SQL = REVENUE_REPORT_SQL.replace(
+    "WHERE l.datecreated >= TIMESTAMP '2024-03-01' AND l.datecreated < TIMESTAMP '2024-06-15'",
+    "WHERE l.datecreated < TIMESTAMP '2024-06-15'")

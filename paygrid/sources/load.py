@@ -107,3 +107,29 @@ def _duplicate_sql(name: str) -> str:
 # Exact repeats per table, as a test oracle.
 DUPLICATE_ROW_AUDIT_SQL = " UNION ALL ".join(
     _duplicate_sql(n) for n in REPORT_SOURCES + ("report_feed",))
+
+
+# Rows and NULL first columns per source table, as a test oracle.
+LOAD_SOURCES_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows_read, "
+    f"count(*) FILTER (WHERE {SCHEMAS[n].fields[0].name} IS NULL) AS rows_null_key FROM {n}"
+    for n in REPORT_SOURCES)
+
+# Quarantined rows per table and reason, as a test oracle.
+QUARANTINE_COUNTS_SQL = """
+SELECT 'store_transaction' AS table_name,
+       CASE WHEN userid IS NULL THEN 'no_user' WHEN datecreated IS NULL THEN 'no_time'
+            WHEN amountdollars IS NULL AND exttransactionid IS NULL THEN 'no_value' END AS reason,
+       count(*) AS n
+FROM store_transaction GROUP BY 1, 2
+UNION ALL
+SELECT 'diamond_transactions_est',
+       CASE WHEN userid IS NULL THEN 'no_user' WHEN datecreated IS NULL THEN 'no_time' END,
+       count(*)
+FROM diamond_transactions_est GROUP BY 1, 2
+UNION ALL
+SELECT 'goodie_transaction',
+       CASE WHEN fromuserid IS NULL THEN 'no_user' WHEN datecreated IS NULL THEN 'no_time' END,
+       count(*)
+FROM goodie_transaction GROUP BY 1, 2
+"""

@@ -84,3 +84,23 @@ def run_feed_latest(spark: SparkSession, feed_path: str, out: str) -> DataFrame:
 
 def _empty_like(spark: SparkSession, streaming_df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], streaming_df.schema)
+
+
+# Final state of each stream after the whole table arrived, in SQL, as test oracles.
+STREAM_DAILY_REVENUE_SQL = """
+SELECT CAST(st.datecreated AS DATE) AS dt, u.locale AS region,
+       CAST(sum(st.amountdollars) AS DECIMAL(28, 2)) AS cash, count(*) AS purchases
+FROM store_transaction st JOIN users_data u ON st.userid = u.userid
+WHERE st.datecreated IS NOT NULL AND st.status IN ('COMPLETED', 'AUTHORIZED')
+  AND st.amountdollars > 0 AND u.terminated = 0
+GROUP BY 1, 2
+"""
+
+STREAM_FIRST_PAY_DAY_SQL = """
+SELECT userid, min(CAST(datecreated AS DATE)) AS first_pay_day,
+       max(CAST(datecreated AS DATE)) AS last_pay_day, count(*) AS pay_rows
+FROM store_transaction
+WHERE userid IS NOT NULL AND datecreated IS NOT NULL AND status IN ('COMPLETED', 'AUTHORIZED')
+  AND (amountdollars > 0 OR starts_with(exttransactionid, 'diamond'))
+GROUP BY 1
+"""
