@@ -437,3 +437,31 @@ SELECT sheet_id, kind, count(*) AS cells, count(DISTINCT header) AS distinct_hea
        count(*) - count(DISTINCT header) AS repeated
 FROM kinds GROUP BY 1, 2
 """
+
+
+def _letters_sql(n: str) -> str:
+    return (f"(CASE WHEN {n} > 702 THEN chr(CAST(65 + (({n} - 703) // 676) % 26 AS INTEGER)) "
+            f"ELSE '' END || CASE WHEN {n} > 26 THEN chr(CAST(65 + (({n} - 27) // 26) % 26 "
+            f"AS INTEGER)) ELSE '' END || CASE WHEN {n} >= 1 THEN chr(CAST(65 + ({n} - 1) % 26 "
+            f"AS INTEGER)) ELSE '' END)")
+
+
+COLUMN_LETTERS_SQL = f"""
+SELECT col_no, {_letters_sql('col_no')} AS letters,
+       CASE WHEN col_no >= 1 THEN col_no END AS round_trip
+FROM (SELECT DISTINCT col_no FROM grid_cells)
+"""
+
+EXPORT_RANGE_PLAN_SQL = "WITH " + GRID_CTE + f"""
+, vals AS (
+  SELECT a.sheet_id, a.row_no, list(a.value ORDER BY a.col_no) AS vals
+  FROM aligned a JOIN spans s ON s.sheet_id = a.sheet_id AND s.row_no = a.row_no
+  WHERE s.written AND a.col_no BETWEEN s.first_col AND s.last_col
+  GROUP BY 1, 2)
+SELECT p.sheet_id, p.report, p.row_no,
+       {_letters_sql('p.clear_from')} || CAST(p.row_no AS VARCHAR) AS write_cell,
+       {_letters_sql('p.clear_from')} || CAST(p.row_no AS VARCHAR) || ':'
+         || {_letters_sql('p.clear_to')} || CAST(p.row_no AS VARCHAR) AS clear_range,
+       v.vals
+FROM plan p JOIN vals v ON v.sheet_id = p.sheet_id AND v.row_no = p.row_no
+"""
