@@ -11,3 +11,7 @@ driver except small control values such as a list of months to write.
 """
 
 DEFAULT_AS_OF = "2024-06-15"
+
+# Part of every persisted job folder's key: a new version never resumes or
+# reuses output written by an older one.
+__version__ = "0.1.0"

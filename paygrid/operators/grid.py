@@ -198,7 +198,8 @@ def plan_clear_ranges(spans: DataFrame, axis: DataFrame) -> DataFrame:
     The range may pass the last header and wipe non-date columns; cells left
     of the first value keep their contents.
     """
-    widths = axis.groupBy("sheet_id", "report").agg(F.count(F.lit(1)).alias("n_headers"))
+    widths = axis.groupBy("sheet_id", "report").agg(
+        F.count(F.lit(1)).cast("int").alias("n_headers"))
     return (spans.filter(F.col("written")).join(widths, ["sheet_id", "report"])
             .select("sheet_id", "row_no", "report",
                     F.col("first_col").alias("clear_from"),

@@ -61,8 +61,11 @@ def work_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, *key: object) -> str:
     """A stable folder for one job and one set of inputs.
 
-    The same job over the same inputs and parameters maps to the same folder,
-    which is what lets a stopped run resume and a rerun find its output.
+    The same job over the same inputs and parameters, by the same library
+    version, maps to the same folder, which is what lets a stopped run resume
+    and a rerun find its output.
     """
-    digest = hashlib.sha1("\x1f".join(str(k) for k in key).encode()).hexdigest()[:16]
+    from . import __version__
+    parts = (__version__, *key)
+    digest = hashlib.sha1("\x1f".join(str(k) for k in parts).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/paygrid/{job}/{digest}"
