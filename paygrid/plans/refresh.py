@@ -17,7 +17,6 @@ from ..functions.a1 import cell_name, letters
 from ..operators import grid as G
 from ..operators.feed import DEDUPE_LAST_WINS_SQL, dedupe_last_wins
 from ..operators.joins import pair_with_all
-from ..sources import files
 from ..sources.tables import Sources
 from .pack import REPORT_PACK_SQL, REPORTS, report_pack
 
@@ -211,10 +210,6 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*G.CELL_KEY, "text", "num")
 
 
-def snapshot_exists(spark: SparkSession, path: str) -> bool:
-    return files.committed(spark, path)
-
-
 # ---------------------------------------------------------------- oracle SQL
 # The refresh written in SQL for the default as_of, as a test oracle. Each
 # constant selects one step; GRID_CTE holds the shared steps.

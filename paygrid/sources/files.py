@@ -33,10 +33,3 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a DataFrame write to ``path`` finished (its _SUCCESS marker exists)."""
     return exists(spark, f"{path}/_SUCCESS")
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this package created earlier in the same run."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
