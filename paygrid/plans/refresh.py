@@ -198,7 +198,9 @@ def write_refresh(spark: SparkSession, refresh: GridRefresh, out: str) -> dict[s
     snapshot, summary_path = f"{out}/cells", f"{out}/summary"
     changed = refresh.changes().limit(1).count() > 0
     if changed:
-        (refresh.new_cells.repartition("sheet_id").write.mode("overwrite")
+        # Clustered by sheet and row, so one very large sheet is written by
+        # many tasks into its own folder rather than by a single task.
+        (refresh.new_cells.repartition("sheet_id", "row_no").write.mode("overwrite")
          .partitionBy("sheet_id").parquet(snapshot))
     refresh.summary().write.mode("overwrite").parquet(summary_path)
     return {"changed": changed, "snapshot": snapshot if changed else None,
