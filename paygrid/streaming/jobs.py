@@ -1,8 +1,8 @@
 """Streaming jobs that keep daily revenue, first pay days and feed values current.
 
 Each job reads its source table as a stream (new Parquet files are new
-data), aggregates with Spark's state store, and upserts the changed keys
-into a keyed table. No watermark is set: late rows, however late, still
+data), aggregates with Spark's state store, and appends the changed keys of
+each micro-batch to a keyed table that reads as the newest value per key. No watermark is set: late rows, however late, still
 update their day, and the state is bounded by the number of keys (days x
 regions, users, or feed metrics).
 """
@@ -61,16 +61,16 @@ def run_daily_revenue(spark: SparkSession, store_path: str, users: DataFrame,
     """Keep the daily cash table under ``out`` current with the store stream."""
     source = sink.stream_source(spark, store_path, SCHEMAS["store_transaction"])
     updates = daily_cash_updates(source, users)
-    sink.run_to_table(spark, updates, ["dt", "region"], f"{out}/table", f"{out}/checkpoint")
-    return sink.read_table(spark, f"{out}/table", _empty_like(spark, updates))
+    sink.run_to_table(updates, f"{out}/table", f"{out}/checkpoint")
+    return sink.read_table(spark, f"{out}/table", ["dt", "region"], _empty_like(spark, updates))
 
 
 def run_first_pay_day(spark: SparkSession, store_path: str, out: str) -> DataFrame:
     """Keep each user's first and last pay day under ``out`` current with the store stream."""
     source = sink.stream_source(spark, store_path, SCHEMAS["store_transaction"])
     updates = first_pay_day_updates(source)
-    sink.run_to_table(spark, updates, ["userid"], f"{out}/table", f"{out}/checkpoint")
-    return sink.read_table(spark, f"{out}/table", _empty_like(spark, updates))
+    sink.run_to_table(updates, f"{out}/table", f"{out}/checkpoint")
+    return sink.read_table(spark, f"{out}/table", ["userid"], _empty_like(spark, updates))
 
 
 def run_feed_latest(spark: SparkSession, feed_path: str, out: str) -> DataFrame:
@@ -78,8 +78,8 @@ def run_feed_latest(spark: SparkSession, feed_path: str, out: str) -> DataFrame:
     source = sink.stream_source(spark, feed_path, SCHEMAS["report_feed"])
     updates = feed_latest_updates(source)
     keys = ["report", "dt", "region", "metric"]
-    sink.run_to_table(spark, updates, keys, f"{out}/table", f"{out}/checkpoint")
-    return sink.read_table(spark, f"{out}/table", _empty_like(spark, updates))
+    sink.run_to_table(updates, f"{out}/table", f"{out}/checkpoint")
+    return sink.read_table(spark, f"{out}/table", keys, _empty_like(spark, updates))
 
 
 def _empty_like(spark: SparkSession, streaming_df: DataFrame) -> DataFrame:

@@ -1,45 +1,44 @@
 """A keyed table kept up to date by a streaming query.
 
 Each micro-batch of an ``update``-mode aggregation carries the full current
-value of every key it touched. The sink writes a new snapshot folder per
-batch: the previous snapshot without those keys, plus the batch. Because
-the batch holds full values, not increments, replaying a batch after a
-failure rewrites the same snapshot, so restarts never double count.
-Readers take the newest snapshot whose write committed.
+value of every key it touched. The sink appends those rows as one folder per
+batch; a replayed batch overwrites its own folder with the same rows, so a
+restart never double counts. The table is read as the newest value per key
+across batches (a max-by over the batch number, aggregated map-side), so a
+batch costs only what it changed, however large the table grows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..sources import files
 
-from ..sources.snapshots import latest_snapshot, snapshot_path
+BATCH_COLUMN = "batch"
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, keys: list[str],
-                 batch_id: int) -> None:
-    """Replace the batch's keys in the table by writing snapshot ``batch_id``."""
-    previous = latest_snapshot(spark, table, before=batch_id)
-    if previous is None:
-        merged = batch
-    else:
-        old = spark.read.parquet(previous)
-        cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(batch[k]) for k in keys])
-        merged = old.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
-    merged.write.mode("overwrite").parquet(snapshot_path(table, batch_id))
+def upsert_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Store the batch's changed keys as batch ``batch_id`` of the table."""
+    batch.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id:012d}")
 
 
-def read_table(spark: SparkSession, table: str, schema_df: DataFrame) -> DataFrame:
-    """The newest committed snapshot; an empty frame shaped like ``schema_df`` if none."""
-    path = latest_snapshot(spark, table)
-    if path is None:
+def read_table(spark: SparkSession, table: str, keys: list[str], schema_df: DataFrame) -> DataFrame:
+    """The newest value of every key; an empty frame shaped like ``schema_df`` if none."""
+    if not files.exists(spark, table):
         return spark.createDataFrame([], schema_df.schema)
-    return spark.read.parquet(path).select(*schema_df.columns)
+    # The known schema (plus the batch number) also reads batches that were empty.
+    schema = T.StructType(schema_df.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    changes = spark.read.schema(schema).parquet(table)
+    values = [c for c in schema_df.columns if c not in keys]
+    latest = (changes.groupBy(*keys)
+              .agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("latest")))
+    return latest.select(*keys, *[F.col(f"latest.{c}").alias(c) for c in values]) \
+        .select(*schema_df.columns)
 
 
-def run_to_table(spark: SparkSession, aggregated: DataFrame, keys: list[str], table: str,
-                 checkpoint: str) -> None:
+def run_to_table(aggregated: DataFrame, table: str, checkpoint: str) -> None:
     """Run an update-mode aggregation over everything available into the keyed table.
 
     The checkpoint folder holds the source offsets and the aggregation state,
@@ -47,7 +46,7 @@ def run_to_table(spark: SparkSession, aggregated: DataFrame, keys: list[str], ta
     """
     query = (aggregated.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, batch_id: upsert_batch(spark, df, table, keys, batch_id))
+             .foreachBatch(lambda df, batch_id: upsert_batch(df, table, batch_id))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
