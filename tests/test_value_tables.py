@@ -108,3 +108,14 @@ def test_market_and_tiers(spark):
                                          ("2024-03-31", "2023-12-01")])
 def test_period(as_of, start):
     assert str(period(as_of)[0]) == start
+
+
+def test_typed_read_fails_on_missing_column_or_table(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from paygrid.sources.tables import conform, read_table
+    partial = spark.createDataFrame([(1, "en")], "userid bigint, locale string")
+    with pytest.raises(ValueError, match="users_data lacks columns"):
+        conform(partial, "users_data")
+    with pytest.raises(AnalysisException):
+        read_table(spark, str(tmp_path), "users_data")
