@@ -14,6 +14,8 @@ DIAMONDS_PER_DOLLAR = 10000
 SETTLED_STATUSES = ("COMPLETED", "AUTHORIZED")
 
 MONEY = T.DecimalType(18, 2)
+# Exact cents for sums of many amounts.
+CENTS = T.DecimalType(38, 2)
 
 
 def diamond_dollars(diamonds: str, per_dollar: int = DIAMONDS_PER_DOLLAR) -> Column:
@@ -25,9 +27,15 @@ def diamond_dollars(diamonds: str, per_dollar: int = DIAMONDS_PER_DOLLAR) -> Col
     return F.expr(f"(-`{diamonds}`) div {int(per_dollar)}").cast(MONEY)
 
 
-def exact_diamond_dollars(diamonds: str, per_dollar: int = DIAMONDS_PER_DOLLAR) -> Column:
-    """Negated diamonds in dollars without truncation, as a double."""
-    return (-F.col(diamonds).cast("double")) / float(per_dollar)
+def cents_sum(col: Column | str) -> Column:
+    """Exact sum of cent amounts (held as decimal or double), returned as a double.
+
+    Summing doubles gives results that depend on the order rows arrive in,
+    which changes with partitioning; summing exact cents and converting once
+    gives the same double on every run and every cluster size.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(CENTS)).cast("double")
 
 
 def is_settled(status: str = "status") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import day_of, in_period
-from ..functions.money import diamond_dollars, exact_diamond_dollars, is_settled
+from ..functions.money import DIAMONDS_PER_DOLLAR, diamond_dollars, is_settled
 from .ledger import (DIAMOND_ID_PREFIX, GIFT_SUBSCRIPTION, PURCHASE_LEDGER_SQL,
                      settled_diamond_legs)
 from .paydays import active_users
@@ -118,7 +118,8 @@ def diamond_truncation_loss(ledger_with_diamonds: DataFrame) -> DataFrame:
     """
     rows = ledger_with_diamonds.filter(F.col("leg_diamonds").isNotNull())
     trunc = F.sum(diamond_dollars("leg_diamonds").cast("long"))
-    exact = F.sum(exact_diamond_dollars("leg_diamonds"))
+    # Diamonds sum exactly as integers; one division gives the exact dollars.
+    exact = F.sum(-F.col("leg_diamonds")).cast("double") / float(DIAMONDS_PER_DOLLAR)
     return (rows.groupBy(day_of("datecreated").alias("day"), "diamond_sub_flag")
             .agg(F.count(F.lit(1)).alias("legs"),
                  F.sum(-F.col("leg_diamonds")).alias("diamonds"),
@@ -218,8 +219,8 @@ WITH legs AS (
   WHERE type = 'BUY_GIFT_SUBSCRIPTION')
 SELECT CAST(datecreated AS DATE) AS day, flag AS diamond_sub_flag, count(*) AS legs,
        sum(-d) AS diamonds, sum((-d) // 10000) AS truncated_dollars,
-       sum(-d / 10000.0) AS exact_dollars,
-       sum(-d / 10000.0) - sum((-d) // 10000) AS loss
+       CAST(sum(-d) AS DOUBLE) / 10000.0 AS exact_dollars,
+       CAST(sum(-d) AS DOUBLE) / 10000.0 - sum((-d) // 10000) AS loss
 FROM legs WHERE d IS NOT NULL GROUP BY 1, 2
 """
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.classify import crown_tier, language_market, resolve_crown_level, txn_type
 from ..functions.dates import day_of, in_range, period
-from ..functions.money import is_settled
+from ..functions.money import cents_sum, is_settled
 from .ledger import purchase_ledger
 from .paydays import active_users
 
@@ -92,7 +92,7 @@ def crown_level_source_mix(segments: DataFrame) -> DataFrame:
     return (segments.withColumn("source", source)
             .groupBy("day", "crown_tier", "source")
             .agg(F.countDistinct(F.struct("userid", "locale")).alias("user_days"),
-                 F.sum("dollars").alias("dollars")))
+                 cents_sum("dollars").alias("dollars")))
 
 
 # Oracle SQL, as tests.

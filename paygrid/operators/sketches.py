@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_of
+from ..functions.money import CENTS, cents_sum
 
 # HyperLogLog precision: 2^14 registers, about 0.8% standard error.
 HLL_LG_K = 14
@@ -26,13 +27,14 @@ def daily_payer_sketches(udr: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """
     return (udr.groupBy(F.col("day").alias("dt"), F.col("locale").alias("region"))
             .agg(F.hll_sketch_agg("userid", lg_k).alias("payers_sketch"),
-                 F.sum("gross_rev").alias("gross")))
+                 F.sum(F.col("gross_rev").cast(CENTS)).alias("gross")))
 
 
 def approx_daily_payers(udr: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct payers per day and region, with exact gross."""
     return daily_payer_sketches(udr, lg_k).select(
-        "dt", "region", F.hll_sketch_estimate("payers_sketch").alias("payers_approx"), "gross")
+        "dt", "region", F.hll_sketch_estimate("payers_sketch").alias("payers_approx"),
+        F.col("gross").cast("double").alias("gross"))
 
 
 def payer_sketch_rollup(udr: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -44,7 +46,7 @@ def payer_sketch_rollup(udr: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     daily = daily_payer_sketches(udr, lg_k)
     return (daily.groupBy(month_of("dt").alias("month"), "region")
             .agg(F.hll_union_agg("payers_sketch").alias("sketch"),
-                 F.sum("gross").alias("gross"),
+                 cents_sum("gross").alias("gross"),
                  F.count(F.lit(1)).alias("active_days"))
             .select("month", "region", F.hll_sketch_estimate("sketch").alias("payers_approx"),
                     "gross", "active_days"))
@@ -54,7 +56,7 @@ def user_spend_quantiles(udr: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
     """Approximate 50th, 90th and 99th percentile of monthly spend per user, by region."""
     spend = (udr.groupBy("userid", month_of("day").alias("month"),
                          F.col("locale").alias("region"))
-             .agg(F.sum("gross_rev").alias("spend"))
+             .agg(cents_sum("gross_rev").alias("spend"))
              .filter(F.col("spend").isNotNull()))
     qs = F.percentile_approx("spend", [0.5, 0.9, 0.99], accuracy)
     return (spend.groupBy("month", "region")

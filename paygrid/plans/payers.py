@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
 from ..functions.classify import CONTINUING_GAP_DAYS
+from ..functions.money import cents_sum
 from ..operators.paydays import (USER_DAY_REVENUE_CTE, payer_lifecycle_days, user_day_revenue,
                                 with_lifecycle)
 from ..sources.tables import Sources
@@ -26,7 +27,7 @@ def lifecycle_kpis(lifecycle: DataFrame) -> DataFrame:
     state = F.col("state")
 
     def gross(name: str) -> DataFrame:
-        return F.sum(F.when(state == name, F.col("gross_rev"))).alias(f"{name}_payers_gross")
+        return cents_sum(F.when(state == name, F.col("gross_rev"))).alias(f"{name}_payers_gross")
 
     return (lifecycle.groupBy(F.col("day").alias("dt"), F.col("locale").alias("region"))
             .agg(F.count_if(state == "reactivated").alias("reactivated_payers"),
@@ -34,7 +35,7 @@ def lifecycle_kpis(lifecycle: DataFrame) -> DataFrame:
                  F.count_if(state == "new").alias("new_payers"),
                  F.count("userid").alias("payers"),
                  gross("reactivated"), gross("continuing"), gross("new"),
-                 F.sum("gross_rev").alias("payers_gross")))
+                 cents_sum("gross_rev").alias("payers_gross")))
 
 
 def payers_report(src: Sources, as_of: str = DEFAULT_AS_OF, months: int = 3,
@@ -66,9 +67,12 @@ SELECT day AS dt, locale AS region,
   count(*) FILTER (WHERE gap_days <= 7) AS continuing_payers,
   count(*) FILTER (WHERE gap_days IS NULL) AS new_payers,
   count(DISTINCT userid) AS payers,
-  sum(gross_rev) FILTER (WHERE gap_days > 7) AS reactivated_payers_gross,
-  sum(gross_rev) FILTER (WHERE gap_days <= 7) AS continuing_payers_gross,
-  sum(gross_rev) FILTER (WHERE gap_days IS NULL) AS new_payers_gross,
-  sum(gross_rev) AS payers_gross
+  CAST(sum(CAST(gross_rev AS DECIMAL(38, 2))) FILTER (WHERE gap_days > 7) AS DOUBLE)
+    AS reactivated_payers_gross,
+  CAST(sum(CAST(gross_rev AS DECIMAL(38, 2))) FILTER (WHERE gap_days <= 7) AS DOUBLE)
+    AS continuing_payers_gross,
+  CAST(sum(CAST(gross_rev AS DECIMAL(38, 2))) FILTER (WHERE gap_days IS NULL) AS DOUBLE)
+    AS new_payers_gross,
+  CAST(sum(CAST(gross_rev AS DECIMAL(38, 2))) AS DOUBLE) AS payers_gross
 FROM days GROUP BY 1, 2 ORDER BY 1
 """

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
+from ..functions.money import cents_sum
 from ..operators.ledger import PURCHASE_LEDGER_SQL
 from ..operators.segments import user_segment_day
 from ..sources.tables import Sources
@@ -35,14 +36,19 @@ def _split_sum(cond: Column, value: str) -> Column:
     return F.sum(F.when(cond, F.col(value)).otherwise(F.lit(0)))
 
 
+def _split_cents(cond: Column, value: str) -> Column:
+    """Exact money sum of ``value`` over rows in the split, 0 for others, as a double."""
+    return cents_sum(F.when(cond, F.col(value)).otherwise(F.lit(0)))
+
+
 def segment_kpis(segments: DataFrame) -> DataFrame:
     """Revenue and payer splits per (dt, region) from user segment days."""
-    revs = [_split_sum(F.col(c) == n, "dollars").cast("double").alias(_REV_NAMES[n])
+    revs = [_split_cents(F.col(c) == n, "dollars").alias(_REV_NAMES[n])
             for n, c in _SPLITS]
     payers = [_split_sum(F.col(c) == n, "payers_ct").cast("long").alias(_PAYER_NAMES[n])
               for n, c in _SPLITS]
     return (segments.groupBy(F.col("day").alias("dt"), F.col("locale").alias("region"))
-            .agg(F.sum("dollars").cast("double").alias("total_gross"), *revs, *payers))
+            .agg(cents_sum("dollars").alias("total_gross"), *revs, *payers))
 
 
 def revenue_report(src: Sources, as_of: str = DEFAULT_AS_OF, months: int = 3) -> DataFrame:
@@ -60,9 +66,9 @@ def revenue_by_market(segments: DataFrame) -> DataFrame:
     """Revenue and payers per day, region and language market."""
     ttype = F.col("txn_type")
     return (segments.groupBy(F.col("day").alias("dt"), F.col("locale").alias("region"), "market")
-            .agg(F.sum("dollars").alias("revenue"),
-                 _split_sum(ttype == "external", "dollars").cast("double").alias("external_rev"),
-                 _split_sum(ttype == "internal", "dollars").cast("double").alias("internal_rev"),
+            .agg(cents_sum("dollars").alias("revenue"),
+                 _split_cents(ttype == "external", "dollars").alias("external_rev"),
+                 _split_cents(ttype == "internal", "dollars").alias("internal_rev"),
                  F.countDistinct("userid").alias("payers"),
                  F.sum("payers_ct").alias("payer_days")))
 
@@ -106,13 +112,13 @@ USER_SEGMENT_DAY_SQL = "WITH " + USER_SEGMENT_DAY_CTE + " SELECT * FROM segments
 
 REVENUE_REPORT_SQL = "WITH " + USER_SEGMENT_DAY_CTE + """
 SELECT day AS dt, locale AS region,
-  CAST(sum(dollars) AS DOUBLE) AS total_gross,
-  CAST(sum(CASE WHEN txn_type = 'external' THEN dollars ELSE 0 END) AS DOUBLE) AS external_rev,
-  CAST(sum(CASE WHEN txn_type = 'internal' THEN dollars ELSE 0 END) AS DOUBLE) AS internal_rev,
-  CAST(sum(CASE WHEN crown_tier = 'golden' THEN dollars ELSE 0 END) AS DOUBLE) AS golden_crown_rev,
-  CAST(sum(CASE WHEN crown_tier = 'pla' THEN dollars ELSE 0 END) AS DOUBLE) AS pla_crown_rev,
-  CAST(sum(CASE WHEN crown_tier = 'red' THEN dollars ELSE 0 END) AS DOUBLE) AS red_crown_rev,
-  CAST(sum(CASE WHEN crown_tier = 'no_crown' THEN dollars ELSE 0 END) AS DOUBLE) AS no_crown_rev,
+  CAST(sum(CAST(dollars AS DECIMAL(38, 2))) AS DOUBLE) AS total_gross,
+  CAST(sum(CASE WHEN txn_type = 'external' THEN CAST(dollars AS DECIMAL(38, 2)) ELSE 0 END) AS DOUBLE) AS external_rev,
+  CAST(sum(CASE WHEN txn_type = 'internal' THEN CAST(dollars AS DECIMAL(38, 2)) ELSE 0 END) AS DOUBLE) AS internal_rev,
+  CAST(sum(CASE WHEN crown_tier = 'golden' THEN CAST(dollars AS DECIMAL(38, 2)) ELSE 0 END) AS DOUBLE) AS golden_crown_rev,
+  CAST(sum(CASE WHEN crown_tier = 'pla' THEN CAST(dollars AS DECIMAL(38, 2)) ELSE 0 END) AS DOUBLE) AS pla_crown_rev,
+  CAST(sum(CASE WHEN crown_tier = 'red' THEN CAST(dollars AS DECIMAL(38, 2)) ELSE 0 END) AS DOUBLE) AS red_crown_rev,
+  CAST(sum(CASE WHEN crown_tier = 'no_crown' THEN CAST(dollars AS DECIMAL(38, 2)) ELSE 0 END) AS DOUBLE) AS no_crown_rev,
   CAST(sum(CASE WHEN txn_type = 'external' THEN payers_ct ELSE 0 END) AS BIGINT) AS external_payers,
   CAST(sum(CASE WHEN txn_type = 'internal' THEN payers_ct ELSE 0 END) AS BIGINT) AS interanl_payers,
   CAST(sum(CASE WHEN crown_tier = 'golden' THEN payers_ct ELSE 0 END) AS BIGINT) AS golden_payers,
@@ -123,9 +129,10 @@ FROM segments GROUP BY 1, 2 ORDER BY 1
 """
 
 REVENUE_BY_MARKET_SQL = "WITH " + USER_SEGMENT_DAY_CTE + """
-SELECT day AS dt, locale AS region, market, sum(dollars) AS revenue,
-  CAST(sum(CASE WHEN txn_type = 'external' THEN dollars ELSE 0 END) AS DOUBLE) AS external_rev,
-  CAST(sum(CASE WHEN txn_type = 'internal' THEN dollars ELSE 0 END) AS DOUBLE) AS internal_rev,
+SELECT day AS dt, locale AS region, market,
+  CAST(sum(CAST(dollars AS DECIMAL(38, 2))) AS DOUBLE) AS revenue,
+  CAST(sum(CASE WHEN txn_type = 'external' THEN CAST(dollars AS DECIMAL(38, 2)) ELSE 0 END) AS DOUBLE) AS external_rev,
+  CAST(sum(CASE WHEN txn_type = 'internal' THEN CAST(dollars AS DECIMAL(38, 2)) ELSE 0 END) AS DOUBLE) AS internal_rev,
   count(DISTINCT userid) AS payers, sum(payers_ct) AS payer_days
 FROM segments GROUP BY 1, 2, 3
 """
@@ -139,6 +146,6 @@ marked AS (
   JOIN users_data u ON s.userid = u.userid
   LEFT JOIN levels lv ON s.day = lv.day AND s.userid = lv.fromuserid)
 SELECT day, crown_tier, source, count(DISTINCT (userid, locale)) AS user_days,
-       sum(dollars) AS dollars
+       CAST(sum(CAST(dollars AS DECIMAL(38, 2))) AS DOUBLE) AS dollars
 FROM marked GROUP BY 1, 2, 3
 """

@@ -25,9 +25,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if hasattr(v, "as_tuple"):  # Decimal
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
@@ -45,7 +45,7 @@ def duck_rows(con, sql: str) -> list[dict]:
 
 
 def assert_same_rows(spark_df, con, sql: str, columns=None):
-    """Spark rows equal the SQL's rows as multisets (floats to 6 places, NULL = NULL)."""
+    """Spark rows equal the SQL's rows as multisets, floats exactly, NULL = NULL."""
     columns = columns or spark_df.columns
     got = rows_of([r.asDict() for r in spark_df.collect()], columns)
     exp = rows_of(duck_rows(con, sql), columns)

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from paygrid import jobs
+from paygrid.functions.money import cents_sum
 from paygrid.operators import graph, models
 from paygrid.sources.tables import load
 
@@ -81,7 +82,7 @@ def test_spend_quantiles_are_observed_ranks(spark, sf01):
     udr = jobs.user_day_revenue(spark, sf01)
     spend = (udr.groupBy("userid", F.trunc("day", "month").alias("month"),
                          F.col("locale").alias("region"))
-             .agg(F.sum("gross_rev").alias("s")).filter(F.col("s").isNotNull()).collect())
+             .agg(cents_sum("gross_rev").alias("s")).filter(F.col("s").isNotNull()).collect())
     groups = {}
     for r in spend:
         groups.setdefault((r["month"], r["region"]), []).append(r["s"])
