@@ -3,7 +3,10 @@
 Each report is a function of the sources and ``as_of`` returning ``dt``,
 ``region`` and numeric metric columns. The pack unpivots every report to
 ``(report, dt, region, metric, value)`` so grids can address any metric by
-name. New reports are added to :data:`REPORTS`.
+name. Built-in reports are listed in :data:`REPORTS`; more can be added as
+SQL files (``<name>.sql`` returning ``dt``, ``region`` and numeric columns,
+with ``:as_of`` as a parameter) in a folder passed to
+:func:`report_pack_with_sql`.
 """
 
 from __future__ import annotations
@@ -12,8 +15,11 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from .. import DEFAULT_AS_OF
+from ..functions.dates import as_date
+from ..sources import files
 from ..sources.tables import Sources
 from .payers import PAYERS_METRICS, PAYERS_REPORT_SQL, payers_report
 from .revenue import REVENUE_METRICS, REVENUE_REPORT_SQL, revenue_report
@@ -58,6 +64,53 @@ def report_pack(src: Sources, as_of: str = DEFAULT_AS_OF,
     return out
 
 
+def read_sql_reports(spark: SparkSession, directory: str) -> dict[str, str]:
+    """SQL texts of the reports in ``directory``: every ``*.sql`` file, keyed by file stem.
+
+    Only the folder itself is read (not subfolders) and the suffix is
+    case-sensitive. A missing folder fails the run rather than producing an
+    empty pack.
+    """
+    if not files.exists(spark, directory):
+        raise FileNotFoundError(f"report folder {directory} does not exist")
+    names = [n for n in files.child_names(spark, directory) if n.endswith(".sql")]
+    texts = {}
+    for name in names:
+        rows = spark.read.text(f"{directory.rstrip('/')}/{name}", wholetext=True).collect()
+        texts[name[:-len(".sql")]] = rows[0]["value"] if rows else ""
+    return texts
+
+
+def sql_report(spark: SparkSession, src: Sources, text: str, as_of: str) -> DataFrame:
+    """Run one SQL report over the source tables (as views) with ``:as_of`` bound."""
+    for name, df in (("store_transaction", src.store), ("diamond_transactions", src.diamonds),
+                     ("diamond_transactions_est", src.gifts), ("goodie_transaction", src.goodies),
+                     ("users_data", src.users)):
+        df.createOrReplaceTempView(name)
+    return spark.sql(text, args={"as_of": as_date(as_of)})
+
+
+def sql_report_metrics(report: DataFrame, name: str) -> DataFrame:
+    """A SQL report (``dt``, ``region`` and numeric columns) as long metric rows."""
+    missing = {"dt", "region"} - set(report.columns)
+    if missing:
+        raise ValueError(f"report {name} lacks columns {sorted(missing)}")
+    numeric = [f.name for f in report.schema.fields if f.name not in ("dt", "region")
+               and isinstance(f.dataType, NumericType)]
+    dated = report.withColumn("dt", F.to_date("dt")).filter(F.col("dt").isNotNull())
+    return to_metrics(dated, name, numeric)
+
+
+def report_pack_with_sql(spark: SparkSession, src: Sources, as_of: str, directory: str) -> DataFrame:
+    """The registered reports plus every SQL report found in ``directory``."""
+    pack = report_pack(src, as_of)
+    for name, text in read_sql_reports(spark, directory).items():
+        if name in REPORTS:
+            raise ValueError(f"SQL report {name} would shadow a built-in report")
+        pack = pack.unionByName(sql_report_metrics(sql_report(spark, src, text, as_of), name))
+    return pack
+
+
 def store_report(spark: SparkSession, report: DataFrame, base: str, name: str) -> DataFrame:
     """Write a report under ``<base>/report=<name>`` and return the stored rows.
 
