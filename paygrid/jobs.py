@@ -311,11 +311,13 @@ def header_parse_audit(spark: SparkSession, root: str) -> DataFrame:
                                                          read_table(spark, root, "grid_cells")))
 
 
-def grid_refresh(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> refresh.GridRefresh:
+def grid_refresh(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                 sql_dir: str | None = None) -> refresh.GridRefresh:
     """The refresh plan over the grid metrics, checkpointed once for all its branches."""
     src = load(spark, root)
     work_root(spark)
-    return refresh.GridRefresh(refresh.grid_metrics(src, as_of), src.layouts, src.cells)
+    metrics = refresh.grid_metrics(src, as_of, spark, sql_dir)
+    return refresh.GridRefresh(metrics, src.layouts, src.cells)
 
 
 def report_min_date(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -397,10 +399,16 @@ def grid_wide_export(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     return rows.select("sheet_id", "row_no", "line")
 
 
-def daily_report_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Run all reports, refresh every grid, write the snapshot and reply with the run status."""
-    r = grid_refresh(spark, root, as_of)
-    result = refresh.write_refresh(spark, r, job_dir(spark, "daily_report_run", root, as_of))
+def daily_report_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                     sql_dir: str | None = None) -> DataFrame:
+    """Run all reports, refresh every grid, write the snapshot and reply with the run status.
+
+    ``sql_dir`` optionally names a folder of SQL reports run alongside the
+    built-in ones.
+    """
+    r = grid_refresh(spark, root, as_of, sql_dir)
+    result = refresh.write_refresh(spark, r,
+                                   job_dir(spark, "daily_report_run", root, as_of, sql_dir))
     summary = spark.read.parquet(result["summary"])
     return summary.agg(
         F.lit(as_of).cast("date").alias("as_of"),

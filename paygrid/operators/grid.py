@@ -104,15 +104,18 @@ def report_min_date(metrics: DataFrame) -> DataFrame:
 
 
 def locate_start_column(resolved: DataFrame, header_cells: DataFrame,
-                        min_dates: DataFrame) -> DataFrame:
+                        min_dates: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per valid sheet and report: the leftmost header equal to the report's first day.
 
     Searches from the sheet's start column to ZZ; without a match the sheet's
-    ``write_anchor`` is used and ``found`` is false.
+    ``write_anchor`` is used and ``found`` is false. ``pairs`` (every sheet
+    with every report, as built for the refresh summary) saves rebuilding it.
     """
     reports = min_dates.select("report", "min_date", iso_text("min_date").alias("min_key"))
-    lay = resolved.filter(F.col("valid")).select("sheet_id", "write_anchor")
-    pairs = pair_with_all(lay, reports)
+    if pairs is None:
+        pairs = pair_with_all(resolved.select("sheet_id", "valid", "write_anchor"), min_dates)
+    pairs = pairs.filter(F.col("valid")).select("sheet_id", "write_anchor", "report",
+                                                "min_date")
     candidates = (header_cells
                   .filter((F.col("col_no") >= F.col("start_col")) & is_real_iso_date("header"))
                   .select("sheet_id", "col_no", F.col("header").alias("min_key")))

@@ -18,14 +18,25 @@ from ..operators import grid as G
 from ..operators.feed import DEDUPE_LAST_WINS_SQL, dedupe_last_wins
 from ..operators.joins import pair_with_all
 from ..sources.tables import Sources
-from .pack import REPORT_PACK_SQL, REPORTS, report_pack
+from .pack import (REPORT_PACK_SQL, REPORTS, read_sql_reports, report_pack,
+                   report_pack_with_sql)
 
 
-def grid_metrics(src: Sources, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Metrics the grids can show: the report pack plus the latest feed values of other reports."""
-    pack = report_pack(src, as_of)
+def grid_metrics(src: Sources, as_of: str = DEFAULT_AS_OF, spark: SparkSession | None = None,
+                 sql_dir: str | None = None) -> DataFrame:
+    """Metrics the grids can show: the report pack plus the latest feed values of other reports.
+
+    With ``sql_dir`` the SQL reports of that folder join the pack; fed rows of
+    a report the run produces itself are left out.
+    """
+    if sql_dir is None:
+        pack = report_pack(src, as_of)
+        produced = list(REPORTS)
+    else:
+        pack = report_pack_with_sql(spark, src, as_of, sql_dir)
+        produced = list(REPORTS) + list(read_sql_reports(spark, sql_dir))
     feed = (dedupe_last_wins(src.feed)
-            .filter(~F.col("report").isin(*REPORTS))
+            .filter(~F.col("report").isin(*produced))
             .select("report", "dt", "region", "metric", "value"))
     return pack.unionByName(feed)
 
@@ -60,9 +71,16 @@ class GridRefresh:
     def min_dates(self) -> DataFrame:
         return G.report_min_date(self.metrics)
 
+    @cached_property
+    def sheet_reports(self) -> DataFrame:
+        # Every sheet with every report: the key set of the summary.
+        return pair_with_all(self.resolved.select("sheet_id", "valid", "write_anchor"),
+                             self.min_dates)
+
     @cached_property
     def located(self) -> DataFrame:
-        return G.locate_start_column(self.resolved, self.header_cells, self.min_dates)
+        return G.locate_start_column(self.resolved, self.header_cells, self.min_dates,
+                                     pairs=self.sheet_reports)
 
     @cached_property
     def axis(self) -> DataFrame:
@@ -105,7 +123,7 @@ class GridRefresh:
 
     def summary(self) -> DataFrame:
         """Per sheet and report: status, start column, bindings matched, written, skipped."""
-        pairs = pair_with_all(self.resolved.select("sheet_id", "valid"), self.min_dates)
+        pairs = self.sheet_reports.select("sheet_id", "report", "valid", "min_date")
         widths = self.axis.groupBy("sheet_id", "report").agg(F.count(F.lit(1)).alias("n_axis"))
         matched = self.bindings.groupBy("sheet_id", "report").agg(
             F.count(F.lit(1)).alias("n_matched"))
