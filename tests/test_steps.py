@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from paygrid import jobs, steps
+from paygrid.operators.ledger import PURCHASE_LEDGER_SQL
 from tests.oracle import duck_rows, duck_views
 
+_LEDGER = PURCHASE_LEDGER_SQL
+
 
 def _count(con, sql):
     return duck_rows(con, f"SELECT count(*) AS n FROM ({sql})")[0]["n"]
@@ -45,3 +48,24 @@ def test_day_gap_and_neighbours(spark, sf01):
             assert r["gap_days"] is None
         else:
             assert r["gap_days"] == (r["day"] - r["previous_gross_pay_day"]).days > 0
+
+
+def test_diamond_leg_fan_out_and_settled_filter(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        root = f"{data_root}/{scale}"
+        con = duck_views(root)
+        legs = _count(con, """
+            SELECT * FROM store_transaction st
+            LEFT JOIN diamond_transactions dt ON st.exttransactionid = dt.exttransactionid
+             AND dt.status IN ('COMPLETED', 'AUTHORIZED')
+            WHERE st.amountdollars > 0 OR starts_with(st.exttransactionid, 'diamond')""")
+        assert steps.join_diamond_leg(spark, root).count() == legs
+        no_id = _count(con, """
+            SELECT * FROM store_transaction
+            WHERE amountdollars > 0 AND exttransactionid IS NULL""")
+        unmatched = steps.join_diamond_leg(spark, root).filter(F.col("leg_diamonds").isNull())
+        assert unmatched.count() >= no_id  # rows without an id never meet a leg
+        active = _count(con, f"""
+            SELECT * FROM ({_LEDGER}) l JOIN users_data u ON l.userid = u.userid
+            WHERE l.status IN ('COMPLETED', 'AUTHORIZED') AND u.terminated = 0""")
+        assert steps.filter_settled_active(spark, root).count() == active
