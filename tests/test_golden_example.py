@@ -92,3 +92,14 @@ def test_refresh_is_idempotent(refresh, src):
     first = refresh.new_cells.checkpoint()
     again = GridRefresh(refresh.metrics, src.layouts, first, materialize=False).new_cells
     assert grid_of(first) == grid_of(again)
+
+
+def test_no_write_when_nothing_changes(spark, refresh, src, tmp_path):
+    from paygrid.plans.refresh import write_refresh
+    first = write_refresh(spark, refresh, str(tmp_path / "first"))
+    assert first["changed"] is True and first["snapshot"] is not None
+    settled = GridRefresh(refresh.metrics, src.layouts, refresh.new_cells.checkpoint(),
+                          materialize=False)
+    second = write_refresh(spark, settled, str(tmp_path / "second"))
+    assert second["changed"] is False and second["snapshot"] is None
+    assert not (tmp_path / "second" / "cells").exists()
