@@ -1,12 +1,13 @@
 """Connected communities of users linked by diamond spends to creators.
 
-Components are found by min-label propagation with pointer jumping: every
-user starts with the smallest id among itself and its neighbours; each round
-takes the smallest label among neighbours' labels and then follows the label
-to its own label (a jump), which roughly halves the remaining distance. The
-loop ends when a round changes no label. Each round is two shuffles over
-edges and labels, and the labels are checkpointed to the shared checkpoint
-folder so the lineage stays short and a lost executor costs one round only.
+Components are found by alternating two rewrites of the edge list until it
+stops changing. The first links every larger neighbour of a node to the
+node's smallest neighbour; the second does the same for the smaller ones.
+Both keep components intact and shorten every path, so the number of rounds
+grows with the logarithm of the longest chain, whatever its order of ids. At
+the end each node has one edge, to the smallest node of its component. Each
+round is checkpointed to the shared checkpoint folder, so a lost executor
+costs one round only.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 from ..functions.money import is_settled
 from .ledger import DIAMOND_ID_PREFIX
 
-MAX_ROUNDS = 64
-
 
 def gift_edges(store: DataFrame) -> DataFrame:
     """Undirected sender-creator edges of settled diamond spends, one row per pair."""
@@ -30,31 +29,47 @@ def gift_edges(store: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _link_larger(edges: DataFrame) -> DataFrame:
+    """Every neighbour above a node is linked to the smallest of the node and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy("a").agg(F.min("b").alias("low"))
+    return (both.filter("b > a").join(low, "a")
+            .select(F.least("a", "low").alias("a"), "b").distinct())
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    """A node and its smaller neighbours are linked to the smallest of them."""
+    low = edges.groupBy("b").agg(F.min("a").alias("low"))
+    others = edges.join(low, "b").filter("a != low").select(F.col("low").alias("a"), F.col("a").alias("b"))
+    return others.unionByName(low.select(F.col("low").alias("a"), "b")).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    hashed = F.xxhash64("a", "b")
+    return tuple(edges.agg(F.count("*"), F.sum(hashed.cast("decimal(38,0)")),
+                           F.bit_xor(hashed)).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)`` with label the smallest node of its component.
 
-    ``edges`` has columns ``a`` and ``b``, read as undirected.
+    ``edges`` has columns ``a`` and ``b``, read as undirected; an edge from a
+    node to itself gives a component of one.
     """
-    both = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-            .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
-    labels = (both.groupBy("src").agg(F.min("dst").alias("m"))
-              .select(F.col("src").alias("node"), F.least("src", "m").alias("label")))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        spread = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
-                  .groupBy("src").agg(F.min("label").alias("nbr")))
-        stepped = (labels.join(spread.withColumnRenamed("src", "node"), "node", "left")
-                   .select("node", F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = (stepped.join(parents, "label", "left")
-                  .select("node", F.least("label", F.coalesce("jump", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        moved = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                 .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    loops = edges.filter("a = b").select("a").distinct()
+    edges = (edges.filter("a != b")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+             .distinct().checkpoint())
+    before = _fingerprint(edges)
+    while True:
+        edges = _link_smaller(_link_larger(edges)).checkpoint()
+        now = _fingerprint(edges)
+        if now == before:
+            break
+        before = now
+    labels = edges.select(F.col("b").alias("node"), F.col("a").alias("label"))
+    heads = edges.select("a").unionByName(loops.join(edges, loops["a"] == edges["b"], "left_anti"))
+    return labels.unionByName(heads.distinct().select(F.col("a").alias("node"), F.col("a").alias("label")))
 
 
 def gift_network_components(store: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ committed result with it. Nothing is written to a machine-local folder.
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -40,7 +41,20 @@ def build_session(master: str | None = None, app_name: str = "paygrid",
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    if session.sparkContext.master.startswith("local"):
+        share_package(session)
+    return session
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine import paygrid from where the caller did.
+
+    On a cluster the package is installed or shipped with the job instead.
+    """
+    folder = str(Path(__file__).resolve().parent.parent)
+    known = spark.sparkContext.environment.get("PYTHONPATH")
+    spark.sparkContext.environment["PYTHONPATH"] = f"{folder}:{known}" if known else folder
 
 
 def work_root(spark: SparkSession) -> str:
