@@ -90,12 +90,10 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     no trouble. Offsets within a sequence leave no gap.
     """
     spark = pieces.sparkSession
-    total = max(1, pieces.count())
+    held = stored(pieces.select("doc_id", "start", "length", F.struct("*").alias("piece")), "pieces")
     # Ranks are counted in groups of about the square root of all pieces.
-    groups = max(16, math.isqrt(total))
-    spread = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int")
-    dealt = stored(pieces.select("doc_id", "start", "length", spread.alias("pack_group"),
-                                 F.struct("*").alias("piece")), "pieces")
+    groups = max(16, math.isqrt(held.count()))
+    dealt = held.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int"))
     sizes = stored(dealt.groupBy("length", "pack_group").agg(F.count("*").alias("held")), "lengths")
     counts = {int(r["length"]): r["n"] for r in
               sizes.groupBy("length").agg(F.sum("held").alias("n")).collect()}

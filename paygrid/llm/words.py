@@ -113,7 +113,7 @@ class WordTable:
     """
 
     def __init__(self, fill: Callable[[list[str]], None], clear: Callable[[], None],
-                 most: int = 1_500_000):
+                 most: int = 1_200_000):
         self.fill, self.clear, self.most = fill, clear, most
         self.index: dict[str, int] = {}
 
