@@ -27,13 +27,14 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from .tables import stored, texts
-from .words import BASE, mix, shingle_sets
+from .words import BASE, chunks, mix, shingle_sets
 
 BANDS, ROWS = 32, 6
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 MEMBERS_PER_CHUNK = 64
 TRACED_STEPS = 8
+SIGNED_CHARS = 500_000
 
 
 def superminhash(sets: list[np.ndarray], size: int) -> np.ndarray:
@@ -90,16 +91,15 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     set, and one hash per band of its signature."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"].tolist(), width))
-            for at in range(0, len(sets), 256):
-                some = sets[at:at + 256]
+            body, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
+            for start, end in chunks(body, SIGNED_CHARS):
+                some = list(shingle_sets(body[start:end], width))
                 rows = superminhash(some, BANDS * ROWS).reshape(len(some), BANDS, ROWS)
                 bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(some), 1))
                 for k in range(ROWS):
                     bands = mix(bands * BASE + rows[:, :, k].astype(np.uint64))
                 yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[at:at + 256].to_numpy(),
-                    "n_shingles": [len(s) for s in some],
+                    "doc_id": ids[start:end], "n_shingles": [len(s) for s in some],
                     "set_a": _signed(np.array([s.sum() for s in some], np.uint64)),
                     "set_b": _signed(np.array([mix(s).sum() for s in some], np.uint64)),
                     "bands": list(_signed(bands.ravel()).reshape(bands.shape))})

@@ -31,7 +31,7 @@ ORDERS = (12, 10, 8, 6, 4, 2, 1)  # letters looked at together: by class, then b
 TOXIC_SHARE = 0.01  # expected share of toxic expressions in a toxic text
 DISCOUNT = 0.75
 PASSAGE_WORDS = 40
-MOST_LABELLED = 3000  # texts per class that the models are fitted on
+MOST_LABELLED = 2000  # texts per class that the models are fitted on
 THRESHOLD = 0.7
 LETTER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,18 +74,17 @@ def shared_backoff(words: list[str], orders: tuple[int, ...]) -> np.ndarray:
     A letter counts once for each different context of the next longer order
     that it follows.
     """
-    longer_order, *rest = orders
-    if not rest:
-        return np.full(sum(len(w) + 1 for w in words), 1 / 256)
-    context, letter, _ = grams(words, rest[0])
-    _, longer, _ = grams(words, longer_order)
-    _, first = np.unique(longer, return_index=True)
-    counts, total = (_totals(keys[first], np.ones(len(first))) for keys in (letter, context))
-    _, one = np.unique(letter[first], return_index=True)
-    kinds = _totals(context[first][one], np.ones(len(one)))
-    seen = _get(total, context, 1.0)
-    return (np.maximum(_get(counts, letter, 0.0) - DISCOUNT, 0) / seen
-            + DISCOUNT * _get(kinds, context, 0.0) / seen * shared_backoff(words, rest))
+    backoff = np.full(sum(len(w) + 1 for w in words), 1 / 256)
+    for longer_order, order in reversed(list(zip(orders, orders[1:]))):
+        context, letter, _ = grams(words, order)
+        _, first = np.unique(grams(words, longer_order)[1], return_index=True)
+        counts, total = (_totals(keys[first], np.ones(len(first))) for keys in (letter, context))
+        _, one = np.unique(letter[first], return_index=True)
+        kinds = _totals(context[first][one], np.ones(len(one)))
+        seen = _get(total, context, 1.0)
+        backoff = (np.maximum(_get(counts, letter, 0.0) - DISCOUNT, 0) / seen
+                   + DISCOUNT * _get(kinds, context, 0.0) / seen * backoff)
+    return backoff
 
 
 @dataclass
@@ -204,25 +203,26 @@ def fit(labelled: DataFrame, most: int = MOST_LABELLED) -> ToxicityModel | None:
     drawn = drawn.drop_duplicates("text")
     if drawn.groupby("toxic").size().reindex([0, 1]).fillna(0).min() == 0:
         return None
-    split = [text.lower().split() for text in drawn["text"]]
-    words, at = np.unique(np.array([w for words in split for w in words], object), return_inverse=True)
-    words = words.tolist()
-    sizes = [len(x) for x in split]
-    toxic, half = (np.repeat(drawn[c].to_numpy(), sizes) for c in ("toxic", "half"))
-
-    def model(rows: np.ndarray) -> WordModel:
-        both = [np.bincount(at[rows & (toxic == c)], minlength=len(words)) for c in (1, 0)]
-        used = np.flatnonzero(both[0] + both[1])
-        return WordModel.fit([words[i] for i in used], both[0][used], both[1][used])
+    index: dict[str, int] = {}
+    rows = [np.array([index.setdefault(w, len(index)) for w in text.lower().split()], np.int32)
+            for text in drawn["text"]]
+    words, toxic, half = list(index), drawn["toxic"].to_numpy(), drawn["half"].to_numpy()
+    del index
+
+    def model(used: np.ndarray) -> WordModel:
+        counts = [np.bincount(np.concatenate([np.zeros(0, np.int32), *(
+            rows[i] for i in np.flatnonzero(used & (toxic == c)))]), minlength=len(words)) for c in (1, 0)]
+        held = np.flatnonzero(counts[0] + counts[1])
+        return WordModel.fit([words[i] for i in held], counts[0][held], counts[1][held])
 
     features = np.zeros((len(drawn), 2))
     for side in (0, 1):
-        mine = np.flatnonzero(drawn["half"].to_numpy() == side)
+        mine = np.flatnonzero(half == side)
         if len(mine) < len(drawn):
             scorer = TextScorer(model(half != side))
             features[mine] = scorer.features(drawn["text"].iloc[mine].tolist())
-    return ToxicityModel(model(np.ones(len(at), bool)),
-                         fit_logistic(features, drawn["toxic"].to_numpy()))
+    return ToxicityModel(model(np.ones(len(drawn), bool)),
+                         fit_logistic(features, toxic))
 
 
 def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

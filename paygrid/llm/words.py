@@ -11,7 +11,7 @@ import numpy as np
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 MIX_2 = np.uint64(0x94D049BB133111EB)
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -51,7 +51,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     parts = [text.encode("utf-8", "surrogatepass").lower() for text in texts]
     data = np.frombuffer(b" " + b" ".join(parts) + b" ", np.uint8)
     if not _power_cache or len(_power_cache[0][0]) < len(data):
-        _power_cache[:] = [_powers(max(len(data), 2 * CHUNK_BYTES))]
+        _power_cache[:] = [_powers(max(len(data), CHUNK_BYTES))]
     up, down = _power_cache[0]
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(blank[1:] != blank[:-1])
