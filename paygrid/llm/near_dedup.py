@@ -164,7 +164,10 @@ def _link_classes(classes: DataFrame, bodies_of: DataFrame, width: int, percent:
     """``(node, label)`` for classes linked to others; ``classes`` has ``id`` and ``bands``."""
     members = classes.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    members = stored(members.join(shared.select("bucket"), "bucket"), "buckets")
+    members = stored(members.join(shared, "bucket"), "buckets")
+    # The member in the fullest buckets is most like the others, so it is compared first.
+    central = members.groupBy("id").agg(F.sum("n").alias("central"))
+    members = stored(members.drop("n").join(central, "id"), "members")
     wanted = stored(members.select(F.col("id").alias("doc_id")).distinct(), "candidates")
     bodies = stored(texts(bodies_of).join(wanted, "doc_id").dropDuplicates(["doc_id"]), "bodies")
     size = members.count()
@@ -189,7 +192,7 @@ def _link_classes(classes: DataFrame, bodies_of: DataFrame, width: int, percent:
             other = now.select("bucket", F.col("id").alias("a"), F.col("label").alias("label_a"))
             pairs = now.join(other, "bucket").filter("label_a != label and a < id")
         else:
-            rank = F.struct(F.when(F.lit(turn == 0), F.col("id")).otherwise(
+            rank = F.struct(F.when(F.lit(turn == 0), -F.col("central")).otherwise(
                 F.xxhash64("id", F.lit(turn))), "id", "label")
             pivots = now.join(open_now, "bucket").groupBy("bucket").agg(F.min(rank).alias("p"))
             pairs = now.join(pivots, "bucket").filter("p.label != label").withColumn("a", F.col("p.id"))

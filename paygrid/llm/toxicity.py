@@ -15,6 +15,7 @@ words the models had not counted.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -198,7 +199,15 @@ def fit(labelled: DataFrame, most: int = MOST_LABELLED) -> ToxicityModel | None:
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000))
     share = F.when(F.col("toxic") == 1, most / counts[1]).otherwise(most / counts[0])
     drawn = known.filter(draw < share * 1_000_000).select(
-        "toxic", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"), "text").toPandas()
+        "toxic", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"), "text")
+    # One task fits the model on the bounded sample, so the driver only holds the result.
+    rows = drawn.groupBy(F.lit(0).alias("all")).applyInPandas(
+        lambda sample: pd.DataFrame({"model": [pickle.dumps(_fit_sample(sample))]}), "model binary").collect()
+    return pickle.loads(rows[0]["model"]) if rows else None
+
+
+def _fit_sample(drawn: pd.DataFrame) -> ToxicityModel | None:
+    """The model fitted on rows ``toxic, half, text``; each half checks the other's word model."""
     # Copies of one text would tie the two halves together.
     drawn = drawn.drop_duplicates("text")
     if drawn.groupby("toxic").size().reindex([0, 1]).fillna(0).min() == 0:
