@@ -18,7 +18,7 @@ COLUMN_RANGE_PATTERN = r"^([A-Z]+):([A-Z]+)\z"
 # A rectangle such as H3:J40.
 RECT_RANGE_PATTERN = r"^([A-Z]+)([0-9]+):([A-Z]+)([0-9]+)\z"
 
-_MAX_LETTERS = 4  # enough for column 475,254
+_MAX_LETTERS = 7  # enough for any int
 
 
 def letters(col: Column | str) -> Column:
@@ -38,8 +38,9 @@ def column_number(col: Column | str) -> Column:
     s = F.col(col) if isinstance(col, str) else col
     folded = F.aggregate(F.split(s, ""), F.lit(0).cast("long"),
                          lambda acc, ch: acc * 26 + (F.ascii(ch) - 64))
-    usable = s.isNotNull() & (F.length(s) >= 1) & (F.length(s) <= 6)
-    return F.when(usable, folded).cast("int")
+    # Seven letters name every int; longer ones stay NULL before the fold can overflow.
+    usable = s.isNotNull() & (F.length(s) >= 1) & (F.length(s) <= 7)
+    return F.when(usable, folded).try_cast("int")
 
 
 def cell_name(col_no: Column | str, row_no: Column | str) -> Column:

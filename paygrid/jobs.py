@@ -23,6 +23,7 @@ from .plans.revenue import revenue_by_market as _revenue_by_market
 from .plans.revenue import revenue_report as _revenue_report
 from .session import job_dir, work_root
 from .sources import load as source_jobs
+from .sources.snapshots import next_snapshot
 from .sources.tables import load, read_table, table_pattern
 from .streaming import jobs as stream_jobs
 
@@ -359,8 +360,8 @@ def grid_patch(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Da
 def apply_grid_patch(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The cells after the patch, written as a new snapshot beside the cells read."""
     r = grid_refresh(spark, root, as_of)
-    path = job_dir(spark, "apply_grid_patch", root, as_of) + "/cells"
-    r.new_cells.write.mode("overwrite").partitionBy("sheet_id").parquet(path)
+    path = next_snapshot(spark, job_dir(spark, "apply_grid_patch", root, as_of) + "/cells")
+    r.new_cells.hint("rebalance", "sheet_id").write.mode("overwrite").partitionBy("sheet_id").parquet(path)
     return refresh.read_snapshot(spark, path)
 
 
@@ -392,7 +393,7 @@ def grid_wide_export(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     """Each refreshed sheet as tab-separated text rows, also stored as text files per sheet."""
     cells = refresh_grids(spark, root, as_of)
     rows = refresh.wide_rows(cells)
-    out = job_dir(spark, "grid_wide_export", root, as_of)
+    out = next_snapshot(spark, job_dir(spark, "grid_wide_export", root, as_of))
     (rows.select("sheet_id", F.concat(F.col("row_no").cast("string"), F.lit("\t"), "line")
                  .alias("value"))
      .write.mode("overwrite").partitionBy("sheet_id").text(out))

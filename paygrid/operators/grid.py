@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.a1 import (CELL_PATTERN, COLUMN_RANGE_PATTERN, LAST_SEARCH_COLUMN,
                             RECT_RANGE_PATTERN, column_number)
 from ..functions.dates import is_real_iso_date, iso_text, normalize_date_text
-from .joins import checked_broadcast, pair_with_all
+from .joins import pair_with_all
 
 CELL_KEY = ["sheet_id", "row_no", "col_no"]
 
@@ -56,12 +56,8 @@ def resolve_layouts(layouts: DataFrame) -> DataFrame:
 
 
 def valid_layouts(resolved: DataFrame) -> DataFrame:
-    """Valid resolved layouts, hinted for broadcast when their row count fits the limit.
-
-    Call once per refresh and pass the result on: the size check is a job.
-    """
-    small, _ = checked_broadcast(resolved.filter(F.col("valid")))
-    return small
+    """Resolved layouts whose cell references are all valid."""
+    return resolved.filter(F.col("valid"))
 
 
 def header_row_cells(valid: DataFrame, cells: DataFrame) -> DataFrame:

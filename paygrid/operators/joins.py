@@ -1,34 +1,14 @@
-"""Joins against small tables whose size is checked before they are broadcast."""
+"""Joins whose result is a product by definition."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count broadcast to every task. Config tables such as sheet
-# layouts or the list of report names stay far below it.
-BROADCAST_ROW_LIMIT = 200_000
 
+def pair_with_all(left: DataFrame, names: DataFrame) -> DataFrame:
+    """Every row of ``left`` with every row of ``names``.
 
-def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """``small`` with a broadcast hint when it has at most ``limit`` rows.
-
-    Counting costs one cheap job on the small side. Beyond the limit the
-    DataFrame comes back unhinted and the planner chooses a shuffle join.
-    """
-    fits = small.limit(limit + 1).count() <= limit
-    return (F.broadcast(small) if fits else small), fits
-
-
-def pair_with_all(left: DataFrame, small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Every row of ``left`` with every row of a small, size-checked table.
-
-    Used only where the output is by definition a product of two
-    configuration lists (sheets and report names). The small side must fit
-    the broadcast limit; otherwise this raises rather than shuffling a
-    product.
+    Used only where each sheet gets a row for each report. Neither side has a
+    size limit; the planner picks how to form the pairs.
     """
-    hinted, fits = checked_broadcast(small, limit)
-    if not fits:
-        raise ValueError(f"table paired with every row exceeds {limit} rows")
-    return left.crossJoin(hinted)
+    return left.crossJoin(names)

@@ -96,11 +96,6 @@ def crown_level_source_mix(segments: DataFrame) -> DataFrame:
 
 
 # Oracle SQL, as tests.
-DAILY_CROWN_LEVELS_SQL = """
-SELECT CAST(datecreated AS DATE) AS day, fromuserid,
-       max(CASE WHEN reserved_int_5 = -1 THEN 0 ELSE reserved_int_5 END) AS crown_levels
-FROM goodie_transaction GROUP BY 1, 2
-"""
 
 USER_MARKET_SQL = """
 SELECT userid,

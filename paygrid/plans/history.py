@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import period_start
 from ..sources.snapshots import latest_snapshot, next_snapshot
-from .pack import REPORT_PACK_SQL
 
 HISTORY_COLUMNS = ["report", "dt", "region", "metric", "value"]
 
@@ -41,14 +40,3 @@ def upsert_history(spark: SparkSession, table: str, run: DataFrame, reports: lis
 def read_history(spark: SparkSession, table: str) -> DataFrame | None:
     path = latest_snapshot(spark, table)
     return spark.read.parquet(path).select(*HISTORY_COLUMNS) if path else None
-
-
-# History after a run at 2024-05-15 and an upsert at 2024-06-15, as a test oracle.
-METRICS_HISTORY_UPSERT_SQL = f"""
-WITH early AS ({REPORT_PACK_SQL.replace("2024-03-01", "2024-02-01")
-                               .replace("2024-06-15", "2024-05-15")}),
-     late AS ({REPORT_PACK_SQL})
-SELECT report, dt, region, metric, value FROM early WHERE dt < DATE '2024-03-01'
-UNION ALL
-SELECT report, dt, region, metric, value FROM late
-"""

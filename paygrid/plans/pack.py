@@ -20,9 +20,10 @@ from pyspark.sql.types import NumericType
 from .. import DEFAULT_AS_OF
 from ..functions.dates import as_date
 from ..sources import files
+from ..sources.snapshots import next_snapshot
 from ..sources.tables import Sources
-from .payers import PAYERS_METRICS, PAYERS_REPORT_SQL, payers_report
-from .revenue import REVENUE_METRICS, REVENUE_REPORT_SQL, revenue_report
+from .payers import PAYERS_METRICS, payers_report
+from .revenue import REVENUE_METRICS, revenue_report
 
 ReportFn = Callable[[Sources, str], DataFrame]
 
@@ -114,38 +115,16 @@ def report_pack_with_sql(spark: SparkSession, src: Sources, as_of: str, director
 def store_report(spark: SparkSession, report: DataFrame, base: str, name: str) -> DataFrame:
     """Write a report under ``<base>/report=<name>`` and return the stored rows.
 
-    The folder is replaced as a whole, so a rerun for the same inputs gives
-    the same stored result.
+    Each run writes a new snapshot, so earlier results stay readable.
     """
-    path = f"{base}/report={name}"
+    path = next_snapshot(spark, f"{base}/report={name}")
     report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def store_pack(spark: SparkSession, pack: DataFrame, path: str) -> DataFrame:
-    """Persist the metrics table partitioned by report and return the stored rows."""
+    """Persist the metrics table as a new snapshot by report and return the stored rows."""
+    path = next_snapshot(spark, path)
     pack.write.mode("overwrite").partitionBy("report").parquet(path)
-    return spark.read.parquet(path).select("report", "dt", "region", "metric", "value")
-
-
-def _unpivot_sql(report_sql: str, name: str, metrics: Iterable[str]) -> str:
-    selects = [f"SELECT '{name}' AS report, dt, region, '{m}' AS metric, "
-               f"coalesce(CAST({m} AS DOUBLE), 0.0) AS value FROM r" for m in metrics]
-    return f"(WITH r AS ({report_sql}) " + " UNION ALL ".join(selects) + ")"
-
-
-# The pack in SQL for the default as_of, as a test oracle.
-REPORT_PACK_SQL = (_unpivot_sql(PAYERS_REPORT_SQL, "payers", PAYERS_METRICS)
-                   + " UNION ALL "
-                   + _unpivot_sql(REVENUE_REPORT_SQL, "revenue", REVENUE_METRICS))
-
-# Payers and revenue reports side by side, as a test oracle.
-REPORT_RECONCILIATION_SQL = f"""
-WITH p AS ({PAYERS_REPORT_SQL}), r AS ({REVENUE_REPORT_SQL})
-SELECT coalesce(p.dt, r.dt) AS dt, CASE WHEN p.dt IS NOT NULL THEN p.region ELSE r.region END AS region,
-       p.payers_gross, r.total_gross,
-       coalesce(r.total_gross, 0.0) - coalesce(p.payers_gross, 0.0) AS gross_diff,
-       p.payers, r.external_payers + r.interanl_payers AS payer_days,
-       p.dt IS NOT NULL AS in_payers, r.dt IS NOT NULL AS in_revenue
-FROM p FULL OUTER JOIN r ON p.dt = r.dt AND p.region IS NOT DISTINCT FROM r.region
-"""
+    columns = ("report", "dt", "region", "metric", "value")
+    return spark.read.schema(pack.select(*columns).schema).parquet(path).select(*columns)

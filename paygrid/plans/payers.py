@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from ..functions.classify import CONTINUING_GAP_DAYS
 from ..functions.money import cents_sum
-from ..operators.paydays import (USER_DAY_REVENUE_CTE, payer_lifecycle_days, user_day_revenue,
-                                with_lifecycle)
+from ..operators.paydays import payer_lifecycle_days, user_day_revenue, with_lifecycle
 from ..sources.tables import Sources
 
 PAYERS_METRICS = ("reactivated_payers", "continuing_payers", "new_payers", "payers",
@@ -47,7 +46,7 @@ def payers_report(src: Sources, as_of: str = DEFAULT_AS_OF, months: int = 3,
     """
     udr = user_day_revenue(src.store, src.diamonds, src.gifts, src.users, until=as_of)
     days = payer_lifecycle_days(udr, as_of, months, gap)
-    return lifecycle_kpis(days).orderBy("dt", "region")
+    return lifecycle_kpis(days)
 
 
 def payers_full_history(src: Sources, as_of: str = DEFAULT_AS_OF,
@@ -55,24 +54,3 @@ def payers_full_history(src: Sources, as_of: str = DEFAULT_AS_OF,
     """The payers report for every day before ``as_of`` (unsorted)."""
     udr = user_day_revenue(src.store, src.diamonds, src.gifts, src.users, until=as_of)
     return lifecycle_kpis(with_lifecycle(udr, gap))
-
-
-# The report in SQL for the default as_of, as a test oracle.
-PAYERS_REPORT_SQL = "WITH " + USER_DAY_REVENUE_CTE + """,
-days AS (
-  SELECT *, CAST(day - previous_gross_pay_day AS INTEGER) AS gap_days FROM user_day_revenue
-  WHERE day >= DATE '2024-03-01' AND day < DATE '2024-06-15')
-SELECT day AS dt, locale AS region,
-  count(*) FILTER (WHERE gap_days > 7) AS reactivated_payers,
-  count(*) FILTER (WHERE gap_days <= 7) AS continuing_payers,
-  count(*) FILTER (WHERE gap_days IS NULL) AS new_payers,
-  count(DISTINCT userid) AS payers,
-  CAST(sum(CAST(gross_rev AS DECIMAL(38, 2))) FILTER (WHERE gap_days > 7) AS DOUBLE)
-    AS reactivated_payers_gross,
-  CAST(sum(CAST(gross_rev AS DECIMAL(38, 2))) FILTER (WHERE gap_days <= 7) AS DOUBLE)
-    AS continuing_payers_gross,
-  CAST(sum(CAST(gross_rev AS DECIMAL(38, 2))) FILTER (WHERE gap_days IS NULL) AS DOUBLE)
-    AS new_payers_gross,
-  CAST(sum(CAST(gross_rev AS DECIMAL(38, 2))) AS DOUBLE) AS payers_gross
-FROM days GROUP BY 1, 2 ORDER BY 1
-"""

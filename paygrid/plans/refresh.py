@@ -18,8 +18,8 @@ from ..operators import grid as G
 from ..operators.feed import DEDUPE_LAST_WINS_SQL, dedupe_last_wins
 from ..operators.joins import pair_with_all
 from ..sources.tables import Sources
-from .pack import (REPORT_PACK_SQL, REPORTS, read_sql_reports, report_pack,
-                   report_pack_with_sql)
+from ..sources.snapshots import next_snapshot
+from .pack import REPORTS, read_sql_reports, report_pack, report_pack_with_sql
 
 
 def grid_metrics(src: Sources, as_of: str = DEFAULT_AS_OF, spark: SparkSession | None = None,
@@ -209,16 +209,14 @@ def wide_rows(cells: DataFrame) -> DataFrame:
 def write_refresh(spark: SparkSession, refresh: GridRefresh, out: str) -> dict[str, object]:
     """Write the refreshed snapshot (partitioned by sheet) and the summary under ``out``.
 
-    Nothing is written when the patch changes no cell. The snapshot folder is
-    replaced as a whole by one job, so a run stopped part-way leaves no
-    half-written snapshot and a rerun writes the same cells.
+    Nothing is written when the patch changes no cell. Each run writes new
+    numbered snapshots, so what earlier runs wrote stays readable.
     """
-    snapshot, summary_path = f"{out}/cells", f"{out}/summary"
+    snapshot, summary_path = (next_snapshot(spark, f"{out}/{part}") for part in ("cells", "summary"))
     changed = refresh.changes().limit(1).count() > 0
     if changed:
-        # Clustered by sheet and row, so one very large sheet is written by
-        # many tasks into its own folder rather than by a single task.
-        (refresh.new_cells.repartition("sheet_id", "row_no").write.mode("overwrite")
+        # One file per sheet, unless a sheet is large enough to be split.
+        (refresh.new_cells.hint("rebalance", "sheet_id").write.mode("overwrite")
          .partitionBy("sheet_id").parquet(snapshot))
     refresh.summary().write.mode("overwrite").parquet(summary_path)
     return {"changed": changed, "snapshot": snapshot if changed else None,
@@ -227,7 +225,8 @@ def write_refresh(spark: SparkSession, refresh: GridRefresh, out: str) -> dict[s
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """A snapshot written by :func:`write_refresh`, in the cell table's column order."""
-    return spark.read.parquet(path).select(*G.CELL_KEY, "text", "num")
+    schema = "row_no int, col_no int, text string, num double, sheet_id string"
+    return spark.read.schema(schema).parquet(path).select(*G.CELL_KEY, "text", "num")
 
 
 # ---------------------------------------------------------------- oracle SQL
@@ -300,159 +299,6 @@ SELECT sheet_id,
 FROM grid_layouts
 """
 
-GRID_CTE = f"""
-pack AS ({REPORT_PACK_SQL}),
-feed AS ({DEDUPE_LAST_WINS_SQL}),
-m AS (SELECT report, dt, region, metric, value FROM pack
-      UNION ALL SELECT report, dt, region, metric, value FROM feed
-      WHERE report NOT IN ('payers', 'revenue')),
-lay AS ({RESOLVE_LAYOUTS_SQL}),
-hdr AS (
-  SELECT c.sheet_id, c.col_no, l.start_col, c.text, {_normalize_sql('c.text')} AS header
-  FROM grid_cells c JOIN lay l ON c.sheet_id = l.sheet_id
-  WHERE l.valid AND c.row_no = l.header_row AND c.col_no BETWEEN 1 AND 702),
-mins AS (SELECT report, min(dt) AS min_date, count(*) AS rows_in FROM m GROUP BY report),
-hits AS (
-  SELECT h.sheet_id, n.report, min(h.col_no) AS hit_col
-  FROM hdr h JOIN mins n ON h.header = strftime(n.min_date, '%Y-%m-%d')
-  WHERE h.col_no >= h.start_col AND {_real_sql('h.header')}
-  GROUP BY 1, 2),
-located AS (
-  SELECT l.sheet_id, n.report, n.min_date,
-         CAST(coalesce(x.hit_col, l.write_anchor) AS INTEGER) AS write_col,
-         x.hit_col IS NOT NULL AS found
-  FROM lay l CROSS JOIN mins n
-  LEFT JOIN hits x ON x.sheet_id = l.sheet_id AND x.report = n.report
-  WHERE l.valid),
-lasts AS (
-  SELECT o.sheet_id, o.report, max(h.col_no) AS last_col
-  FROM located o JOIN hdr h ON h.sheet_id = o.sheet_id AND h.col_no >= o.write_col
-  GROUP BY 1, 2),
-axis AS (
-  SELECT o.sheet_id, o.report, CAST(s.col_no AS INTEGER) AS col_no,
-         CAST(s.col_no - o.write_col AS INTEGER) AS pos,
-         CASE WHEN h.text IS NULL THEN '' ELSE h.header END AS header
-  FROM located o JOIN lasts t ON t.sheet_id = o.sheet_id AND t.report = o.report
-  CROSS JOIN LATERAL (SELECT unnest(range(o.write_col, t.last_col + 1)) AS col_no) s
-  LEFT JOIN hdr h ON h.sheet_id = o.sheet_id AND h.col_no = s.col_no),
-area AS (
-  SELECT c.*, c.col_no - l.bind_first_col + 1 AS pos
-  FROM grid_cells c JOIN lay l ON c.sheet_id = l.sheet_id
-  WHERE l.valid AND l.bind_first_col IS NOT NULL
-    AND c.col_no BETWEEN l.bind_first_col AND l.bind_last_col
-    AND (l.bind_first_row IS NULL OR c.row_no BETWEEN l.bind_first_row AND l.bind_last_row)),
-bind_rows AS (
-  SELECT sheet_id, row_no,
-         max(CASE WHEN text IS NOT NULL OR num IS NOT NULL THEN pos END) AS len,
-         max(CASE WHEN pos = 1 THEN text END) AS report,
-         max(CASE WHEN pos = 2 THEN text END) AS region,
-         max(CASE WHEN pos = 3 THEN text END) AS metric
-  FROM area GROUP BY 1, 2),
-bindings AS (
-  SELECT sheet_id, CAST(row_no AS INTEGER) AS row_no, report, coalesce(region, '') AS region,
-         metric
-  FROM bind_rows WHERE len = 3 AND report IS NOT NULL),
-aligned AS (
-  SELECT b.sheet_id, b.row_no, b.report, a.col_no, a.header, v.value
-  FROM bindings b JOIN axis a ON a.sheet_id = b.sheet_id AND a.report = b.report
-  LEFT JOIN m v ON v.report = b.report AND v.region = b.region AND v.metric = b.metric
-                AND strftime(v.dt, '%Y-%m-%d') = a.header),
-spans AS (
-  SELECT sheet_id, row_no, report,
-         CAST(min(CASE WHEN value IS NOT NULL THEN col_no END) AS INTEGER) AS first_col,
-         CAST(max(CASE WHEN value IS NOT NULL THEN col_no END) AS INTEGER) AS last_col,
-         count(value) AS values_in_span, count(value) > 0 AS written
-  FROM aligned GROUP BY 1, 2, 3),
-widths AS (SELECT sheet_id, report, count(*) AS n_headers FROM axis GROUP BY 1, 2),
-plan AS (
-  SELECT s.sheet_id, s.row_no, s.report, s.first_col AS clear_from,
-         CAST(s.first_col + w.n_headers - 1 AS INTEGER) AS clear_to, w.n_headers
-  FROM spans s JOIN widths w ON w.sheet_id = s.sheet_id AND w.report = s.report
-  WHERE s.written),
-patch AS (
-  SELECT p.sheet_id, p.report, p.row_no, CAST(x.col_no AS INTEGER) AS col_no,
-         CASE WHEN x.col_no <= s.last_col THEN a.value END AS num
-  FROM plan p JOIN spans s ON s.sheet_id = p.sheet_id AND s.row_no = p.row_no
-  CROSS JOIN LATERAL (SELECT unnest(range(p.clear_from, p.clear_to + 1)) AS col_no) x
-  LEFT JOIN aligned a ON a.sheet_id = p.sheet_id AND a.row_no = p.row_no
-                      AND a.col_no = x.col_no),
-new_cells AS (
-  SELECT c.sheet_id, c.row_no, c.col_no, c.text, c.num FROM grid_cells c
-  WHERE NOT EXISTS (SELECT 1 FROM patch p WHERE p.sheet_id = c.sheet_id
-                    AND p.row_no = c.row_no AND p.col_no = c.col_no)
-  UNION ALL
-  SELECT sheet_id, row_no, col_no, CAST(NULL AS VARCHAR), num FROM patch WHERE num IS NOT NULL)
-"""
-
-REPORT_MIN_DATE_SQL = "WITH " + GRID_CTE + " SELECT * FROM mins"
-LOCATE_START_COLUMN_SQL = "WITH " + GRID_CTE + " SELECT * FROM located"
-HEADER_AXIS_SQL = "WITH " + GRID_CTE + " SELECT * FROM axis"
-EXTRACT_BINDINGS_SQL = "WITH " + GRID_CTE + " SELECT * FROM bindings"
-ALIGNED_BINDING_VALUES_SQL = "WITH " + GRID_CTE + " SELECT * FROM aligned"
-TRIM_TO_DATA_SPAN_SQL = "WITH " + GRID_CTE + " SELECT * FROM spans"
-PLAN_CLEAR_RANGES_SQL = "WITH " + GRID_CTE + " SELECT * FROM plan"
-GRID_PATCH_SQL = "WITH " + GRID_CTE + " SELECT * FROM patch"
-REFRESHED_CELLS_SQL = "WITH " + GRID_CTE + " SELECT * FROM new_cells"
-
-REFRESH_SUMMARY_SQL = "WITH " + GRID_CTE + """
-SELECT l.sheet_id, n.report,
-  CASE WHEN NOT l.valid THEN 'bad_layout'
-       WHEN w.n_headers IS NULL THEN 'no_header' ELSE 'ok' END AS status,
-  n.min_date,
-  CASE WHEN l.valid AND w.n_headers IS NOT NULL THEN o.write_col END AS write_col,
-  CASE WHEN l.valid AND w.n_headers IS NOT NULL THEN o.found END AS found,
-  CASE WHEN l.valid AND w.n_headers IS NOT NULL
-       THEN (SELECT count(*) FROM bindings b WHERE b.sheet_id = l.sheet_id
-             AND b.report = n.report) ELSE 0 END AS matched,
-  CASE WHEN l.valid AND w.n_headers IS NOT NULL
-       THEN (SELECT count(*) FROM spans s WHERE s.sheet_id = l.sheet_id
-             AND s.report = n.report AND s.written) ELSE 0 END AS written,
-  CASE WHEN l.valid AND w.n_headers IS NOT NULL
-       THEN (SELECT count(*) FROM bindings b WHERE b.sheet_id = l.sheet_id
-             AND b.report = n.report)
-          - (SELECT count(*) FROM spans s WHERE s.sheet_id = l.sheet_id
-             AND s.report = n.report AND s.written) ELSE 0 END AS skipped
-FROM lay l CROSS JOIN mins n
-LEFT JOIN widths w ON w.sheet_id = l.sheet_id AND w.report = n.report
-LEFT JOIN located o ON o.sheet_id = l.sheet_id AND o.report = n.report
-"""
-
-BINDING_AUDIT_SQL = "WITH " + GRID_CTE + """
-SELECT b.sheet_id, b.row_no, b.report, b.region, b.metric,
-  CASE WHEN NOT EXISTS (SELECT 1 FROM mins n WHERE n.report = b.report) THEN 'unknown_report'
-       WHEN NOT EXISTS (SELECT 1 FROM widths w WHERE w.sheet_id = b.sheet_id
-                        AND w.report = b.report) THEN 'no_header'
-       WHEN NOT EXISTS (SELECT 1 FROM m WHERE m.report = b.report AND m.metric = b.metric)
-         THEN 'unknown_metric'
-       WHEN NOT EXISTS (SELECT 1 FROM m WHERE m.report = b.report AND m.metric = b.metric
-                        AND m.region = b.region) THEN 'unknown_region'
-       WHEN NOT coalesce((SELECT s.written FROM spans s WHERE s.sheet_id = b.sheet_id
-                          AND s.row_no = b.row_no), false) THEN 'no_data'
-       ELSE 'written' END AS status
-FROM bindings b
-"""
-
-GRID_RANGE_SCAN_SQL = "WITH " + GRID_CTE + """
-SELECT h.sheet_id, 'header' AS area, l.header_row AS row_no, h.col_no, h.text, c.num
-FROM hdr h JOIN lay l ON l.sheet_id = h.sheet_id
-JOIN grid_cells c ON c.sheet_id = h.sheet_id AND c.row_no = l.header_row AND c.col_no = h.col_no
-WHERE h.col_no >= h.start_col
-UNION ALL
-SELECT sheet_id, 'bindings', row_no, col_no, text, num FROM area
-"""
-
-HEADER_PARSE_AUDIT_SQL = "WITH " + GRID_CTE + f"""
-, kinds AS (
-  SELECT sheet_id, header,
-         CASE WHEN {_real_sql('header')} THEN 'date'
-              WHEN regexp_full_match(header, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'unchecked'
-              ELSE 'other' END AS kind
-  FROM hdr WHERE col_no >= start_col AND text IS NOT NULL)
-SELECT sheet_id, kind, count(*) AS cells, count(DISTINCT header) AS distinct_headers,
-       count(*) - count(DISTINCT header) AS repeated
-FROM kinds GROUP BY 1, 2
-"""
-
 
 def _letters_sql(n: str) -> str:
     return (f"(CASE WHEN {n} > 702 THEN chr(CAST(65 + (({n} - 703) // 676) % 26 AS INTEGER)) "
@@ -466,17 +312,3 @@ SELECT col_no, {_letters_sql('col_no')} AS letters,
        CASE WHEN col_no >= 1 THEN col_no END AS round_trip
 FROM (SELECT DISTINCT col_no FROM grid_cells)
 """
-
-EXPORT_RANGE_PLAN_SQL = "WITH " + GRID_CTE + f"""
-, vals AS (
-  SELECT a.sheet_id, a.row_no, list(a.value ORDER BY a.col_no) AS vals
-  FROM aligned a JOIN spans s ON s.sheet_id = a.sheet_id AND s.row_no = a.row_no
-  WHERE s.written AND a.col_no BETWEEN s.first_col AND s.last_col
-  GROUP BY 1, 2)
-SELECT p.sheet_id, p.report, p.row_no,
-       {_letters_sql('p.clear_from')} || CAST(p.row_no AS VARCHAR) AS write_cell,
-       {_letters_sql('p.clear_from')} || CAST(p.row_no AS VARCHAR) || ':'
-         || {_letters_sql('p.clear_to')} || CAST(p.row_no AS VARCHAR) AS clear_range,
-       v.vals
-FROM plan p JOIN vals v ON v.sheet_id = p.sheet_id AND v.row_no = p.row_no
-"""

@@ -58,6 +58,7 @@ def stream_source(spark: SparkSession, path: str, schema) -> DataFrame:
     """A Parquet table read as a stream with a fixed schema.
 
     New files anywhere under ``path`` are picked up, whatever folders they
-    land in.
+    land in and however old they are: late deliveries keep their own dates.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+            .option("maxFileAge", "36500d").parquet(path))

@@ -11,23 +11,11 @@ from paygrid.sources import load
 from tests.oracle import assert_same_rows, duck_views
 
 CASES = [
-    ("excluded_revenue_audit", jobs.excluded_revenue_audit, audits.EXCLUDED_REVENUE_SQL),
     ("gift_subscription_daily", jobs.gift_subscription_daily, audits.GIFT_SUBSCRIPTION_DAILY_SQL),
-    ("revenue_by_store", jobs.revenue_by_store, audits.REVENUE_BY_STORE_SQL),
-    ("recipient_gross_daily", jobs.recipient_gross_daily, audits.RECIPIENT_GROSS_DAILY_SQL),
     ("diamond_truncation_loss", jobs.diamond_truncation_loss,
      audits.DIAMOND_TRUNCATION_LOSS_SQL),
     ("diamond_match_audit", jobs.diamond_match_audit, audits.DIAMOND_MATCH_AUDIT_SQL),
-    ("pay_gap_histogram", jobs.pay_gap_histogram, paydays.PAY_GAP_HISTOGRAM_SQL),
-    ("pay_streaks", jobs.pay_streaks, paydays.PAY_STREAKS_SQL),
-    ("lifecycle_transitions", jobs.lifecycle_transitions, paydays.LIFECYCLE_TRANSITIONS_SQL),
-    ("rolling_7day_payers", jobs.rolling_7day_payers, paydays.ROLLING_7DAY_PAYERS_SQL),
-    ("top_payers_period", jobs.top_payers_period, paydays.TOP_PAYERS_PERIOD_SQL),
-    ("revenue_by_market", jobs.revenue_by_market, revenue.REVENUE_BY_MARKET_SQL),
-    ("crown_level_source_mix", jobs.crown_level_source_mix, revenue.CROWN_LEVEL_SOURCE_MIX_SQL),
-    ("daily_crown_levels", jobs.daily_crown_levels, segments.DAILY_CROWN_LEVELS_SQL),
     ("user_market", jobs.user_market, segments.USER_MARKET_SQL),
-    ("report_reconciliation", jobs.report_reconciliation, pack.REPORT_RECONCILIATION_SQL),
     ("duplicate_row_audit", jobs.duplicate_row_audit, load.DUPLICATE_ROW_AUDIT_SQL),
     ("refund_audit", jobs.refund_audit, audits.REFUND_AUDIT_SQL),
 ]

@@ -6,9 +6,17 @@ import random
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from paygrid import jobs
+import pytest
+
 from paygrid.functions.money import cents_sum
+import pytest
+
 from paygrid.operators import graph, models
+import pytest
+
 from paygrid.sources.tables import load
 
 
@@ -107,3 +115,11 @@ def test_crown_forecast_holdout(spark, sf01):
     row = models.crown_forecast_holdout(load(spark, sf01, grids=False), "2024-06-15").first()
     assert row["days"] > 0
     assert row["forecast_acc"] >= row["profile_acc"]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_long_chains_settle(spark, step):
+    """A chain of 400 users is one component, whichever way its ids run."""
+    ids = list(range(1, 401))[::step]
+    chain = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    assert {tuple(r) for r in graph.connected_components(chain).collect()} == {(i, 1) for i in ids}

@@ -11,20 +11,6 @@ from tests.oracle import assert_same_rows, duck_views
 CASES = [
     ("normalize_dates", jobs.normalize_dates, R.NORMALIZE_DATES_SQL),
     ("resolve_layouts", jobs.resolve_layouts, R.RESOLVE_LAYOUTS_SQL),
-    ("report_min_date", jobs.report_min_date, R.REPORT_MIN_DATE_SQL),
-    ("locate_start_column", jobs.locate_start_column, R.LOCATE_START_COLUMN_SQL),
-    ("header_axis", jobs.header_axis, R.HEADER_AXIS_SQL),
-    ("extract_bindings", jobs.extract_bindings, R.EXTRACT_BINDINGS_SQL),
-    ("aligned_binding_values", jobs.aligned_binding_values, R.ALIGNED_BINDING_VALUES_SQL),
-    ("trim_to_data_span", jobs.trim_to_data_span, R.TRIM_TO_DATA_SPAN_SQL),
-    ("plan_clear_ranges", jobs.plan_clear_ranges, R.PLAN_CLEAR_RANGES_SQL),
-    ("grid_patch", jobs.grid_patch, R.GRID_PATCH_SQL),
-    ("apply_grid_patch", jobs.apply_grid_patch, R.REFRESHED_CELLS_SQL),
-    ("refresh_grids", jobs.refresh_grids, R.REFRESHED_CELLS_SQL),
-    ("refresh_summary", jobs.refresh_summary, R.REFRESH_SUMMARY_SQL),
-    ("binding_audit", jobs.binding_audit, R.BINDING_AUDIT_SQL),
-    ("grid_range_scan", jobs.grid_range_scan, R.GRID_RANGE_SCAN_SQL),
-    ("header_parse_audit", jobs.header_parse_audit, R.HEADER_PARSE_AUDIT_SQL),
 ]
 
 

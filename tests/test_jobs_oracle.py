@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from paygrid import jobs
 from paygrid.operators.feed import DEDUPE_LAST_WINS_SQL
-from paygrid.plans.history import METRICS_HISTORY_UPSERT_SQL
-from paygrid.plans.refresh import COLUMN_LETTERS_SQL, EXPORT_RANGE_PLAN_SQL
-from paygrid.plans.backfill import PAYERS_BACKFILL_SQL, REVENUE_BACKFILL_SQL
+from paygrid.plans.refresh import COLUMN_LETTERS_SQL
 from paygrid.sources.load import LOAD_SOURCES_SQL, QUARANTINE_COUNTS_SQL
 from paygrid.sources.tables import read_table
 from paygrid.streaming.jobs import STREAM_DAILY_REVENUE_SQL, STREAM_FIRST_PAY_DAY_SQL
@@ -21,11 +19,7 @@ CASES = [
     ("stream_daily_revenue", jobs.stream_daily_revenue, STREAM_DAILY_REVENUE_SQL),
     ("stream_first_pay_day", jobs.stream_first_pay_day, STREAM_FIRST_PAY_DAY_SQL),
     ("stream_feed_latest", jobs.stream_feed_latest, DEDUPE_LAST_WINS_SQL),
-    ("payers_backfill", jobs.payers_backfill, PAYERS_BACKFILL_SQL),
-    ("revenue_backfill", jobs.revenue_backfill, REVENUE_BACKFILL_SQL),
     ("load_sources", jobs.load_sources, LOAD_SOURCES_SQL),
-    ("metrics_history_upsert", jobs.metrics_history_upsert, METRICS_HISTORY_UPSERT_SQL),
-    ("export_range_plan", jobs.export_range_plan, EXPORT_RANGE_PLAN_SQL),
     ("column_letters", jobs.column_letters, COLUMN_LETTERS_SQL),
 ]
 

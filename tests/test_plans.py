@@ -39,6 +39,9 @@ def test_revenue_filters_reach_scans(spark, sf01):
 
 def test_payers_aggregate_before_window(spark, sf01):
     text = plan_text(payers_report(load(spark, sf01, grids=False)))
-    window_at = text.index("Window")
-    first_aggregate = text.index("HashAggregate", window_at)
-    assert first_aggregate > window_at  # a user-day aggregate sits below the window
+    lines = text[:text.index("\n\n")].splitlines()  # the plan tree: inputs stand below
+    window_at = next(i for i, line in enumerate(lines) if "Window" in line)
+    assert any("HashAggregate" in line for line in lines[window_at:])
+    store = next(line for line in text.splitlines()
+                 if line.startswith("ReadSchema") and "amountdollars" in line)
+    assert store.count(":") - 1 == 5  # amount, id, time, status and user

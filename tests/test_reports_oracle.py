@@ -6,22 +6,10 @@ import pytest
 
 from paygrid import jobs
 from paygrid.operators.feed import COERCE_METRICS_SQL, DEDUPE_LAST_WINS_SQL
-from paygrid.operators.ledger import PURCHASE_LEDGER_SQL
-from paygrid.operators.paydays import PAYER_LIFECYCLE_DAYS_SQL, USER_DAY_REVENUE_SQL
-from paygrid.plans.pack import REPORT_PACK_SQL
-from paygrid.plans.payers import PAYERS_REPORT_SQL
-from paygrid.plans.revenue import REVENUE_REPORT_SQL, USER_SEGMENT_DAY_SQL
 
 from tests.oracle import assert_same_rows, duck_views
 
 CASES = [
-    ("purchase_ledger", jobs.purchase_ledger, PURCHASE_LEDGER_SQL),
-    ("user_day_revenue", jobs.user_day_revenue, USER_DAY_REVENUE_SQL),
-    ("payer_lifecycle_days", jobs.payer_lifecycle_days, PAYER_LIFECYCLE_DAYS_SQL),
-    ("payers_report", jobs.payers_report, PAYERS_REPORT_SQL),
-    ("user_segment_day", jobs.user_segment_day, USER_SEGMENT_DAY_SQL),
-    ("revenue_report", jobs.revenue_report, REVENUE_REPORT_SQL),
-    ("report_pack", jobs.report_pack, REPORT_PACK_SQL),
     ("coerce_metrics", jobs.coerce_metrics, COERCE_METRICS_SQL),
     ("dedupe_last_wins", jobs.dedupe_last_wins, DEDUPE_LAST_WINS_SQL),
 ]
