@@ -11,14 +11,16 @@ reaches a threshold; groups are the connected components of the links.
    rank can lower any entry.
 3. Equal bands of the signature make classes candidates.
 4. Candidates are verified on their full shingle sets, read from the texts.
-   In a large bucket everything is first compared with one member and linked
-   classes are merged by union-find; what is still apart meets other members
-   in later rounds, and the pairs left over at the end are all compared.
+   First every bucket's members are compared with its most central one, and
+   union-find merges what is linked. Members of a bucket that are still apart
+   are then all compared, in cells of bounded size that return only links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,8 @@ BANDS, ROWS = 32, 6
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 MEMBERS_PER_CHUNK = 64
+SHINGLES_PER_BLOCK = 64_000
+COLUMNS = 4096
 TRACED_STEPS = 8
 SIGNED_CHARS = 500_000
 
@@ -160,53 +164,87 @@ def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["a", "b"], dtype="int64")
 
 
+def similar_pairs(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of similar enough sets with different labels.
+
+    Shared elements are counted by matrix products over a slice of the
+    elements at a time, so memory doesn't grow with the length of the sets.
+    """
+    names, counts = np.unique(labels, return_counts=True)
+    rows = np.flatnonzero(labels != names[counts.argmax()])
+    sizes = np.array([len(s) for s in sets])
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    shared = np.zeros((len(rows), len(sets)), np.int64)
+    for start in range(0, column[-1] + 1, COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(sets), column[b - 1] - start + 1), np.float32)
+        held[owner[a:b], column[a:b] - start] = 1
+        shared += (held[rows] @ held.T).astype(np.int64)
+    united = sizes[rows][:, None] + sizes - shared
+    row, other = np.nonzero((100 * shared >= percent * united) & (labels[rows][:, None] != labels))
+    return rows[row], other
+
+
+def _links_apart(members: DataFrame, bodies: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between members of a bucket that have different labels.
+
+    A bucket is split into blocks by the size of its sets, and every two blocks
+    meet in a cell of their own, so no task holds a whole large bucket. Of
+    buckets with the same members one is enough.
+    """
+    kinds = members.groupBy("bucket").agg(
+        F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK).cast("int").alias("blocks"),
+        F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"),
+        F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+    apart = kinds.groupBy("x", "y", "blocks").agg(F.min("bucket").alias("bucket"))
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    cells = (members.join(apart.select("bucket", "blocks"), "bucket")
+             .select("bucket", "id", "label", own.alias("own"),
+                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     F.col("id").alias("doc_id"), "label"))
+    cell = ["bucket", "low", "high"]
+    dealt = cells.join(bodies, "doc_id").repartition(*cell).sortWithinPartitions(*cell)
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(zip(*(batch[c] for c in cell)), batch["doc_id"], batch["label"],
+                           shingle_sets(batch["text"].tolist(), width))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, group in groupby(rows(batches), itemgetter(0)):
+            _, ids, labels, sets = zip(*group)
+            if len(set(labels)) > 1:
+                a, b = similar_pairs(sets, np.array(labels), percent)
+                if len(a):
+                    found = np.array(ids)
+                    yield from _merge_locally(iter([pd.DataFrame({"a": found[a], "b": found[b]})]))
+
+    return dealt.mapInPandas(compare, "a long, b long")
+
+
 def _link_classes(classes: DataFrame, bodies_of: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(node, label)`` for classes linked to others; ``classes`` has ``id`` and ``bands``."""
-    members = classes.select("id", F.explode("bands").alias("bucket"))
+    """``(node, label)`` for classes linked to others; ``classes`` has ``id, n_shingles, bands``."""
+    members = classes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
     # The member in the fullest buckets is most like the others, so it is compared first.
     central = members.groupBy("id").agg(F.sum("n").alias("central"))
-    members = stored(members.drop("n").join(central, "id"), "members")
-    wanted = stored(members.select(F.col("id").alias("doc_id")).distinct(), "candidates")
-    bodies = stored(texts(bodies_of).join(wanted, "doc_id").dropDuplicates(["doc_id"]), "bodies")
-    size = members.count()
-    labels, links, apart, turn = None, None, None, 0
-    while True:
-        now = members.withColumn("label", F.col("id"))
-        if labels is not None:
-            now = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
-                "label", F.coalesce("label", "id"))
-        now = stored(now, "labelled")
-        open_now = (now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                    .filter("low < high").select("bucket"))
-        counted = now.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-        crossing = counted.groupBy("bucket").agg(
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-        before, apart = apart, crossing.agg(F.sum("pairs")).first()[0] or 0
-        if not apart:
-            break
-        last = apart <= size or (turn > 1 and apart > 0.9 * before)
-        if last:
-            # Few pairs are left, or comparing with single members merges no more: compare all.
-            other = now.select("bucket", F.col("id").alias("a"), F.col("label").alias("label_a"))
-            pairs = now.join(other, "bucket").filter("label_a != label and a < id")
-        else:
-            rank = F.struct(F.when(F.lit(turn == 0), -F.col("central")).otherwise(
-                F.xxhash64("id", F.lit(turn))), "id", "label")
-            pivots = now.join(open_now, "bucket").groupBy("bucket").agg(F.min(rank).alias("p"))
-            pairs = now.join(pivots, "bucket").filter("p.label != label").withColumn("a", F.col("p.id"))
-        pairs = stored(pairs.select("a", F.col("id").alias("b")).distinct(), "pairs")
-        found = _verified(pairs, bodies, width, percent).mapInPandas(_merge_locally, "a long, b long")
-        if links is not None:
-            found = found.unionByName(links)
-        links = stored(found, "links")
-        labels = stored(connected_components(links), "labels")
-        if last:
-            break
-        turn += 1
-    return labels if labels is not None else members.select(
-        F.col("id").alias("node"), F.col("id").alias("label")).limit(0)
+    bodies = stored(texts(bodies_of).join(central.select(F.col("id").alias("doc_id")), "doc_id")
+                    .dropDuplicates(["doc_id"]), "bodies")
+    first = (members.join(central, "id").groupBy("bucket")
+             .agg(F.min(F.struct(-F.col("central"), "id")).alias("first")))
+    pairs = (members.join(first, "bucket").select(F.col("first.id").alias("a"), F.col("id").alias("b"))
+             .filter("a != b").distinct())
+    links = stored(_verified(stored(pairs, "pairs"), bodies, width, percent)
+                   .mapInPandas(_merge_locally, "a long, b long"), "links")
+    labels = stored(connected_components(links), "labels").withColumnRenamed("node", "id")
+    labelled = stored(members.drop("n").join(labels, "id", "left")
+                      .withColumn("label", F.coalesce("label", "id")), "labelled")
+    more = stored(_links_apart(labelled, bodies, width, percent), "more-links")
+    return stored(connected_components(links.unionByName(more)), "groups")
 
 
 def near_groups(docs: DataFrame, width: int = SHINGLE_WORDS,
