@@ -56,9 +56,9 @@ def grams(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return context, mix(context + codes[at]), owner
 
 
-def _totals(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, where = np.unique(keys, return_inverse=True)
-    return found, np.bincount(where, weights, len(found))
+def _first_seen(numbers: np.ndarray) -> np.ndarray:
+    """Place of each number's first occurrence, where numbers were given in order of arrival."""
+    return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
 
 
 def _get(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, default: float) -> np.ndarray:
@@ -75,16 +75,19 @@ def shared_backoff(words: list[str], orders: tuple[int, ...]) -> np.ndarray:
     A letter counts once for each different context of the next longer order
     that it follows.
     """
-    backoff = np.full(sum(len(w) + 1 for w in words), 1 / 256)
-    for longer_order, order in reversed(list(zip(orders, orders[1:]))):
+    def numbered(order: int) -> tuple[np.ndarray, np.ndarray]:
         context, letter, _ = grams(words, order)
-        _, first = np.unique(grams(words, longer_order)[1], return_index=True)
-        counts, total = (_totals(keys[first], np.ones(len(first))) for keys in (letter, context))
-        _, one = np.unique(letter[first], return_index=True)
-        kinds = _totals(context[first][one], np.ones(len(one)))
-        seen = _get(total, context, 1.0)
-        backoff = (np.maximum(_get(counts, letter, 0.0) - DISCOUNT, 0) / seen
-                   + DISCOUNT * _get(kinds, context, 0.0) / seen * backoff)
+        return pd.factorize(context)[0], pd.factorize(letter)[0]
+
+    context, letter = numbered(orders[-1])
+    backoff = np.full(len(letter), 1 / 256)
+    for longer_order in reversed(orders[:-1]):
+        longer = numbered(longer_order)
+        once = _first_seen(longer[1])
+        counts, seen = np.bincount(letter[once]), np.bincount(context[once])[context]
+        kinds = np.bincount(context[_first_seen(letter)])
+        backoff = np.maximum(counts[letter] - DISCOUNT, 0) / seen + DISCOUNT * kinds[context] / seen * backoff
+        context, letter = longer
     return backoff
 
 
@@ -99,19 +102,19 @@ class WordModel:
     def fit(cls, words: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> WordModel:
         """From distinct words and how often each class has them."""
         context, letter, owner = grams(words, ORDERS[0])
-        backoff = shared_backoff(words, ORDERS)
-        keys, one = np.unique(letter, return_index=True)
-        ratio, spare = np.zeros(len(keys)), None
+        (context, places), (letter, keys) = pd.factorize(context), pd.factorize(letter)
+        one = _first_seen(letter)
+        before, backoff = context[one], shared_backoff(words, ORDERS)[one]
+        ratio, spare = np.zeros(len(keys)), np.zeros(len(places))
         for sign, count in ((1, toxic), (-1, ordinary)):
-            counts, total = _totals(letter, count[owner]), _totals(context, count[owner])
-            present = counts[1] > 0
-            kinds = _totals(context[one][present], np.ones(present.sum()))
-            seen = _get(total, total[0], 0.0)
-            left = np.where(seen > 0, DISCOUNT * _get(kinds, total[0], 0.0) / np.maximum(seen, 1), 1.0)
-            own = np.maximum(counts[1] - DISCOUNT, 0) / np.maximum(_get(total, context[one], 1.0), 1)
-            ratio += sign * np.log(own + _get((total[0], left), context[one], 1.0) * backoff[one])
-            spare = sign * np.log(left) + (0 if spare is None else spare)
-        return cls((keys, ratio), (total[0], spare))
+            counts, seen = np.bincount(letter, count[owner]), np.bincount(context, count[owner])
+            kinds = np.bincount(before[counts > 0], minlength=len(places))
+            left = np.where(seen > 0, DISCOUNT * kinds / np.maximum(seen, 1), 1.0)
+            own = np.maximum(counts - DISCOUNT, 0) / np.maximum(seen[before], 1)
+            ratio += sign * np.log(own + left[before] * backoff)
+            spare += sign * np.log(left)
+        by_letter, by_place = np.argsort(keys), np.argsort(places)
+        return cls((keys[by_letter], ratio[by_letter]), (places[by_place], spare[by_place]))
 
     def score(self, words: list[str]) -> np.ndarray:
         """Log-likelihood ratio of each word between a toxic and an ordinary text.
