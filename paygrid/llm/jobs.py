@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from . import (
     cuckoo, mixing, near_dedup, packing, pii, quality, token_files, toxicity, url_rules)
 from .encoding import vocabulary_path
-from .tables import documents, texts
+from .tables import documents
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -32,8 +32,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from two thirds of the labels."""
     docs = documents(spark, root)
-    labels = spark.read.parquet(f"{root}/labels.parquet")
-    model = toxicity.fit(toxicity.labelled_texts(docs, labels))
+    labels = spark.read.parquet(f"{root}/labels.parquet").filter(~toxicity.held_out())
+    model = toxicity.fit(docs, labels)
     return toxicity.score(docs, model).select(
         "doc_id", toxicity.held_out().alias("held_out"), "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
@@ -61,8 +61,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     stand for the host and the path it comes from."""
     docs = documents(spark, root)
     labels = spark.read.parquet(f"{root}/labels.parquet").filter(~toxicity.held_out())
-    known = labels.select("doc_id", "quality").dropDuplicates(["doc_id"])
-    curve = quality.fit(texts(docs).join(known, "doc_id"))
+    curve = quality.fit(docs, labels)
     return quality.score(docs, curve, "source", "lang").withColumns({
         "held_out": toxicity.held_out(), "kept": F.col("score") >= quality.THRESHOLD})
 

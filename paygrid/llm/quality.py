@@ -55,12 +55,12 @@ def with_evidence(docs: DataFrame, curve: np.ndarray) -> DataFrame:
     return docs.mapInPandas(run, "doc_id long, host string, path string, evidence double")
 
 
-def fit(labelled: DataFrame, most: int = MOST_LABELLED) -> np.ndarray:
-    """Classifier weights from up to about ``most`` rows ``doc_id, text, quality`` drawn by hash.
+def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> np.ndarray:
+    """Classifier weights from about ``most`` rows of ``labels`` (``doc_id, quality``) drawn by hash.
 
     Without both labels the classifier has no opinion (all weights zero).
     """
-    known = labelled.filter("quality in (0, 1)")
+    known = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     total = known.count()
     draw = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < 1e6 * most / max(1, total)
 
@@ -68,7 +68,8 @@ def fit(labelled: DataFrame, most: int = MOST_LABELLED) -> np.ndarray:
         for batch in batches:
             yield pd.DataFrame({"quality": batch["quality"], "x": [text_features(t) for t in batch["text"]]})
 
-    rows = known.filter(draw).select("text", "quality").mapInPandas(
+    # The drawn labels are about ``most`` short rows whatever the input, so they go to the texts.
+    rows = texts(docs).join(F.broadcast(known.filter(draw)), "doc_id").select("text", "quality").mapInPandas(
         run, "quality int, x array<double>").toPandas()
     if rows["quality"].nunique() < 2:
         return np.zeros(FEATURES + 1)

@@ -22,6 +22,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -188,20 +189,27 @@ class ToxicityModel:
         """Kept with the model, so tasks of one worker share the words scored so far."""
         return TextScorer(self.words)
 
+    def probability(self, texts: list[str]) -> np.ndarray:
+        logit = self.scorer.features(texts) @ self.curve[:-1] + self.curve[-1]
+        return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
-def fit(labelled: DataFrame, most: int = MOST_LABELLED) -> ToxicityModel | None:
-    """Fit on up to ``most`` texts of each class of ``labelled`` (``doc_id, text, toxic``).
 
-    The texts are drawn by a hash of doc_id, alike on every run. Rows without a
-    label are left out. None when a class has no text.
+def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> ToxicityModel | None:
+    """Fit on about ``most`` texts of each class of ``labels`` (``doc_id, toxic``).
+
+    The labels are drawn by a hash of doc_id, alike on every run, and only
+    their texts are read further. Rows without a label are left out. None when
+    a class has no text.
     """
-    known = labelled.filter("toxic in (0, 1) and text is not null")
+    known = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         return None
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000))
     share = F.when(F.col("toxic") == 1, most / counts[1]).otherwise(most / counts[0])
-    drawn = known.filter(draw < share * 1_000_000).select(
+    # The drawn labels are about 2 * most short rows whatever the input, so they go to the texts.
+    drawn = docs.filter("text is not null").select("doc_id", "text").join(
+        F.broadcast(known.filter(draw < share * 1_000_000)), "doc_id").select(
         "toxic", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"), "text")
     # One task fits the model on the bounded sample, so the driver only holds the result.
     rows = drawn.groupBy(F.lit(0).alias("all")).applyInPandas(
@@ -249,10 +257,8 @@ def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            features = sent.value.scorer.features(batch["text"].tolist())
-            logit = features @ sent.value.curve[:-1] + sent.value.curve[-1]
             yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "score": 1 / (1 + np.exp(-np.clip(logit, -30, 30)))})
+                                "score": sent.value.probability(batch["text"].tolist())})
 
     return texts(docs).mapInPandas(run, "doc_id long, score double")
 
@@ -262,13 +268,19 @@ def held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, toxic`` of the labelled documents that may be learnt from."""
-    known = labels.filter(~held_out()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    return texts(docs).join(known, "doc_id")
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents scored below ``threshold``, with all their columns.
+
+    Null and empty texts are scored as texts without evidence. Without a model
+    all documents stay.
+    """
+    if model is None:
+        return docs
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [text or "" for text in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array(sent.value.probability(found) < threshold))
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents scored below ``threshold``, with all their columns."""
-    scored = score(docs, fit(labelled_texts(docs, labels))).filter(F.col("score") >= threshold)
-    return docs.join(scored.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.mapInArrow(run, docs.schema)

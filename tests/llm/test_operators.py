@@ -185,19 +185,23 @@ def test_toxicity_on_texts_not_learnt_from(spark, empty):
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     rows += [(400, None, None), (401, "", 0), (402, "grubnik", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit(docs.filter("doc_id % 3 = 0"))
+    model = toxicity.fit(docs, docs.filter("doc_id % 3 = 0"))
     scores = {r["doc_id"]: r["score"] for r in toxicity.score(docs, model).collect()}
     right = [(scores[i] >= 0.7) == bool(toxic) for i, _, toxic in rows[:400] if i % 3]
     assert np.mean(right) > 0.97 and len(scores) == len(rows)
     assert scores[400] == scores[401] < 0.7
-    assert toxicity.fit(docs.filter("toxic = 0")) is None and toxicity.score(docs, None).count() == len(rows)
+    assert toxicity.fit(docs, docs.filter("toxic = 0")) is None and toxicity.score(docs, None).count() == len(rows)
+    more = docs.withColumn("score", F.lit("own column"))
+    kept = toxicity.drop_toxic(more, model)
+    assert kept.schema == more.schema
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, score in scores.items() if score < 0.7}
 
 
 def test_quality_leans_on_the_site_where_the_text_is_silent(spark):
     rows = [(i, prose(50, i) if i % 2 else "## " * 40, f"host{i % 2}", "p", i % 2) for i in range(200)]
     rows += [(200, None, None, None, None), (201, "## " * 40, "host1", "p", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, host string, path string, quality int")
-    found = {r["doc_id"]: r for r in quality.score(docs, quality.fit(docs), "host", "path").collect()}
+    found = {r["doc_id"]: r for r in quality.score(docs, quality.fit(docs, docs), "host", "path").collect()}
     assert all((found[i]["score"] >= 0.5) == bool(i % 2) for i in range(200)) and len(found) == len(rows)
     assert found[201]["site_score"] > 0.9 > 0.1 > found[0]["site_score"]
 
