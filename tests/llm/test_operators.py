@@ -13,6 +13,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql.functions import lit
 
 from paygrid.llm import (
     containment, cuckoo, mixing, near_dedup, packing, pii, quality, token_files, toxicity, url_rules)
@@ -191,7 +192,7 @@ def test_toxicity_on_texts_not_learnt_from(spark, empty):
     assert np.mean(right) > 0.97 and len(scores) == len(rows)
     assert scores[400] == scores[401] < 0.7
     assert toxicity.fit(docs, docs.filter("toxic = 0")) is None and toxicity.score(docs, None).count() == len(rows)
-    more = docs.withColumn("score", F.lit("own column"))
+    more = docs.withColumn("score", lit("own column"))
     kept = toxicity.drop_toxic(more, model)
     assert kept.schema == more.schema
     assert {r["doc_id"] for r in kept.collect()} == {i for i, score in scores.items() if score < 0.7}
