@@ -35,6 +35,7 @@ DISCOUNT = 0.75
 PASSAGE_WORDS = 40
 MOST_LABELLED = 2000  # texts per class that the models are fitted on
 THRESHOLD = 0.7
+WORDS_AT_ONCE = 50_000
 LETTER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,25 +71,32 @@ def _get(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, default: float)
     return np.where(found[at] == keys, values[at], default)
 
 
+def _numbered(words: list[str], order: int) -> list[np.ndarray]:
+    """Of each letter of many words, the number of its context and that of context and letter,
+    each followed by the hashes the numbers stand for."""
+    parts = [grams(words[i:i + WORDS_AT_ONCE], order)[:2] for i in range(0, max(1, len(words)), WORDS_AT_ONCE)]
+    out = []
+    for hashes in zip(*parts):
+        numbers, keys = pd.factorize(np.concatenate(hashes))
+        out += [numbers.astype(np.int32), keys]
+    return out
+
+
 def shared_backoff(words: list[str], orders: tuple[int, ...]) -> np.ndarray:
     """Kneser-Ney probability of each letter of ``words`` by the orders after the first.
 
     A letter counts once for each different context of the next longer order
     that it follows.
     """
-    def numbered(order: int) -> tuple[np.ndarray, np.ndarray]:
-        context, letter, _ = grams(words, order)
-        return pd.factorize(context)[0], pd.factorize(letter)[0]
-
-    context, letter = numbered(orders[-1])
+    context, _, letter, _ = _numbered(words, orders[-1])
     backoff = np.full(len(letter), 1 / 256)
     for longer_order in reversed(orders[:-1]):
-        longer = numbered(longer_order)
-        once = _first_seen(longer[1])
+        longer_context, _, longer_letter, _ = _numbered(words, longer_order)
+        once = _first_seen(longer_letter)
         counts, seen = np.bincount(letter[once]), np.bincount(context[once])[context]
         kinds = np.bincount(context[_first_seen(letter)])
         backoff = np.maximum(counts[letter] - DISCOUNT, 0) / seen + DISCOUNT * kinds[context] / seen * backoff
-        context, letter = longer
+        context, letter = longer_context, longer_letter
     return backoff
 
 
@@ -102,13 +110,14 @@ class WordModel:
     @classmethod
     def fit(cls, words: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> WordModel:
         """From distinct words and how often each class has them."""
-        context, letter, owner = grams(words, ORDERS[0])
-        (context, places), (letter, keys) = pd.factorize(context), pd.factorize(letter)
+        backoff = shared_backoff(words, ORDERS)
+        context, places, letter, keys = _numbered(words, ORDERS[0])
         one = _first_seen(letter)
-        before, backoff = context[one], shared_backoff(words, ORDERS)[one]
+        before, backoff = context[one], backoff[one]
+        letters = np.fromiter(map(len, words), np.int64, len(words)) + 1
         ratio, spare = np.zeros(len(keys)), np.zeros(len(places))
         for sign, count in ((1, toxic), (-1, ordinary)):
-            counts, seen = np.bincount(letter, count[owner]), np.bincount(context, count[owner])
+            counts, seen = (np.bincount(of, np.repeat(count, letters)) for of in (letter, context))
             kinds = np.bincount(before[counts > 0], minlength=len(places))
             left = np.where(seen > 0, DISCOUNT * kinds / np.maximum(seen, 1), 1.0)
             own = np.maximum(counts - DISCOUNT, 0) / np.maximum(seen[before], 1)
@@ -219,6 +228,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Toxici
 
 def _fit_sample(drawn: pd.DataFrame) -> ToxicityModel | None:
     """The model fitted on rows ``toxic, half, text``; each half checks the other's word model."""
+    WordTable.release()
     # Copies of one text would tie the two halves together.
     drawn = drawn.drop_duplicates("text")
     if drawn.groupby("toxic").size().reindex([0, 1]).fillna(0).min() == 0:

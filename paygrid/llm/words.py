@@ -109,19 +109,32 @@ class WordTable:
 
     ``fill`` is called with the words not seen before and stores what belongs
     to them in the same order. Memory is bounded: beyond ``most`` words the
-    table starts anew, and ``clear`` empties what was stored.
+    table starts anew, and ``clear`` empties what was stored. A worker serves
+    many jobs, so only the table used last keeps its words.
     """
 
+    last_used: WordTable | None = None
+
     def __init__(self, fill: Callable[[list[str]], None], clear: Callable[[], None],
                  most: int = 1_200_000):
         self.fill, self.clear, self.most = fill, clear, most
         self.index: dict[str, int] = {}
 
+    @classmethod
+    def release(cls) -> None:
+        """Forget the words of the table used last."""
+        if cls.last_used is not None:
+            cls.last_used.index.clear()
+            cls.last_used.clear()
+            cls.last_used = None
+
     def lookup(self, words: list[str]) -> np.ndarray:
         index = self.index
-        if len(index) > self.most:
+        if len(index) > self.most or WordTable.last_used is not self:
+            WordTable.release()
             index.clear()
             self.clear()
+            WordTable.last_used = self
         found = np.fromiter(map(index.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(found < 0).tolist()
         if missing:
