@@ -10,6 +10,7 @@ whole, as their units may span several words.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -65,12 +66,13 @@ class Encoder:
                                (self.apart, apart), (self.ids, ids)):
             column.extend(values)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text as unsigned 32-bit integers, without special tokens."""
-        out: list[np.ndarray] = []
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of each text as unsigned 32-bit integers, without special tokens.
+
+        Only about a million characters are encoded ahead of what is read.
+        """
         for start, end in chunks(texts):
-            out += self._encode_some(texts[start:end])
-        return out
+            yield from self._encode_some(texts[start:end])
 
     def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
         firsts, words, counts = [], [], []

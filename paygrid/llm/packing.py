@@ -24,6 +24,7 @@ from .tables import stored, texts
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+PIECES_AT_ONCE = 1000
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -36,13 +37,17 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS,
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(vocabulary).encode
+        names = ["doc_id", "start", "length", "doc_tokens", "ids"]
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encode(batch["text"].tolist())):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 rows += [(doc_id, at, min(size, len(ids) - at), len(ids),
                           ids[at:at + size].tobytes()) for at in range(0, len(ids), size)]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+                if len(rows) >= PIECES_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows = []
+            yield pd.DataFrame(rows, columns=names)
 
     return texts(docs).mapInPandas(cut, PIECES)
 
