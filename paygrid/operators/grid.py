@@ -149,7 +149,8 @@ def extract_bindings(valid: DataFrame, cells: DataFrame) -> DataFrame:
     """Rows of the binding area that name a report, region and metric.
 
     A row binds when its last filled cell in the area is the third one. The
-    region is '' when its cell is missing. Text is kept exactly as written.
+    region is '' when its cell is missing, the report NULL, which matches no
+    report. Text is kept exactly as written.
     """
     area = binding_area_cells(valid, cells)
     pos = F.col("col_no") - F.col("bind_first_col") + 1
@@ -162,7 +163,7 @@ def extract_bindings(valid: DataFrame, cells: DataFrame) -> DataFrame:
             .agg(F.max(F.when(filled, pos)).alias("length"),
                  text_at(1).alias("report"), text_at(2).alias("region"),
                  text_at(3).alias("metric")))
-    return (rows.filter((F.col("length") == 3) & F.col("report").isNotNull())
+    return (rows.filter(F.col("length") == 3)
             .select("sheet_id", F.col("row_no").cast("int"), "report",
                     F.coalesce("region", F.lit("")).alias("region"), "metric"))
 

@@ -191,11 +191,18 @@ class GridRefresh:
 def wide_rows(cells: DataFrame) -> DataFrame:
     """Each sheet row as one tab-separated line of cell texts, blanks kept in place.
 
-    Numbers are shown in their shortest decimal form. Each row gathers only
+    Numbers are shown in their shortest decimal form, without an exponent where
+    12 decimal places hold them. Tabs, line breaks and backslashes in a cell are
+    written as \\t, \\n, \\r and \\\\. Each row gathers only
     its own cells (bounded by the sheet's width), so the job scales with the
     number of rows.
     """
-    shown = F.coalesce(F.col("text"), F.regexp_replace(F.col("num").cast("string"), r"\.0$", ""))
+    text = F.col("text")
+    for mark, written in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(mark), F.lit(written))
+    plain = F.col("num").try_cast("decimal(38,12)")
+    number = F.when(plain.cast("double") == F.col("num"), plain.cast("string")).otherwise(F.col("num").cast("string"))
+    shown = F.coalesce(text, F.regexp_replace(number, r"\.0+$|(\.[0-9]*[1-9])0+$", "$1"))
     per_row = (cells.filter(F.col("col_no") >= 1)
                .groupBy("sheet_id", "row_no")
                .agg(F.map_from_entries(F.collect_list(F.struct("col_no", shown))).alias("m"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import DEFAULT_AS_OF
@@ -29,13 +29,14 @@ from .sources.tables import REPORT_SOURCES, load, read_table
 
 
 def scan_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Each source table read with its declared schema: rows and columns per table."""
+    """Each source table read with its declared schema: rows, columns and filled cells per table."""
     frames = []
     for name in REPORT_SOURCES:
         df = read_table(spark, root, name)
-        frames.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
+        filled = reduce(Column.__add__, [F.count(c) for c in df.columns])
+        frames.append(df.agg(F.count(F.lit(1)).alias("rows"), filled.alias("filled")).select(
             F.lit(name).alias("table_name"), "rows",
-            F.lit(len(df.columns)).alias("columns")))
+            F.lit(len(df.columns)).alias("columns"), "filled"))
     return reduce(DataFrame.unionByName, frames)
 
 
