@@ -11,11 +11,15 @@ models, normalised by its number of words: over the whole text and over its
 most toxic passage, so a short outburst in a long text isn't diluted. A
 logistic curve turns the two into a probability; it is fitted on texts whose
 words the models had not counted.
+
+All labelled texts are counted, by Spark aggregations. The finished model has
+an entry for each different word beginning and is sent to every worker, so it
+grows with the vocabulary.
 """
 
 from __future__ import annotations
 
-import pickle
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,39 +27,52 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from .tables import texts
+from .tables import stored, texts
 from .words import Growing, WordTable, chunks, mix
 
 ORDERS = (12, 10, 8, 6, 4, 2, 1)  # letters looked at together: by class, then by the shared model
 TOXIC_SHARE = 0.01  # expected share of toxic expressions in a toxic text
 DISCOUNT = 0.75
 PASSAGE_WORDS = 40
-MOST_LABELLED = 2000  # texts per class that the models are fitted on
+MOST_DRAWN = 2000  # texts per class that the curve is fitted on
+MOST_SENT = 5_000_000  # labels sent to every executor
+GRAMS_AT_ONCE = 100_000
 THRESHOLD = 0.7
-WORDS_AT_ONCE = 50_000
+LONGEST = ORDERS[0]
+PAD = " " * (LONGEST - 1)
+CLASSES = ("ordinary", "toxic")
+HALVES, ALL = (0, 1), 2  # parts of the labelled texts that have a model of their own
+PARTS = (*HALVES, ALL)
 LETTER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def grams(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hashes(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each context, and of context and letter; one array of characters for each place."""
+    context = np.zeros(len(columns[-1]), np.uint64)
+    for codes in columns[:-1]:
+        context = (context + codes + np.uint64(1)) * LETTER
+        context ^= context >> np.uint64(29)
+    return context, mix(context + columns[-1])
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+
+
+def grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of each letter of each word: hash of its context, hash of context and letter, word number.
 
-    The context is the ``order - 1`` characters before the letter; blanks
+    The context is the ``LONGEST - 1`` characters before the letter; blanks
     stand before a word and one ends it.
     """
-    pad = " " * (order - 1)
-    codes = np.frombuffer("".join(f"{pad}{w} " for w in words).encode("utf-32-le", "surrogatepass"),
-                          "<u4").astype(np.uint64)
+    codes = _codes("".join(f"{PAD}{w} " for w in words))
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
     owner = np.repeat(np.arange(len(words)), sizes)
-    at = np.arange(len(owner)) + (owner + 1) * (order - 1)
-    context = np.zeros(len(at), np.uint64)
-    for back in range(order - 1, 0, -1):
-        context = (context + codes[at - back] + np.uint64(1)) * LETTER
-        context ^= context >> np.uint64(29)
-    return context, mix(context + codes[at]), owner
+    at = np.arange(len(owner)) + (owner + 1) * len(PAD)
+    return *_hashes([codes[at - back] for back in range(len(PAD), -1, -1)]), owner
 
 
 def _first_seen(numbers: np.ndarray) -> np.ndarray:
@@ -71,33 +88,115 @@ def _get(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, default: float)
     return np.where(found[at] == keys, values[at], default)
 
 
-def _numbered(words: list[str], order: int) -> list[np.ndarray]:
-    """Of each letter of many words, the number of its context and that of context and letter,
-    each followed by the hashes the numbers stand for."""
-    parts = [grams(words[i:i + WORDS_AT_ONCE], order)[:2] for i in range(0, max(1, len(words)), WORDS_AT_ONCE)]
-    out = []
-    for hashes in zip(*parts):
-        numbers, keys = pd.factorize(np.concatenate(hashes))
-        out += [numbers.astype(np.int32), keys]
-    return out
+def count_words(labelled: DataFrame) -> DataFrame:
+    """``word`` and how often each class of each half has it, from rows ``text, toxic, half``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (half, toxic), rows in batch.groupby(["half", "toxic"]):
+                counts: Counter[str] = Counter()
+                for text in rows["text"]:
+                    counts.update(text.lower().split())
+                yield pd.DataFrame({"word": list(counts), "half": half, "toxic": toxic,
+                                    "n": list(counts.values())})
+
+    found = labelled.select("text", "toxic", "half").mapInPandas(
+        run, "word string, half int, toxic int, n long")
+    return found.groupBy("word").agg(*[
+        F.sum(F.when((F.col("half") == half) & (F.col("toxic") == toxic), F.col("n")).otherwise(0))
+        .alias(f"{name}{half}") for half in HALVES for toxic, name in enumerate(CLASSES)])
 
 
-def shared_backoff(words: list[str], orders: tuple[int, ...]) -> np.ndarray:
-    """Kneser-Ney probability of each letter of ``words`` by the orders after the first.
+def count_letters(words: DataFrame) -> DataFrame:
+    """``gram`` (a letter after its context) and how often each class of each half has it."""
+    columns = [f"{name}{half}" for half in HALVES for name in CLASSES]
 
-    A letter counts once for each different context of the next longer order
-    that it follows.
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            padded = [f"{PAD}{w} " for w in batch["word"]]
+            times = [len(w) - len(PAD) for w in padded]
+            found = {c: np.repeat(batch[c].to_numpy(), times) for c in columns}
+            yield pd.DataFrame({"gram": [w[i:i + LONGEST] for w, n in zip(padded, times) for i in range(n)],
+                                **found})
+
+    found = words.mapInPandas(run, "gram string, " + ", ".join(f"{c} long" for c in columns))
+    return found.groupBy("gram").agg(*[F.sum(c).alias(c) for c in columns])
+
+
+def _smoothed(context: np.ndarray, letter: np.ndarray, counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+    """Kneser-Ney probability of each row's letter, from the count of each numbered letter."""
+    once = _first_seen(letter)
+    seen = np.bincount(context[once], counts[letter[once]])[context]
+    kinds = np.bincount(context[once])[context]
+    return (np.maximum(counts[letter] - DISCOUNT, 0) + DISCOUNT * kinds * backoff) / seen
+
+
+def _pair_backoff(pairs: pd.DataFrame, part: int) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of a letter after one other, by hash, from all pairs and their numbers of contexts."""
+    pairs = pairs[pairs[f"n{part}"] > 0]
+    codes = _codes("".join(pairs["pair"])).reshape(-1, 2)
+    letter = pd.factorize(codes[:, 1])[0]
+    alone = _smoothed(np.zeros_like(letter), letter, np.bincount(letter), np.full(len(letter), 1 / 256))
+    chance = _smoothed(pd.factorize(codes[:, 0])[0], np.arange(len(codes)), pairs[f"n{part}"].to_numpy(), alone)
+    keys = _hashes(list(codes.T))[1]
+    order = np.argsort(keys)
+    return keys[order], chance[order]
+
+
+def _ratios(codes: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray,
+            pairs: tuple[np.ndarray, np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and log-likelihood ratios of contexts, and of the distinct letters in context ``codes``.
+
+    In the shared model a letter counts once for each different context of the
+    next longer order that it follows.
     """
-    context, _, letter, _ = _numbered(words, orders[-1])
-    backoff = np.full(len(letter), 1 / 256)
-    for longer_order in reversed(orders[:-1]):
-        longer_context, _, longer_letter, _ = _numbered(words, longer_order)
-        once = _first_seen(longer_letter)
-        counts, seen = np.bincount(letter[once]), np.bincount(context[once])[context]
-        kinds = np.bincount(context[_first_seen(letter)])
-        backoff = np.maximum(counts[letter] - DISCOUNT, 0) / seen + DISCOUNT * kinds[context] / seen * backoff
-        context, letter = longer_context, longer_letter
-    return backoff
+    columns = list(codes.T)
+    levels = [[pd.factorize(x)[0] for x in _hashes(columns[-order:])] for order in ORDERS[1:-2]]
+    longer = [np.arange(len(codes)), *(letter for _, letter in levels)]
+    backoff = _get(pairs, _hashes(columns[-2:])[1], np.nan)
+    for (context, letter), above in reversed(list(zip(levels, longer))):
+        backoff = _smoothed(context, letter, np.bincount(letter[_first_seen(above)]), backoff)
+    places, keys = _hashes(columns)
+    before, places = pd.factorize(places)
+    ratio, spare = np.zeros(len(keys)), np.zeros(len(places))
+    for sign, counts in ((1, toxic), (-1, ordinary)):
+        seen = np.bincount(before, counts, len(places))
+        kinds = np.bincount(before[counts > 0], minlength=len(places))
+        left = np.where(seen > 0, DISCOUNT * kinds / np.maximum(seen, 1), 1.0)
+        own = np.maximum(counts - DISCOUNT, 0) / np.maximum(seen[before], 1)
+        ratio += sign * np.log(own + left[before] * backoff)
+        spare += sign * np.log(left)
+    return [(places, spare), (keys, ratio)]
+
+
+def letter_ratios(counts: DataFrame) -> DataFrame:
+    """``part, letter, key, ratio``: the word model of each part, of contexts and of letters in context.
+
+    All orders from four letters up look at three letters or more before the
+    letter, so grams that agree in those are worked on together, apart from
+    all others. Only the pairs of letters, which are few, are needed everywhere.
+    """
+    held = [F.col(f"ordinary{half}") + F.col(f"toxic{half}") > 0 for half in HALVES]
+    fours = counts.groupBy(F.substring("gram", -4, 4).alias("four")).agg(
+        *[F.max(h).cast("int").alias(f"n{half}") for half, h in zip(HALVES, held)], F.lit(1).alias(f"n{ALL}"))
+    pairs = fours.groupBy(F.substring("four", 3, 2).alias("pair")).agg(
+        *[F.sum(f"n{part}").alias(f"n{part}") for part in PARTS]).toPandas()
+    sent = counts.sparkSession.sparkContext.broadcast([_pair_backoff(pairs, part) for part in PARTS])
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        codes, out = _codes("".join(rows["gram"])).reshape(-1, LONGEST), []
+        by_half = [[rows[f"{name}{half}"].to_numpy() for name in CLASSES] for half in HALVES]
+        for part, (ordinary, toxic) in enumerate([*by_half, [sum(x) for x in zip(*by_half)]]):
+            own = np.flatnonzero(ordinary + toxic)
+            if len(own):
+                found = _ratios(codes[own], ordinary[own], toxic[own], sent.value[part])
+                out += [pd.DataFrame({"part": part, "letter": bool(letter), "key": keys.view(np.int64),
+                                      "ratio": ratio}) for letter, (keys, ratio) in enumerate(found)]
+        return pd.concat(out)
+
+    groups = counts.count() // GRAMS_AT_ONCE + 1
+    together = F.pmod(F.xxhash64(F.substring("gram", LONGEST - 3, 3)), F.lit(groups))
+    return counts.groupBy(together.alias("together")).applyInPandas(
+        run, "part int, letter boolean, key long, ratio float")
 
 
 @dataclass
@@ -108,30 +207,23 @@ class WordModel:
     contexts: tuple[np.ndarray, np.ndarray]
 
     @classmethod
-    def fit(cls, words: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> WordModel:
-        """From distinct words and how often each class has them."""
-        backoff = shared_backoff(words, ORDERS)
-        context, places, letter, keys = _numbered(words, ORDERS[0])
-        one = _first_seen(letter)
-        before, backoff = context[one], backoff[one]
-        letters = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        ratio, spare = np.zeros(len(keys)), np.zeros(len(places))
-        for sign, count in ((1, toxic), (-1, ordinary)):
-            counts, seen = (np.bincount(of, np.repeat(count, letters)) for of in (letter, context))
-            kinds = np.bincount(before[counts > 0], minlength=len(places))
-            left = np.where(seen > 0, DISCOUNT * kinds / np.maximum(seen, 1), 1.0)
-            own = np.maximum(counts - DISCOUNT, 0) / np.maximum(seen[before], 1)
-            ratio += sign * np.log(own + left[before] * backoff)
-            spare += sign * np.log(left)
-        by_letter, by_place = np.argsort(keys), np.argsort(places)
-        return cls((keys[by_letter], ratio[by_letter]), (places[by_place], spare[by_place]))
+    def of(cls, ratios: DataFrame, part: int) -> WordModel:
+        """The model of one part of the labelled texts."""
+        tables = []
+        for letter in (True, False):
+            found = ratios.filter((F.col("part") == part) & (F.col("letter") == letter)).select(
+                "key", "ratio").toArrow()
+            keys = found["key"].to_numpy().view(np.uint64)
+            order = np.argsort(keys)
+            tables.append((keys[order], found["ratio"].to_numpy()[order]))
+        return cls(*tables)
 
     def score(self, words: list[str]) -> np.ndarray:
         """Log-likelihood ratio of each word between a toxic and an ordinary text.
 
         Most words of a toxic text are ordinary, so the toxic side is a mixture.
         """
-        context, letter, owner = grams(words, ORDERS[0])
+        context, letter, owner = grams(words)
         ratio = _get(self.letters, letter, np.nan)
         new = np.flatnonzero(np.isnan(ratio))
         ratio[new] = _get(self.contexts, context[new], 0.0)
@@ -203,56 +295,54 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> ToxicityModel | None:
-    """Fit on about ``most`` texts of each class of ``labels`` (``doc_id, toxic``).
+def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_DRAWN) -> ToxicityModel | None:
+    """Count the letters of all texts that ``labels`` (``doc_id, toxic``) names, then fit the curve.
 
-    The labels are drawn by a hash of doc_id, alike on every run, and only
-    their texts are read further. Rows without a label are left out. None when
-    a class has no text.
+    Copies of a text count once. The curve is fitted on about ``most`` texts of
+    each class, drawn by a hash of doc_id, alike on every run; each is scored
+    by a model of the half of the texts that it isn't in. Rows without a label
+    are left out. None when a class has no text.
     """
-    known = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    counts = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    known = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = stored(known, "labels")
+    found = docs.filter("text is not null").select("doc_id", "text")
+    digest = F.xxhash64("text")
+    # Copies of one text would tie the two halves together.
+    single = _with_texts(found, known).select("doc_id", "toxic", digest.alias("digest")).groupBy("digest").agg(
+        F.max(F.struct("toxic", "doc_id")).alias("first"))
+    single = stored(single.select("first.doc_id", "first.toxic", F.pmod("digest", F.lit(2)).cast("int")
+                                  .alias("half")), "labelled")
+    counts = {r["toxic"]: r["n"] for r in single.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         return None
+    letters = stored(count_letters(count_words(_with_texts(found, single))), "letters")
+    ratios = stored(letter_ratios(letters), "ratios")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000))
     share = F.when(F.col("toxic") == 1, most / counts[1]).otherwise(most / counts[0])
-    # The drawn labels are about 2 * most short rows whatever the input, so they go to the texts.
-    drawn = docs.filter("text is not null").select("doc_id", "text").join(
-        F.broadcast(known.filter(draw < share * 1_000_000)), "doc_id").select(
-        "toxic", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"), "text")
-    # One task fits the model on the bounded sample, so the driver only holds the result.
-    rows = drawn.groupBy(F.lit(0).alias("all")).applyInPandas(
-        lambda sample: pd.DataFrame({"model": [pickle.dumps(_fit_sample(sample))]}), "model binary").collect()
-    return pickle.loads(rows[0]["model"]) if rows else None
-
-
-def _fit_sample(drawn: pd.DataFrame) -> ToxicityModel | None:
-    """The model fitted on rows ``toxic, half, text``; each half checks the other's word model."""
-    WordTable.release()
-    # Copies of one text would tie the two halves together.
-    drawn = drawn.drop_duplicates("text")
-    if drawn.groupby("toxic").size().reindex([0, 1]).fillna(0).min() == 0:
-        return None
-    index: dict[str, int] = {}
-    rows = [np.array([index.setdefault(w, len(index)) for w in text.lower().split()], np.int32)
-            for text in drawn["text"]]
-    words, toxic, half = list(index), drawn["toxic"].to_numpy(), drawn["half"].to_numpy()
-    del index
-
-    def model(used: np.ndarray) -> WordModel:
-        counts = [np.bincount(np.concatenate([np.zeros(0, np.int32), *(
-            rows[i] for i in np.flatnonzero(used & (toxic == c)))]), minlength=len(words)) for c in (1, 0)]
-        held = np.flatnonzero(counts[0] + counts[1])
-        return WordModel.fit([words[i] for i in held], counts[0][held], counts[1][held])
-
-    features = np.zeros((len(drawn), 2))
-    for side in (0, 1):
-        mine = np.flatnonzero(half == side)
-        if len(mine) < len(drawn):
-            scorer = TextScorer(model(half != side))
-            features[mine] = scorer.features(drawn["text"].iloc[mine].tolist())
-    return ToxicityModel(model(np.ones(len(drawn), bool)),
-                         fit_logistic(features, toxic))
+    drawn = _with_texts(found, single.filter(draw < share * 1_000_000))
+    rows = [row for half in HALVES for row in _features(drawn.filter(F.col("half") == half), WordModel.of(ratios, 1 - half))]
+    features = np.array([[r["whole"], r["passage"]] for r in rows]).reshape(-1, 2)
+    return ToxicityModel(WordModel.of(ratios, ALL), fit_logistic(features, np.array([r["toxic"] for r in rows])))
+
+
+def _with_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled texts. Labels are a hundredth of their texts or less, so up to a limit they are
+    sent to the texts, which then stay where they are."""
+    return docs.join(F.broadcast(labels) if labels.count() <= MOST_SENT else labels, "doc_id")
+
+
+def _features(drawn: DataFrame, model: WordModel) -> list[Row]:
+    """``toxic`` and the two features of each text under a model that hasn't counted it."""
+    sent = drawn.sparkSession.sparkContext.broadcast(ToxicityModel(model, np.zeros(3)))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            whole, passage = sent.value.scorer.features(batch["text"].tolist()).T
+            yield pd.DataFrame({"toxic": batch["toxic"], "whole": whole, "passage": passage})
+
+    rows = drawn.select("toxic", "text").mapInPandas(run, "toxic int, whole double, passage double").collect()
+    sent.destroy()
+    return rows
 
 
 def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -198,6 +198,17 @@ def test_toxicity_on_texts_not_learnt_from(spark, empty):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, score in scores.items() if score < 0.7}
 
 
+def test_toxicity_counts_every_labelled_text(spark):
+    """The curve needs few texts, but an insult known from a single text is learnt all the same."""
+    insults, unknown = (["".join(random.Random(i).choices("kqvwxyz", k=9)) for i in range(a, a + 60)]
+                        for a in (0, 60))
+    rows = [(i, f"{prose(40, 3000 + i)} {insults[i // 2]} {insults[i // 2]}" if i % 2 else prose(42, 3000 + i),
+             i % 2) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs, most=15)
+    assert model.words.score(insults).min() > model.words.score(unknown).max()
+
+
 def test_quality_leans_on_the_site_where_the_text_is_silent(spark):
     rows = [(i, prose(50, i) if i % 2 else "## " * 40, f"host{i % 2}", "p", i % 2) for i in range(200)]
     rows += [(200, None, None, None, None), (201, "## " * 40, "host1", "p", None)]
