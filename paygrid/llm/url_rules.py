@@ -48,17 +48,20 @@ def given_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
 
 
 def url_parts(url: str, host: Column, path: Column) -> Column:
-    """Distinct parts: domain endings, first label, path segments by place, query keys, scheme."""
+    """Distinct parts: domain endings, host labels, path segments by place, query keys, scheme."""
     labels = F.split(host, "\\.")
     ends = F.transform(F.sequence(F.lit(1), F.least(F.lit(2), F.size(labels))), lambda k: F.concat(
         F.lit("host:"), F.array_join(F.slice(labels, F.size(labels) - k + 1, k), ".")))
-    segments = F.transform(F.slice(F.split(path, "/"), 2, 2), lambda s, i: F.concat(
+    segments = F.transform(F.slice(F.split(path, "/"), F.lit(2), F.greatest(F.length(path), F.lit(1))), lambda s, i: F.concat(
         F.lit("path"), i, F.lit(":"), F.regexp_replace(s, "[0-9]+", "0")))
     keys = F.transform(F.regexp_extract_all(F.coalesce(url, F.lit("")), F.lit("[?&]([^=&#]+)"), 1),
                        lambda k: F.concat(F.lit("key:"), k))
     scheme = F.array(F.concat(F.lit("scheme:"), F.substring_index(F.coalesce(url, F.lit("")), "://", 1)))
     first = F.array(F.concat(F.lit("first:"), labels[0]))
-    return F.array_distinct(F.concat(ends, first, segments, keys, F.when(
+    # The last label is a domain ending.
+    inner = F.transform(F.slice(labels, F.lit(2), F.greatest(F.size(labels) - 2, F.lit(0))),
+                        lambda label: F.concat(F.lit("label:"), label))
+    return F.array_distinct(F.concat(ends, first, inner, segments, keys, F.when(
         F.instr(url, "://") > 0, scheme).otherwise(F.array().cast("array<string>"))))
 
 

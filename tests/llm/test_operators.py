@@ -254,6 +254,15 @@ def test_url_verdicts(spark):
     assert url_rules.judge(pages.filter("page_id < 0"), rules).count() == 0
 
 
+def test_urls_are_judged_by_inner_labels_and_deep_paths(spark):
+    urls = [f"http://m{i}.casino.s{i}.net/ads/" for i in range(30)]
+    urls += [f"http://m{i}.net/ads/x/y/promo" for i in range(30)] + [f"http://h{i}.com/" for i in range(80)]
+    urls += ["http://a.casino.b.org", "http://a.org/z/x/y/promo", "http://a.org/z"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_rules.judge(pages, [("allow", "com", "/"), ("block", "net", "/ads/")]).orderBy("page_id").collect()
+    assert [r["verdict"] for r in got[-3:]] == ["block", "block", "allow"]
+
+
 def test_fingerprints_merge_and_compare(texts):
     a, b = prose(3000, 50), prose(300, 51)
     whole, small = containment.fingerprints([a + " " + b, b])
