@@ -4,7 +4,8 @@ In a byte-level BPE a single space between two non-blank characters always
 starts a new unit, so a text's ids are those of its space-led words in
 order. Most words of a corpus repeat; they are looked up, and only new ones
 reach the tokenizer. Texts with other blanks next to a space are encoded
-whole, as their units may span several words.
+whole, as their units may span several words, and so are texts that spell out
+an added token such as <|endoftext|>, which becomes that token's id.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         # Byte-level vocabularies write a leading space as U+0120.
         self.leads = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ")
@@ -67,7 +68,7 @@ class Encoder:
             column.extend(values)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each text as unsigned 32-bit integers, without special tokens.
+        """Ids of each text as unsigned 32-bit integers, without adding special tokens.
 
         Only about a million characters are encoded ahead of what is read.
         """
@@ -77,7 +78,8 @@ class Encoder:
     def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
         firsts, words, counts = [], [], []
         for text in texts:
-            first, *rest = text.split(" ")
+            # Without a first word a text is encoded whole.
+            first, *rest = [""] if any(token in text for token in self.added) else text.split(" ")
             firsts.append(first)
             words += rest
             counts.append(len(rest))

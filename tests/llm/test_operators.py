@@ -14,6 +14,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql.functions import lit
+from tokenizers import Tokenizer
 
 from paygrid.llm import (
     containment, cuckoo, mixing, near_dedup, packing, pii, quality, token_files, toxicity, url_rules)
@@ -58,9 +59,9 @@ def empty(spark):
 
 def test_encoding_equals_the_tokenizer(texts):
     path = vocabulary_path()
-    own = encoder(path)
-    some = [t or "" for t in texts.values()] + ["a b ", " a", "it's  so  x", "a.\nB c"]
-    assert [ids.tolist() for ids in own.encode(some)] == own._encode(some)
+    some = [t or "" for t in texts.values()] + ["a b ", " a", "it's  so  x", "a.\nB c", "a <|endoftext|> b c"]
+    plain = Tokenizer.from_file(path).encode_batch(some, add_special_tokens=False)
+    assert [ids.tolist() for ids in encoder(path).encode(some)] == [x.ids for x in plain]
 
 
 def test_cuckoo_filter_inserts_deletes_and_grows():
