@@ -107,10 +107,13 @@ class CuckooFilter:
         return False
 
 
+def _digest() -> Column:
+    return F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " "), 256)
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``digest``: SHA-256 (hex) of the text with runs of blanks as one space."""
-    plain = F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " ")
-    return docs.select("doc_id", F.sha2(plain, 256).alias("digest"))
+    return docs.select("doc_id", _digest().alias("digest"))
 
 
 INDEX_SCHEMA = "shard int, digest string, keep_id long, copies long"
@@ -188,6 +191,14 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = stored(exact_groups(docs).filter("kept").select("doc_id").distinct(), "kept")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each text, with all its columns, also where rows repeat a doc_id."""
+    digests = F.collect_set(F.when(F.col("kept"), F.col("digest")))
+    kept = stored(exact_groups(docs).groupBy("doc_id").agg(digests.alias("digests"), F.count("*").alias("n"))
+                  .filter(F.size("digests") > 0), "kept")
+    single = docs.join(kept.filter("n = 1"), "doc_id", "left_semi").select(docs.columns)
+    repeated = kept.filter("n > 1").select("doc_id", F.explode("digests").alias("digest"))
+    if repeated.isEmpty():
+        return single
+    rows = docs.select("doc_id", _digest().alias("digest"), F.struct(*docs.columns).alias("row"))
+    return single.unionByName(rows.join(repeated, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
+                              .select("row.*"))

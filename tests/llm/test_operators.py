@@ -88,6 +88,13 @@ def test_exact_groups(docs, texts, empty):
     assert cuckoo.exact_groups(empty).count() == 0
 
 
+def test_a_row_delivered_twice_stays_once(spark):
+    rows = [(1, "a", "x"), (1, "a", "x"), (2, "a", "x"), (3, "b", "x"), (3, "a", "x"), (4, "c", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest string")
+    assert sorted(map(tuple, cuckoo.drop_exact_copies(docs).collect())) == [
+        (1, "a", "x"), (3, "b", "x"), (4, "c", "x")]
+
+
 def test_index_takes_additions_and_removals(spark):
     def rows(*pairs):
         return cuckoo.text_digests(spark.createDataFrame(pairs, "doc_id long, text string"))
