@@ -9,12 +9,14 @@ This gives samples of fixed size with unequal chances, and the same one on
 every run.
 
 No source is ever ranked in one task: a histogram over the ranking value
-finds the short stretch in which the target is met, and only that stretch is
-looked at row by row.
+finds the short stretch in which the target is met, and only that stretch, and
+later ones while words are missing, are looked at row by row.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,22 +70,48 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
 
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
-    """The documents of one stretch that are taken: in rank order, each that still fits.
-
-    At the end one more is taken if that brings the words nearer to the target.
-    """
+    """The documents of one stretch that are taken: in rank order, each that still fits."""
     left = rows["left"].iloc[0]
     docs = rows.groupby("doc_id", as_index=False).agg(value=("value", "min"), size=("size", "sum"))
-    taken, rest = [], []
+    taken = []
     for doc_id, size in docs.sort_values(["value", "doc_id"])[["doc_id", "size"]].itertuples(index=False):
         if size <= left:
-            taken.append(doc_id)
+            taken.append((doc_id, size))
             left -= size
-        else:
-            rest.append((size, doc_id))
-    if rest and min(rest)[0] < 2 * left:
-        taken.append(min(rest)[1])
-    return pd.DataFrame({"taken_id": taken}, dtype="int64")
+    return pd.DataFrame(taken, columns=["taken_id", "taken_size"], dtype="int64").assign(
+        source_key=rows["source_key"].iloc[0])
+
+
+def _fill_up(open_rows: DataFrame, histogram: DataFrame, reached: DataFrame) -> DataFrame:
+    """``taken_id`` of the documents taken from the stretch in which a target is reached onwards.
+
+    While words are missing, the next stretch with a document that may fit is
+    filled. At the end one more document is taken if that brings the words
+    nearer to the target.
+    """
+    taken, at, ends = [], reached, []
+    while not at.isEmpty():
+        edge = open_rows.drop("left").join(at, ["source_key", "stretch"]).select(
+            "source_key", "doc_id", "size", "value", "left")
+        taken.append(stored(edge.groupBy("source_key").applyInPandas(
+            _fill, "taken_id long, taken_size long, source_key string"), "edge"))
+        used = taken[-1].groupBy("source_key").agg(F.sum("taken_size").alias("used"))
+        at = stored(at.join(used, "source_key", "left").select(
+            "source_key", "stretch", (F.col("left") - F.coalesce("used", F.lit(0))).alias("left")), "filled")
+        ends.append(at)
+        later = histogram.select("source_key", F.col("stretch").alias("next"), "least")
+        at = stored(at.join(later, "source_key").filter("next > stretch and least <= left")
+                    .groupBy("source_key").agg(F.min("next").alias("stretch"), F.first("left").alias("left")), "next")
+    if not taken:
+        return reached.select(F.lit(0).cast("long").alias("taken_id"))
+    every = reduce(DataFrame.unionByName, taken).select("taken_id")
+    missing = reduce(DataFrame.unionByName, ends).groupBy("source_key").agg(F.min("left").alias("left"))
+    rest = (open_rows.drop("left").join(reached.select("source_key", F.col("stretch").alias("first")), "source_key")
+            .join(missing, "source_key").filter("stretch >= first and size > 0 and size < 2 * left")
+            .join(every, F.col("doc_id") == F.col("taken_id"), "left_anti")
+            .groupBy("source_key", "doc_id").agg(F.sum("size").alias("size"), F.first("left").alias("left"))
+            .filter("size < 2 * left").groupBy("source_key").agg(F.min(F.struct("size", "doc_id")).alias("one")))
+    return stored(every.unionByName(rest.select(F.col("one.doc_id").alias("taken_id"))), "taken-last")
 
 
 def plan_mix(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
@@ -128,16 +156,16 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
     stretch = F.floor(F.col("value") * F.col("stretches"))
     open_rows = ranked.filter("value is not null").withColumn("stretch", stretch)
     histogram = open_rows.groupBy("source_key", "stretch").agg(
-        F.sum("size").alias("words"), F.max("left").alias("left"))
+        F.sum("size").alias("words"), F.max("left").alias("left"),
+        F.min(F.when(F.col("size") > 0, F.col("size"))).alias("least"))
+    histogram = stored(histogram, "histogram")
     before = Window.partitionBy("source_key").orderBy("stretch")
     reached = (histogram.withColumn("ahead", F.sum("words").over(before) - F.col("words"))
                .filter("ahead <= left").groupBy("source_key")
                .agg(F.max(F.struct("stretch", (F.col("left") - F.col("ahead")).alias("left"))).alias("last")))
-    reached = stored(reached, "reached")
-    edge = (open_rows.drop("left").join(reached, "source_key").filter("stretch = last.stretch")
-            .select("source_key", "doc_id", "size", "value", F.col("last.left").alias("left")))
-    taken = stored(edge.groupBy("source_key").applyInPandas(_fill, "taken_id long"), "edge")
-    ends = reached.select("source_key", F.col("last.stretch").alias("last_stretch"))
+    reached = stored(reached.select("source_key", "last.stretch", "last.left"), "reached")
+    taken = _fill_up(open_rows, histogram, reached)
+    ends = reached.select("source_key", F.col("stretch").alias("last_stretch"))
     extra = F.col("value").isNotNull() & ((stretch < F.col("last_stretch")) | F.col("taken_id").isNotNull())
     copies = F.col("certain") + F.coalesce(extra, F.lit(False)).cast("long")
     ranked = ranked.join(ends, "source_key", "left").join(taken, F.col("doc_id") == F.col("taken_id"), "left")

@@ -184,6 +184,15 @@ def test_mix_meets_targets(spark, empty):
     assert mixing.plan_mix(empty).count() == 0
 
 
+def test_mix_goes_on_after_a_document_that_does_not_fit(spark):
+    rows = [(i, " ".join(["w"] * (4000 if i % 40 == 0 else 20)), "ab"[i % 2]) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(3):
+        plan = mixing.plan_mix(docs, seed=seed).join(docs.select("doc_id", "source"), "doc_id").toPandas()
+        taken = (plan["copies"] * plan["size"]).groupby(plan["source"]).sum()
+        assert (abs(taken - plan.groupby("source")["target"].first()) <= 20).all()
+
+
 def test_toxicity_on_texts_not_learnt_from(spark, empty):
     insults = ["grubnik", "zlompish", "vrotter"]
     rows = []
