@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
-    cuckoo, mixing, near_dedup, packing, pii, quality, token_files, toxicity, url_rules)
+    cuckoo, mixing, near_dedup, packing, pii, quality, token_files, toxicity, url_rules, vector_dedup, whitening)
 from .encoding import vocabulary_path
 from .tables import documents
 
@@ -94,3 +94,13 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *[held(kind) for kind in pii.KINDS],
                         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
                         listed(F.concat("base", "added")).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the four leading principal components, at unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its near copies counted and the one of its group that stays."""
+    return vector_dedup.near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
