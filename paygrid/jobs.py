@@ -9,15 +9,18 @@ the parameters, and return what they stored.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import DEFAULT_AS_OF
 from .functions.a1 import column_number, letters
 from .functions.dates import normalize_date_text
-from .operators import audits, feed, graph, grid, models, paydays, segments, sketches
+from .operators import (
+    alerts, arrivals, audits, cohorts, feed, graph, grid, models, paydays, segments, sketches)
 from .operators.ledger import purchase_ledger as _ledger
-from .plans import backfill, history, pack, refresh
+from .plans import backfill, history, incremental, pack, refresh, weekly
 from .plans.payers import payers_report as _payers_report
 from .plans.revenue import revenue_by_market as _revenue_by_market
 from .plans.revenue import revenue_report as _revenue_report
@@ -156,6 +159,23 @@ def report_pack(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> D
     return pack.store_pack(spark, pack.report_pack(src, as_of), path)
 
 
+def weekly_report_pack(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Both reports per ISO week and region, with payers counted once a week."""
+    return weekly.weekly_report_pack(load(spark, root, grids=False), as_of)
+
+
+def metric_alerts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Report values far out of line with the four weeks before, stored for review before a refresh."""
+    metrics = pack.report_pack(load(spark, root, grids=False), as_of)
+    return _store_alerts(spark, metrics, as_of, job_dir(spark, "metric_alerts", root, as_of))
+
+
+def _store_alerts(spark: SparkSession, metrics: DataFrame, as_of: str, out: str) -> DataFrame:
+    path = next_snapshot(spark, f"{out}/alerts")
+    alerts.metric_alerts(metrics, as_of).write.mode("overwrite").parquet(path)
+    return spark.read.schema(alerts.ALERTS_SCHEMA).parquet(path)
+
+
 def report_reconciliation(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Payers and revenue reports compared per day and region."""
     src = load(spark, root, grids=False)
@@ -176,6 +196,15 @@ def revenue_backfill(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     return backfill.read_months(spark, out, ["dt", "region", *pack.REPORTS["revenue"][1]])
 
 
+def incremental_payers_update(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                              cutoff: str = "2024-06-08 00:00") -> DataFrame:
+    """Add the store rows loaded since ``cutoff`` to the stored payer report and return what changed."""
+    src = load(spark, root, grids=False)
+    src.store = arrivals.with_load_time(src.store, read_table(spark, root, "store_loads"))
+    is_new = F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    return incremental.update_payers(spark, src, is_new, job_dir(spark, "payers_update", root, as_of, cutoff), as_of)
+
+
 def metrics_history_upsert(spark: SparkSession, root: str,
                            first_as_of: str = "2024-05-15",
                            as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -235,6 +264,23 @@ def refund_audit(spark: SparkSession, root: str) -> DataFrame:
                                read_table(spark, root, "users_data"))
 
 
+def late_arrival_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the store revenue that was loaded after the day's first report."""
+    tables = [read_table(spark, root, name) for name in (
+        "store_transaction", "store_loads", "report_runs", "diamond_transactions", "users_data")]
+    return arrivals.late_arrival_impact(*tables)
+
+
+def payer_cohort_value(spark: SparkSession, root: str) -> DataFrame:
+    """Retention and spend of payers by the month of their first payment."""
+    return cohorts.payer_cohort_value(_udr(spark, root))
+
+
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's change in revenue per region, by new, returning, growing, shrinking and lost payers."""
+    return cohorts.revenue_bridge(_udr(spark, root))
+
+
 def gift_network_components(spark: SparkSession, root: str) -> DataFrame:
     """Users linked by diamond spends, grouped into connected communities."""
     return graph.gift_network_components(read_table(spark, root, "store_transaction"))
@@ -374,6 +420,35 @@ def refresh_grids(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     return refresh.read_snapshot(spark, result["snapshot"])
 
 
+def grid_history_diff(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The cells a refresh would change, old and new, stored for review; no grid is written."""
+    return refresh.write_changes(spark, grid_refresh(spark, root, as_of),
+                                 job_dir(spark, "grid_history_diff", root, as_of))
+
+
+def refresh_chosen_sheets(spark: SparkSession, root: str, sheet_ids: Iterable[str] | None = None,
+                          as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """All grids after refreshing only the named sheets, or those whose latest run failed.
+
+    The new snapshot takes over the cells of all other sheets. Without a sheet
+    to refresh no report runs, and nothing is written when no cell changes.
+    """
+    cells, layouts = read_table(spark, root, "grid_cells"), read_table(spark, root, "grid_layouts")
+    if sheet_ids is None:
+        names, chosen = None, grid.latest_failed_sheets(read_table(spark, root, "report_runs"))
+    else:
+        names = sorted(set(sheet_ids))
+        chosen = spark.createDataFrame([(name,) for name in names], "sheet_id string")
+    layouts = layouts.join(chosen, "sheet_id", "left_semi").checkpoint()
+    if layouts.isEmpty():
+        return cells
+    metrics = refresh.grid_metrics(load(spark, root), as_of)
+    r = refresh.GridRefresh(metrics, layouts, cells.join(layouts, "sheet_id", "left_semi"))
+    result = refresh.write_refresh(spark, r, job_dir(spark, "refresh_chosen_sheets", root, as_of, names),
+                                   carried=cells.join(layouts, "sheet_id", "left_anti"))
+    return cells if result["snapshot"] is None else refresh.read_snapshot(spark, result["snapshot"])
+
+
 def refresh_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per sheet and report: what a refresh did."""
     return grid_refresh(spark, root, as_of).summary()
@@ -404,12 +479,15 @@ def daily_report_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                      sql_dir: str | None = None) -> DataFrame:
     """Run all reports, refresh every grid, write the snapshot and reply with the run status.
 
+    Alerts on the two built-in reports and the cells about to change are stored
+    before the snapshot.
     ``sql_dir`` optionally names a folder of SQL reports run alongside the
     built-in ones.
     """
     r = grid_refresh(spark, root, as_of, sql_dir)
-    result = refresh.write_refresh(spark, r,
-                                   job_dir(spark, "daily_report_run", root, as_of, sql_dir))
+    out = job_dir(spark, "daily_report_run", root, as_of, sql_dir)
+    _store_alerts(spark, r.metrics.filter(F.col("report").isin(*pack.REPORTS)), as_of, out)
+    result = refresh.write_refresh(spark, r, out)
     summary = spark.read.parquet(result["summary"])
     return summary.agg(
         F.lit(as_of).cast("date").alias("as_of"),
@@ -424,6 +502,23 @@ def daily_report_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
         F.lit(result["snapshot"]).cast("string").alias("snapshot"))
 
 
+def database_report_refresh(spark: SparkSession, root: str, env_var: str, reports: dict[str, str],
+                            as_of: str = DEFAULT_AS_OF, driver: str | None = None) -> DataFrame:
+    """Run reports in an external database, merge their results into every grid and return them.
+
+    ``reports`` maps report names to SQL for that database and ``env_var``
+    names the variable that holds its connection string. SQL that fails ends
+    the run before any grid is written.
+    """
+    path = job_dir(spark, "database_report_refresh", root, as_of, *reports)
+    metrics = pack.store_pack(spark, pack.database_pack(spark, env_var, reports, as_of, driver),
+                              f"{path}/metrics")
+    r = refresh.GridRefresh(metrics, read_table(spark, root, "grid_layouts"),
+                            read_table(spark, root, "grid_cells"), materialize=False)
+    refresh.write_refresh(spark, r, path)
+    return metrics
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -15,7 +15,7 @@ never shuffle to one task for the layout join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.a1 import (CELL_PATTERN, COLUMN_RANGE_PATTERN, LAST_SEARCH_COLUMN,
@@ -230,6 +230,44 @@ def apply_grid_patch(cells: DataFrame, patch: DataFrame) -> DataFrame:
     return kept.select(*CELL_KEY, "text", "num").unionByName(written)
 
 
+CHANGES_SCHEMA = ("sheet_id string, row_no int, col_no int, change string, old_text string, old_num double, "
+                  "new_text string, new_num double")
+
+
+def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Cells whose text or number differs between two versions of a grid.
+
+    A missing cell reads as NULL text and NULL number, NaN equals NaN and NULL
+    equals only NULL. ``change`` is added, removed or changed. Both versions
+    are grouped by cell in one shuffle.
+    """
+    sides = [df.select(*CELL_KEY, F.lit(side).alias("side"), F.struct("text", "num").alias("held"))
+             for side, df in (("old", old), ("new", new))]
+    both = sides[0].unionByName(sides[1]).groupBy(*CELL_KEY).agg(
+        *[F.max(F.when(F.col("side") == side, F.col("held"))).alias(side) for side in ("old", "new")])
+    columns = both.select(*CELL_KEY, *[F.col(f"{side}.{part}").alias(f"{side}_{part}")
+                                       for side in ("old", "new") for part in ("text", "num")])
+    differs = ~(F.col("old_text").eqNullSafe(F.col("new_text")) & F.col("old_num").eqNullSafe(F.col("new_num")))
+
+    def empty(side: str) -> Column:
+        return F.col(f"{side}_text").isNull() & F.col(f"{side}_num").isNull()
+
+    change = F.when(empty("old"), "added").when(empty("new"), "removed").otherwise("changed")
+    return columns.filter(differs).select(*CELL_KEY, change.alias("change"), "old_text", "old_num",
+                                          "new_text", "new_num")
+
+
+def latest_failed_sheets(runs: DataFrame) -> DataFrame:
+    """``sheet_id`` of each sheet whose latest run ended with a status other than SUCCESS.
+
+    The latest run is the one that finished last, of several the one with the
+    largest number. A run without a status counts as failed.
+    """
+    last = F.max(F.struct("finished_at", "run_id", "status")).alias("last")
+    return (runs.groupBy("sheet_id").agg(last)
+            .filter(~F.col("last.status").eqNullSafe("SUCCESS")).select("sheet_id"))
+
+
 def header_parse_audit(header_cells: DataFrame) -> DataFrame:
     """Header cells per sheet by how they parse: real date, unchecked date-like, or other."""
     shaped = F.col("header").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")

@@ -12,14 +12,16 @@ with ``:as_of`` as a parameter) in a folder passed to
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from .. import DEFAULT_AS_OF
-from ..functions.dates import as_date
-from ..sources import files
+from ..functions.dates import as_date, period_start
+from ..functions.numbers import text_to_double
+from ..sources import files, jdbc
 from ..sources.snapshots import next_snapshot
 from ..sources.tables import Sources
 from .payers import PAYERS_METRICS, payers_report
@@ -92,14 +94,32 @@ def sql_report(spark: SparkSession, src: Sources, text: str, as_of: str) -> Data
 
 
 def sql_report_metrics(report: DataFrame, name: str) -> DataFrame:
-    """A SQL report (``dt``, ``region`` and numeric columns) as long metric rows."""
+    """A SQL report (``dt``, ``region`` and metric columns) as long metric rows.
+
+    Numbers and text are metrics, text read as delivered values are; columns
+    of other types are left out, and so are rows without a day.
+    """
     missing = {"dt", "region"} - set(report.columns)
     if missing:
         raise ValueError(f"report {name} lacks columns {sorted(missing)}")
-    numeric = [f.name for f in report.schema.fields if f.name not in ("dt", "region")
-               and isinstance(f.dataType, NumericType)]
+    metrics = {f.name: text_to_double(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+               for f in report.schema.fields
+               if f.name not in ("dt", "region") and isinstance(f.dataType, NumericType | StringType)}
     dated = report.withColumn("dt", F.to_date("dt")).filter(F.col("dt").isNotNull())
-    return to_metrics(dated, name, numeric)
+    return to_metrics(dated.withColumns(metrics), name, metrics)
+
+
+def database_pack(spark: SparkSession, env_var: str, reports: dict[str, str], as_of: str,
+                  driver: str | None = None) -> DataFrame:
+    """Reports whose SQL an external database runs, as one long metrics table.
+
+    ``reports`` maps names to SQL, which may use ``:period_start`` and
+    ``:as_of``. ``env_var`` names the variable with the connection string.
+    """
+    values = {"period_start": period_start(as_of), "as_of": as_date(as_of)}
+    return reduce(DataFrame.unionByName, [
+        sql_report_metrics(jdbc.run_report(spark, env_var, sql, values, driver), name)
+        for name, sql in reports.items()])
 
 
 def report_pack_with_sql(spark: SparkSession, src: Sources, as_of: str, directory: str) -> DataFrame:

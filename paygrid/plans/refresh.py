@@ -112,14 +112,14 @@ class GridRefresh:
         return G.apply_grid_patch(self.cells, self.patch)
 
     def changes(self) -> DataFrame:
-        """Patch cells whose content would differ from the current grid."""
-        old = self.cells.select(*G.CELL_KEY, F.col("text").alias("old_text"),
-                                F.col("num").alias("old_num"), F.lit(True).alias("present"))
-        joined = self.patch.join(old, G.CELL_KEY, "left")
-        present = F.coalesce(F.col("present"), F.lit(False))
-        differs = F.when(F.col("num").isNull(), present).otherwise(
-            ~present | F.col("old_text").isNotNull() | ~F.col("old_num").eqNullSafe(F.col("num")))
-        return joined.filter(differs)
+        """Cells whose text or number the refresh changes, with the old and the new ones.
+
+        Only cells of the patch can change, so no other cell is compared. A
+        missing cell reads as NULL text and number.
+        """
+        new = self.patch.select(*G.CELL_KEY, F.lit(None).cast("string").alias("text"), "num")
+        old = self.cells.join(new.select(*G.CELL_KEY), G.CELL_KEY, "left_semi")
+        return G.changed_cells(old, new)
 
     def summary(self) -> DataFrame:
         """Per sheet and report: status, start column, bindings matched, written, skipped."""
@@ -213,17 +213,31 @@ def wide_rows(cells: DataFrame) -> DataFrame:
     return per_row.select("sheet_id", "row_no", line.alias("line"), "width")
 
 
-def write_refresh(spark: SparkSession, refresh: GridRefresh, out: str) -> dict[str, object]:
+def write_changes(spark: SparkSession, refresh: GridRefresh, out: str) -> DataFrame:
+    """Store the cells a refresh changes as a new snapshot below ``out`` and return them."""
+    path = next_snapshot(spark, f"{out}/changes")
+    refresh.changes().write.mode("overwrite").parquet(path)
+    return spark.read.schema(G.CHANGES_SCHEMA).parquet(path)
+
+
+def write_refresh(spark: SparkSession, refresh: GridRefresh, out: str,
+                  carried: DataFrame | None = None) -> dict[str, object]:
     """Write the refreshed snapshot (partitioned by sheet) and the summary under ``out``.
 
-    Nothing is written when the patch changes no cell. Each run writes new
-    numbered snapshots, so what earlier runs wrote stays readable.
+    The changed cells are stored first, so they can be reviewed before the
+    snapshot appears; without any, no snapshot is written. ``carried`` holds
+    the cells of sheets that aren't refreshed, which the snapshot takes over.
+    Each run writes new numbered snapshots, so what earlier runs wrote stays
+    readable.
     """
     snapshot, summary_path = (next_snapshot(spark, f"{out}/{part}") for part in ("cells", "summary"))
-    changed = refresh.changes().limit(1).count() > 0
+    changed = not write_changes(spark, refresh, out).isEmpty()
     if changed:
+        cells = refresh.new_cells
+        if carried is not None:
+            cells = cells.unionByName(carried.select(cells.columns))
         # One file per sheet, unless a sheet is large enough to be split.
-        (refresh.new_cells.hint("rebalance", "sheet_id").write.mode("overwrite")
+        (cells.hint("rebalance", "sheet_id").write.mode("overwrite")
          .partitionBy("sheet_id").parquet(snapshot))
     refresh.summary().write.mode("overwrite").parquet(summary_path)
     return {"changed": changed, "snapshot": snapshot if changed else None,

@@ -29,6 +29,9 @@ _PAYER_NAMES = {"external": "external_payers", "internal": "interanl_payers",
                 "golden": "golden_payers", "pla": "pla_payers", "red": "red_payers",
                 "no_crown": "no_crown_payers"}
 
+# Payer metric -> the split value it counts and the column holding that.
+PAYER_COUNTS = {_PAYER_NAMES[value]: (value, column) for value, column in _SPLITS}
+
 
 def _split_sum(cond: Column, value: str) -> Column:
     """Sum of ``value`` over rows in the split, 0 for others, NULLs skipped."""

@@ -48,6 +48,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "report_feed": _schema(
         ("report", STR), ("dt", TS), ("region", STR), ("metric", STR),
         ("value_text", STR), ("loaded_at", TS)),
+    "store_loads": _schema(("exttransactionid", STR), ("loaded_at", TS)),
+    "report_runs": _schema(
+        ("run_id", BIGINT), ("sheet_id", STR), ("as_of", TS), ("finished_at", TS), ("status", STR)),
 }
 
 # The five transaction and user tables the two reports read.
