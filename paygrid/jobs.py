@@ -26,7 +26,7 @@ from .plans.revenue import revenue_by_market as _revenue_by_market
 from .plans.revenue import revenue_report as _revenue_report
 from .session import job_dir, work_root
 from .sources import load as source_jobs
-from .sources.snapshots import next_snapshot
+from .sources.snapshots import next_snapshot, whole_table
 from .sources.tables import load, read_table, table_pattern
 from .streaming import jobs as stream_jobs
 
@@ -407,7 +407,7 @@ def apply_grid_patch(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     """The cells after the patch, written as a new snapshot beside the cells read."""
     r = grid_refresh(spark, root, as_of)
     path = next_snapshot(spark, job_dir(spark, "apply_grid_patch", root, as_of) + "/cells")
-    r.new_cells.hint("rebalance", "sheet_id").write.mode("overwrite").partitionBy("sheet_id").parquet(path)
+    whole_table(r.new_cells.hint("rebalance", "sheet_id"), "sheet_id").parquet(path)
     return refresh.read_snapshot(spark, path)
 
 
@@ -469,9 +469,8 @@ def grid_wide_export(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     cells = refresh_grids(spark, root, as_of)
     rows = refresh.wide_rows(cells)
     out = next_snapshot(spark, job_dir(spark, "grid_wide_export", root, as_of))
-    (rows.select("sheet_id", F.concat(F.col("row_no").cast("string"), F.lit("\t"), "line")
-                 .alias("value"))
-     .write.mode("overwrite").partitionBy("sheet_id").text(out))
+    numbered = F.concat(F.col("row_no").cast("string"), F.lit("\t"), "line")
+    whole_table(rows.select("sheet_id", numbered.alias("value")), "sheet_id").text(out)
     return rows.select("sheet_id", "row_no", "line")
 
 
@@ -543,6 +542,13 @@ def stream_feed_latest(spark: SparkSession, root: str) -> DataFrame:
     return stream_jobs.run_feed_latest(spark, table_pattern(root, "report_feed"), out)
 
 
+def merge_stream_batches(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Bring the streamed tables up to date and merge their finished batches into base tables."""
+    return stream_jobs.merge_streams(
+        spark, table_pattern(root, "store_transaction"), table_pattern(root, "report_feed"),
+        read_table(spark, root, "users_data"), job_dir(spark, "merge_stream_batches", root), files_per_batch)
+
+
 # ---------------------------------------------------------------- models
 
 

@@ -22,7 +22,7 @@ from .. import DEFAULT_AS_OF
 from ..functions.dates import as_date, period_start
 from ..functions.numbers import text_to_double
 from ..sources import files, jdbc
-from ..sources.snapshots import next_snapshot
+from ..sources.snapshots import next_snapshot, whole_table
 from ..sources.tables import Sources
 from .payers import PAYERS_METRICS, payers_report
 from .revenue import REVENUE_METRICS, revenue_report
@@ -145,6 +145,6 @@ def store_report(spark: SparkSession, report: DataFrame, base: str, name: str) -
 def store_pack(spark: SparkSession, pack: DataFrame, path: str) -> DataFrame:
     """Persist the metrics table as a new snapshot by report and return the stored rows."""
     path = next_snapshot(spark, path)
-    pack.write.mode("overwrite").partitionBy("report").parquet(path)
+    whole_table(pack, "report").parquet(path)
     columns = ("report", "dt", "region", "metric", "value")
     return spark.read.schema(pack.select(*columns).schema).parquet(path).select(*columns)

@@ -18,7 +18,7 @@ from ..operators import grid as G
 from ..operators.feed import DEDUPE_LAST_WINS_SQL, dedupe_last_wins
 from ..operators.joins import pair_with_all
 from ..sources.tables import Sources
-from ..sources.snapshots import next_snapshot
+from ..sources.snapshots import next_snapshot, whole_table
 from .pack import REPORTS, read_sql_reports, report_pack, report_pack_with_sql
 
 
@@ -237,8 +237,7 @@ def write_refresh(spark: SparkSession, refresh: GridRefresh, out: str,
         if carried is not None:
             cells = cells.unionByName(carried.select(cells.columns))
         # One file per sheet, unless a sheet is large enough to be split.
-        (cells.hint("rebalance", "sheet_id").write.mode("overwrite")
-         .partitionBy("sheet_id").parquet(snapshot))
+        whole_table(cells.hint("rebalance", "sheet_id"), "sheet_id").parquet(snapshot)
     refresh.summary().write.mode("overwrite").parquet(summary_path)
     return {"changed": changed, "snapshot": snapshot if changed else None,
             "summary": summary_path}

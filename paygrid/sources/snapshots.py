@@ -8,7 +8,7 @@ number. Writing a new snapshot never touches the one being read.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from . import files
 
@@ -38,3 +38,12 @@ def next_snapshot(spark: SparkSession, table: str) -> str:
     """Path for a new snapshot numbered after every committed one."""
     ids = snapshot_ids(spark, table)
     return snapshot_path(table, (ids[-1] + 1) if ids else 0)
+
+
+def whole_table(df: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """A writer for a snapshot split into folders by column, which marks it as committed.
+
+    A session may replace single partitions by default; such writes leave no
+    marker, so a snapshot always replaces its whole folder.
+    """
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)

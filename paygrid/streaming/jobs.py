@@ -56,34 +56,56 @@ def feed_latest_updates(feed_stream: DataFrame) -> DataFrame:
                     F.col("best.loaded_at").alias("loaded_at")))
 
 
+DAILY_REVENUE_KEYS = ["dt", "region"]
+FIRST_PAY_DAY_KEYS = ["userid"]
+FEED_KEYS = ["report", "dt", "region", "metric"]
+
+
+def keep_current(spark: SparkSession, updates: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Bring the table under ``out`` up to date with a stream's updates and return it."""
+    sink.run_to_table(updates, f"{out}/table", f"{out}/checkpoint")
+    return sink.read_table(spark, f"{out}/table", keys, updates)
+
+
 def run_daily_revenue(spark: SparkSession, store_path: str, users: DataFrame,
                       out: str) -> DataFrame:
     """Keep the daily cash table under ``out`` current with the store stream."""
     source = sink.stream_source(spark, store_path, SCHEMAS["store_transaction"])
-    updates = daily_cash_updates(source, users)
-    sink.run_to_table(updates, f"{out}/table", f"{out}/checkpoint")
-    return sink.read_table(spark, f"{out}/table", ["dt", "region"], _empty_like(spark, updates))
+    return keep_current(spark, daily_cash_updates(source, users), DAILY_REVENUE_KEYS, out)
 
 
 def run_first_pay_day(spark: SparkSession, store_path: str, out: str) -> DataFrame:
     """Keep each user's first and last pay day under ``out`` current with the store stream."""
     source = sink.stream_source(spark, store_path, SCHEMAS["store_transaction"])
-    updates = first_pay_day_updates(source)
-    sink.run_to_table(updates, f"{out}/table", f"{out}/checkpoint")
-    return sink.read_table(spark, f"{out}/table", ["userid"], _empty_like(spark, updates))
+    return keep_current(spark, first_pay_day_updates(source), FIRST_PAY_DAY_KEYS, out)
 
 
 def run_feed_latest(spark: SparkSession, feed_path: str, out: str) -> DataFrame:
     """Keep the latest value of each fed metric under ``out`` current with the feed stream."""
     source = sink.stream_source(spark, feed_path, SCHEMAS["report_feed"])
-    updates = feed_latest_updates(source)
-    keys = ["report", "dt", "region", "metric"]
-    sink.run_to_table(updates, f"{out}/table", f"{out}/checkpoint")
-    return sink.read_table(spark, f"{out}/table", keys, _empty_like(spark, updates))
-
-
-def _empty_like(spark: SparkSession, streaming_df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], streaming_df.schema)
+    return keep_current(spark, feed_latest_updates(source), FEED_KEYS, out)
+
+
+def merge_streams(spark: SparkSession, store_path: str, feed_path: str, users: DataFrame, out: str,
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Bring the three streamed tables under ``out`` up to date and merge their batches.
+
+    Returns ``table_name, base_rows, pending_batches``: the rows of each base
+    table and the batches still to be read besides it.
+    """
+    store, feed = (sink.stream_source(spark, path, SCHEMAS[name], files_per_batch)
+                   for path, name in ((store_path, "store_transaction"), (feed_path, "report_feed")))
+    counts = []
+    for name, updates, keys in (
+            ("stream_daily_revenue", daily_cash_updates(store, users), DAILY_REVENUE_KEYS),
+            ("stream_first_pay_day", first_pay_day_updates(store), FIRST_PAY_DAY_KEYS),
+            ("stream_feed_latest", feed_latest_updates(feed), FEED_KEYS)):
+        keep_current(spark, updates, keys, f"{out}/{name}")
+        table = f"{out}/{name}/table"
+        base = sink.merge_batches(spark, table, keys, updates)
+        pending = len(sink.pending_batches(spark, table, sink.merged_up_to(spark, table)))
+        counts.append((name, base.count(), pending))
+    return spark.createDataFrame(counts, "table_name string, base_rows long, pending_batches long")
 
 
 # Final state of each stream after the whole table arrived, in SQL, as test oracles.

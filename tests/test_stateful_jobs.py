@@ -13,6 +13,7 @@ from paygrid.plans import backfill, history, pack
 from paygrid.plans.payers import payers_full_history
 from paygrid.sources.tables import SCHEMAS, load
 from paygrid.streaming import jobs as stream_jobs
+from paygrid.streaming import sink
 
 
 def _store_rows(spark, rows):
@@ -69,6 +70,47 @@ def test_stream_first_pay_day_moves_back_for_late_rows(spark, tmp_path):
     assert got == {7: (dt.date(2024, 2, 1), dt.date(2024, 3, 6), 3)}
 
 
+def test_merged_batches_read_the_same(spark, tmp_path):
+    # Made-up store rows in one file per batch; users pay again in later batches.
+    inbox, out = tmp_path / "store", str(tmp_path / "out")
+    inbox.mkdir()
+    table, keys = f"{out}/table", stream_jobs.FIRST_PAY_DAY_KEYS
+    updates = stream_jobs.first_pay_day_updates(
+        sink.stream_source(spark, str(inbox), SCHEMAS["store_transaction"], files_per_batch=1))
+
+    def arrive(days: range) -> None:
+        for day in days:
+            rows = [_row(user, "1.00", dt.datetime(2024, 3, day)) for user in (day % 3, 100 + day)]
+            _store_rows(spark, rows).coalesce(1).write.parquet(str(inbox / f"day={day}"))
+
+    def read() -> list:
+        return sorted(map(tuple, sink.read_table(spark, table, keys, updates).collect()))
+
+    def pending() -> int:
+        return len(sink.pending_batches(spark, table, sink.merged_up_to(spark, table)))
+
+    arrive(range(1, 11))
+    stream_jobs.keep_current(spark, updates, keys, out)
+    before = read()
+    assert pending() == 10 and len(before) == 13
+    assert sorted(map(tuple, sink.merge_batches(spark, table, keys, updates).collect())) == before == read()
+    assert pending() == 0
+    written = sorted(Path(f"{table}-base").rglob("*"))
+    sink.merge_batches(spark, table, keys, updates)
+    assert sorted(Path(f"{table}-base").rglob("*")) == written
+    # The stream goes on, and a merge that stopped before it committed is ignored and done again.
+    arrive(range(11, 14))
+    stream_jobs.keep_current(spark, updates, keys, out)
+    everything = spark.read.schema(SCHEMAS["store_transaction"]).option("recursiveFileLookup", "true").parquet(str(inbox))
+    expected = sorted(map(tuple, stream_jobs.first_pay_day_updates(everything).collect()))
+    assert pending() == 3 and read() == expected
+    sink.merge_batches(spark, table, keys, updates)
+    (Path(f"{table}-base") / "upto=000000000012" / "_SUCCESS").unlink()
+    assert pending() == 3 and read() == expected
+    sink.merge_batches(spark, table, keys, updates)
+    assert pending() == 0 and read() == expected
+
+
 def test_payers_backfill_resumes_missing_months(spark, sf001, tmp_path):
     src = load(spark, sf001, grids=False)
     out = str(tmp_path / "payers")
