@@ -12,26 +12,30 @@ most toxic passage, so a short outburst in a long text isn't diluted. A
 logistic curve turns the two into a probability; it is fitted on texts whose
 words the models had not counted.
 
-All labelled texts are counted, by Spark aggregations. The finished model has
-an entry for each different word beginning and is sent to every worker, so it
-grows with the vocabulary.
+All labelled texts are counted, by Spark aggregations, and the finished model
+is a table that stays one: it has a row for each different word beginning and
+grows with the vocabulary. Each different word of the texts is scored once,
+next to the part of the model that shares its first letters. Only words that
+are clearly likelier in toxic texts are evidence; these few go to the texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .tables import stored, texts
-from .words import Growing, WordTable, chunks, mix
+from .words import WordTable, mix
 
 ORDERS = (12, 10, 8, 6, 4, 2, 1)  # letters looked at together: by class, then by the shared model
 TOXIC_SHARE = 0.01  # expected share of toxic expressions in a toxic text
@@ -40,9 +44,13 @@ PASSAGE_WORDS = 40
 MOST_DRAWN = 2000  # texts per class that the curve is fitted on
 MOST_SENT = 5_000_000  # labels sent to every executor
 GRAMS_AT_ONCE = 100_000
+MARKS = "evidence found so far"
 THRESHOLD = 0.7
 LONGEST = ORDERS[0]
 PAD = " " * (LONGEST - 1)
+HEAD = 3  # first letters by which words and model meet
+LEAST_EVIDENCE = 0.02  # of a word, as a log-likelihood ratio of mixed texts
+WORDS_SENT = 1_000_000  # words of evidence sent to the texts in one pass
 CLASSES = ("ordinary", "toxic")
 HALVES, ALL = (0, 1), 2  # parts of the labelled texts that have a model of their own
 PARTS = (*HALVES, ALL)
@@ -62,15 +70,15 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
 
 
-def grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each letter of each word: hash of its context, hash of context and letter, word number.
+def grams(pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each letter of each piece: hash of its context, hash of context and letter, piece number.
 
     The context is the ``LONGEST - 1`` characters before the letter; blanks
-    stand before a word and one ends it.
+    stand before a piece.
     """
-    codes = _codes("".join(f"{PAD}{w} " for w in words))
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    owner = np.repeat(np.arange(len(words)), sizes)
+    codes = _codes("".join(f"{PAD}{p}" for p in pieces))
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    owner = np.repeat(np.arange(len(pieces)), sizes)
     at = np.arange(len(owner)) + (owner + 1) * len(PAD)
     return *_hashes([codes[at - back] for back in range(len(PAD), -1, -1)]), owner
 
@@ -88,6 +96,15 @@ def _get(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, default: float)
     return np.where(found[at] == keys, values[at], default)
 
 
+def _forgetful(run):
+    """``run`` in a worker that first forgets the words that other jobs left there."""
+    def start(batches: Iterator) -> Iterator:
+        WordTable.release()
+        return run(batches)
+
+    return start
+
+
 def count_words(labelled: DataFrame) -> DataFrame:
     """``word`` and how often each class of each half has it, from rows ``text, toxic, half``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,7 +117,7 @@ def count_words(labelled: DataFrame) -> DataFrame:
                                     "n": list(counts.values())})
 
     found = labelled.select("text", "toxic", "half").mapInPandas(
-        run, "word string, half int, toxic int, n long")
+        _forgetful(run), "word string, half int, toxic int, n long")
     return found.groupBy("word").agg(*[
         F.sum(F.when((F.col("half") == half) & (F.col("toxic") == toxic), F.col("n")).otherwise(0))
         .alias(f"{name}{half}") for half in HALVES for toxic, name in enumerate(CLASSES)])
@@ -143,8 +160,8 @@ def _pair_backoff(pairs: pd.DataFrame, part: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _ratios(codes: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray,
-            pairs: tuple[np.ndarray, np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Hashes and log-likelihood ratios of contexts, and of the distinct letters in context ``codes``.
+            pairs: tuple[np.ndarray, np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, hash and log-likelihood ratio of each context, and of the distinct letters in context ``codes``.
 
     In the shared model a letter counts once for each different context of the
     next longer order that it follows.
@@ -165,12 +182,18 @@ def _ratios(codes: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray,
         own = np.maximum(counts - DISCOUNT, 0) / np.maximum(seen[before], 1)
         ratio += sign * np.log(own + left[before] * backoff)
         spare += sign * np.log(left)
-    return [(places, spare), (keys, ratio)]
+    return [(_first_seen(before), places, spare), (np.arange(len(keys)), keys, ratio)]
+
+
+def _together(beginning: str) -> int:
+    """Number of the words and of the part of the model that begin like this; -1 where all need it."""
+    return -1 if len(beginning) < HEAD else crc32(beginning[:HEAD].encode("utf-8", "surrogatepass"))
 
 
 def letter_ratios(counts: DataFrame) -> DataFrame:
-    """``part, letter, key, ratio``: the word model of each part, of contexts and of letters in context.
+    """``part, head, key, ratio``: the word model of each part, of contexts and of letters in context.
 
+    ``head`` stands for the first letters of the gram or context.
     All orders from four letters up look at three letters or more before the
     letter, so grams that agree in those are worked on together, apart from
     all others. Only the pairs of letters, which are few, are needed everywhere.
@@ -184,80 +207,163 @@ def letter_ratios(counts: DataFrame) -> DataFrame:
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         codes, out = _codes("".join(rows["gram"])).reshape(-1, LONGEST), []
+        heads = [np.array([_together(gram[:end].lstrip(" ")) for gram in rows["gram"]]) for end in (-1, LONGEST)]
         by_half = [[rows[f"{name}{half}"].to_numpy() for name in CLASSES] for half in HALVES]
         for part, (ordinary, toxic) in enumerate([*by_half, [sum(x) for x in zip(*by_half)]]):
             own = np.flatnonzero(ordinary + toxic)
             if len(own):
                 found = _ratios(codes[own], ordinary[own], toxic[own], sent.value[part])
-                out += [pd.DataFrame({"part": part, "letter": bool(letter), "key": keys.view(np.int64),
-                                      "ratio": ratio}) for letter, (keys, ratio) in enumerate(found)]
+                out += [pd.DataFrame({"part": part, "head": head[own[at]], "key": keys.view(np.int64), "ratio": ratio})
+                        for head, (at, keys, ratio) in zip(heads, found)]
         return pd.concat(out)
 
     groups = counts.count() // GRAMS_AT_ONCE + 1
     together = F.pmod(F.xxhash64(F.substring("gram", LONGEST - 3, 3)), F.lit(groups))
     return counts.groupBy(together.alias("together")).applyInPandas(
-        run, "part int, letter boolean, key long, ratio float")
+        run, "part int, head long, key long, ratio float")
 
 
-@dataclass
-class WordModel:
-    """Log-likelihood ratios (toxic against ordinary) of letters in context."""
-
-    letters: tuple[np.ndarray, np.ndarray]
-    contexts: tuple[np.ndarray, np.ndarray]
-
-    @classmethod
-    def of(cls, ratios: DataFrame, part: int) -> WordModel:
-        """The model of one part of the labelled texts."""
-        tables = []
-        for letter in (True, False):
-            found = ratios.filter((F.col("part") == part) & (F.col("letter") == letter)).select(
-                "key", "ratio").toArrow()
-            keys = found["key"].to_numpy().view(np.uint64)
-            order = np.argsort(keys)
-            tables.append((keys[order], found["ratio"].to_numpy()[order]))
-        return cls(*tables)
-
-    def score(self, words: list[str]) -> np.ndarray:
-        """Log-likelihood ratio of each word between a toxic and an ordinary text.
-
-        Most words of a toxic text are ordinary, so the toxic side is a mixture.
-        """
-        context, letter, owner = grams(words)
-        ratio = _get(self.letters, letter, np.nan)
-        new = np.flatnonzero(np.isnan(ratio))
-        ratio[new] = _get(self.contexts, context[new], 0.0)
-        toxic = np.exp(np.minimum(np.bincount(owner, ratio, len(words)), 30))
-        return np.log(1 - TOXIC_SHARE + TOXIC_SHARE * toxic)
-
-
-class TextScorer:
-    """Features of texts under one model, scoring each distinct word once per worker."""
-
-    def __init__(self, model: WordModel):
-        self.model = model
-        self._clear()
-        self.words = WordTable(lambda new: self.values.extend(model.score(new)), self._clear)
-
-    def _clear(self) -> None:
-        self.values = Growing(np.float64)
-
-    def features(self, texts: list[str]) -> np.ndarray:
-        """Per text: mean ratio of its words, and that of its most toxic passage."""
-        out = np.zeros((len(texts), 2))
-        for start, end in chunks(texts):
-            split = [text.lower().split() for text in texts[start:end]]
-            found = self.words.lookup([w for words in split for w in words])
-            ratios = self.values.data[found]
-            at = 0
-            for i, words in enumerate(split, start):
-                if not words:
-                    continue
-                run = np.concatenate([[0.0], np.cumsum(ratios[at:at + len(words)])])
-                at += len(words)
-                width = min(PASSAGE_WORDS, len(words))
-                out[i] = run[-1] / len(words), (run[width:] - run[:-width]).max() / PASSAGE_WORDS
-        return out
+def distinct_words(docs: DataFrame, *columns: str) -> DataFrame:
+    """``word`` and the named columns: each different word of the texts once, lower-cased."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, rows in batch.groupby(list(columns)) if columns else [((), batch)]:
+                found: set[str] = set()
+                for text in rows["text"]:
+                    found.update(text.lower().split())
+                yield pd.DataFrame({"word": list(found), **dict(zip(columns, key))})
+
+    schema = ", ".join(["word string", *[f"{c} int" for c in columns]])
+    return docs.select("text", *columns).mapInPandas(_forgetful(run), schema).distinct()
+
+
+def word_ratios(words: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``part, word, ratio``: each word's log-likelihood ratio under the model of its ``part``.
+
+    All letters of a word but those far behind share its first letters with
+    their grams, so a word meets only that part of the model. The letters of
+    long words whose gram doesn't reach the beginning go apart, each with its
+    gram. What belongs to shorter beginnings is needed by all: pairs of
+    letters at most, which are few.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for part, word, number in zip(batch["part"], batch["word"], batch["number"]):
+                whole = f"{word} "
+                rows.append((part, number, word, whole[:LONGEST]))
+                rows += [(part, number, None, whole[end - LONGEST:end]) for end in range(LONGEST + 1, len(whole) + 1)]
+                if len(rows) > GRAMS_AT_ONCE:
+                    yield _pieces(rows)
+                    rows = []
+            yield _pieces(rows)
+
+    def _pieces(rows: list[tuple]) -> pd.DataFrame:
+        found = pd.DataFrame(rows, columns=["part", "number", "word", "piece"])
+        return found.assign(head=[_together(p) for p in found["piece"]])
+
+    pieces = words.select("part", "word", F.xxhash64("word").alias("number")).mapInPandas(
+        cut, "part int, number long, word string, piece string, head long")
+    shared = ratios.filter("head = -1").toPandas()
+    tables = {part: _lookup(own) for part, own in shared.groupby("part")}
+    sent = words.sparkSession.sparkContext.broadcast(tables)
+    nothing = np.zeros(0, np.uint64), np.zeros(0, np.float32)
+
+    def run(pieces: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for part, own in pieces.groupby("part"):
+            context, letter, owner = grams(own["piece"].tolist())
+            near, common = _lookup(model[model["part"] == part]), sent.value.get(part, nothing)
+
+            def known(keys: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+                found = _get(near, keys, np.nan)
+                found = np.where(np.isnan(found), _get(common, keys, np.nan), found)
+                return np.where(np.isnan(found), otherwise, found)
+
+            ratio = known(letter, known(context, 0.0))
+            # Of a piece from within a word only the last letter is asked for.
+            last = np.append(owner[1:] != owner[:-1], True) if len(owner) else np.zeros(0, bool)
+            ratio = np.where(last | own["word"].notna().to_numpy()[owner], ratio, 0)
+            out.append(own[["part", "number", "word"]].assign(ratio=np.bincount(owner, ratio, len(own))))
+        return pd.concat(out) if out else pd.DataFrame(columns=["part", "number", "word", "ratio"])
+
+    groups = ratios.count() // (4 * GRAMS_AT_ONCE) + 1
+    group = F.pmod("head", F.lit(groups))
+    found = pieces.groupBy(group.alias("group")).cogroup(
+        ratios.filter("head != -1").groupBy(group.alias("group"))).applyInPandas(
+            run, "part int, number long, word string, ratio double")
+    return found.groupBy("part", "number").agg(F.max("word").alias("word"), F.sum("ratio").alias("ratio")).select(
+        "part", "word", "ratio")
+
+
+def _lookup(model: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    keys = model["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], model["ratio"].to_numpy(np.float32)[order]
+
+
+def evidence(words: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``part, word, value``: the words that are clearly likelier in toxic texts, and how much they tell.
+
+    Most words of a toxic text are ordinary, so the toxic side is a mixture.
+    """
+    toxic = F.exp(F.least(F.col("ratio"), F.lit(30.0)))
+    value = F.log(F.lit(1 - TOXIC_SHARE) + F.lit(TOXIC_SHARE) * toxic)
+    return stored(word_ratios(words, ratios).select("part", "word", value.cast("float").alias("value"))
+                  .filter(F.col("value") >= LEAST_EVIDENCE), "evidence")
+
+
+def text_features(at: np.ndarray, values: np.ndarray, n: int) -> tuple[float, float]:
+    """Mean evidence of a text's ``n`` words, and that of its most toxic passage, from the words that have any."""
+    if not len(at):
+        return 0.0, 0.0
+    run = np.concatenate([[0.0], np.cumsum(values)])
+    ends = np.searchsorted(at, at + PASSAGE_WORDS)
+    return run[-1] / n, (run[ends] - run[:-1]).max() / PASSAGE_WORDS
+
+
+def _with_features(docs: DataFrame, words: DataFrame, finish: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+                   schema: StructType | str) -> DataFrame:
+    """``finish(rows, features)`` for all rows of ``docs``, whose texts are looked up in ``words``.
+
+    ``words`` (``word, value``) go to the texts, which stay where they are: at
+    most ``WORDS_SENT`` or so in one pass, and what a pass finds is kept with
+    the row for the next one.
+    """
+    passes = words.count() // WORDS_SENT + 1
+    for number in range(passes):
+        own = words.filter(F.pmod(F.xxhash64("word"), F.lit(passes)) == number).select("word", "value").toArrow()
+        sent = docs.sparkSession.sparkContext.broadcast(dict(zip(own["word"].to_pylist(), own["value"].to_pylist())))
+
+        def run(batches: Iterator[pa.RecordBatch], sent=sent, number=number) -> Iterator[pa.RecordBatch]:
+            WordTable.release()
+            for batch in batches:
+                found = []
+                for i, text in enumerate(batch.column("text").to_pylist()):
+                    split = (text or "").lower().split()
+                    values = np.fromiter(map(sent.value.get, split, repeat(0.0)), np.float64, len(split))
+                    at = np.flatnonzero(values)
+                    values = values[at]
+                    if number:
+                        earlier = batch.column(MARKS)[i].as_py()
+                        at = np.concatenate([at, np.array([m["at"] for m in earlier], np.int64)])
+                        values = np.concatenate([values, [m["value"] for m in earlier]])
+                        order = np.argsort(at)
+                        at, values = at[order], values[order]
+                    found.append((at, values, len(split)))
+                rows = batch.drop_columns([MARKS]) if number else batch
+                if number == passes - 1:
+                    yield finish(rows, np.array([text_features(*f) for f in found]).reshape(-1, 2))
+                else:
+                    marks = [[{"at": a, "value": v} for a, v in zip(at.tolist(), values.tolist())] for at, values, _ in found]
+                    yield rows.append_column(MARKS, pa.array(marks, pa.list_(pa.struct(
+                        [("at", pa.int64()), ("value", pa.float64())]))))
+
+        if number == passes - 1:
+            return docs.mapInArrow(run, schema)
+        plain = docs.drop(MARKS).schema
+        docs = stored(docs.mapInArrow(run, StructType(plain.fields).add(MARKS, "array<struct<at:bigint,value:double>>")),
+                      "marked")
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> np.ndarray:
@@ -280,19 +386,18 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1)
 
 @dataclass
 class ToxicityModel:
-    """Fitted word model and the curve that turns text features into a probability."""
+    """The word model, as a table, and the curve that turns text features into a probability."""
 
-    words: WordModel
+    ratios: DataFrame
     curve: np.ndarray
 
-    @cached_property
-    def scorer(self) -> TextScorer:
-        """Kept with the model, so tasks of one worker share the words scored so far."""
-        return TextScorer(self.words)
+    def evidence(self, docs: DataFrame) -> DataFrame:
+        """The words of the texts that point to toxicity."""
+        return evidence(distinct_words(docs).withColumn("part", F.lit(ALL)), self.ratios.filter(F.col("part") == ALL))
+
 
-    def probability(self, texts: list[str]) -> np.ndarray:
-        logit = self.scorer.features(texts) @ self.curve[:-1] + self.curve[-1]
-        return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+def probability(features: np.ndarray, curve: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(features @ curve[:-1] + curve[-1], -30, 30)))
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_DRAWN) -> ToxicityModel | None:
@@ -320,9 +425,11 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_DRAWN) -> ToxicityM
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000))
     share = F.when(F.col("toxic") == 1, most / counts[1]).otherwise(most / counts[0])
     drawn = _with_texts(found, single.filter(draw < share * 1_000_000))
-    rows = [row for half in HALVES for row in _features(drawn.filter(F.col("half") == half), WordModel.of(ratios, 1 - half))]
-    features = np.array([[r["whole"], r["passage"]] for r in rows]).reshape(-1, 2)
-    return ToxicityModel(WordModel.of(ratios, ALL), fit_logistic(features, np.array([r["toxic"] for r in rows])))
+    drawn = stored(drawn.select("toxic", "text", (1 - F.col("half")).alias("part")), "drawn")
+    words = evidence(distinct_words(drawn, "part"), ratios.filter(F.col("part") != ALL))
+    rows = pd.concat([_features(drawn.filter(F.col("part") == half), words.filter(F.col("part") == half))
+                      for half in HALVES])
+    return ToxicityModel(ratios, fit_logistic(rows[["whole", "passage"]].to_numpy(), rows["toxic"].to_numpy()))
 
 
 def _with_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -331,18 +438,13 @@ def _with_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(labels) if labels.count() <= MOST_SENT else labels, "doc_id")
 
 
-def _features(drawn: DataFrame, model: WordModel) -> list[Row]:
-    """``toxic`` and the two features of each text under a model that hasn't counted it."""
-    sent = drawn.sparkSession.sparkContext.broadcast(ToxicityModel(model, np.zeros(3)))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            whole, passage = sent.value.scorer.features(batch["text"].tolist()).T
-            yield pd.DataFrame({"toxic": batch["toxic"], "whole": whole, "passage": passage})
+def _features(drawn: DataFrame, words: DataFrame) -> pd.DataFrame:
+    """``toxic`` and the two features of each text."""
+    def finish(rows: pa.RecordBatch, features: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([rows.column("toxic"), *map(pa.array, features.T.copy())],
+                                          names=["toxic", "whole", "passage"])
 
-    rows = drawn.select("toxic", "text").mapInPandas(run, "toxic int, whole double, passage double").collect()
-    sent.destroy()
-    return rows
+    return _with_features(drawn, words, finish, "toxic int, whole double, passage double").toPandas()
 
 
 def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -353,14 +455,13 @@ def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """
     if model is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    curve, rows = model.curve, texts(docs)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "score": sent.value.probability(batch["text"].tolist())})
+    def finish(rows: pa.RecordBatch, features: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(probability(features, curve))],
+                                          names=["doc_id", "score"])
 
-    return texts(docs).mapInPandas(run, "doc_id long, score double")
+    return _with_features(rows, model.evidence(rows), finish, "doc_id long, score double")
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -376,11 +477,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float =
     """
     if model is None:
         return docs
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    curve = model.curve
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [text or "" for text in batch.column("text").to_pylist()]
-            yield batch.filter(pa.array(sent.value.probability(found) < threshold))
+    def finish(rows: pa.RecordBatch, features: np.ndarray) -> pa.RecordBatch:
+        return rows.filter(pa.array(probability(features, curve) < threshold))
 
-    return docs.mapInArrow(run, docs.schema)
+    return _with_features(docs, model.evidence(texts(docs)), finish, docs.schema)

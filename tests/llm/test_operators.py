@@ -223,7 +223,9 @@ def test_toxicity_counts_every_labelled_text(spark):
              i % 2) for i in range(120)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit(docs, docs, most=15)
-    assert model.words.score(insults).min() > model.words.score(unknown).max()
+    words = spark.createDataFrame([(toxicity.ALL, w) for w in insults + unknown], "part int, word string")
+    ratios = {r["word"]: r["ratio"] for r in toxicity.word_ratios(words, model.ratios).collect()}
+    assert min(ratios[w] for w in insults) > max(ratios[w] for w in unknown)
 
 
 def test_quality_leans_on_the_site_where_the_text_is_silent(spark):
