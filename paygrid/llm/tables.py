@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage: a lost executor costs a read, not a recomputation,
     and the planner sees the table's true size.
     """
-    path = f"{work_root(df.sparkSession)}/paygrid-llm/{label}-{uuid4().hex}"
+    return stored_for_now(df, label)[0]
+
+
+def stored_for_now(df: DataFrame, label: str) -> tuple[DataFrame, Callable[[], None]]:
+    """As :func:`stored`, with a function that removes the folder once nothing reads it any more."""
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/paygrid-llm/{label}-{uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def remove() -> None:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), remove
 
 
 def texts(docs: DataFrame, *columns: str) -> DataFrame:

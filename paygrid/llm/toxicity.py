@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .tables import stored, texts
+from .tables import stored, stored_for_now, texts
 from .words import WordTable, mix
 
 ORDERS = (12, 10, 8, 6, 4, 2, 1)  # letters looked at together: by class, then by the shared model
@@ -53,7 +53,6 @@ LEAST_EVIDENCE = 0.02  # of a word, as a log-likelihood ratio of mixed texts
 WORDS_SENT = 1_000_000  # words of evidence sent to the texts in one pass
 CLASSES = ("ordinary", "toxic")
 HALVES, ALL = (0, 1), 2  # parts of the labelled texts that have a model of their own
-PARTS = (*HALVES, ALL)
 LETTER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -190,8 +189,8 @@ def _together(beginning: str) -> int:
     return -1 if len(beginning) < HEAD else crc32(beginning[:HEAD].encode("utf-8", "surrogatepass"))
 
 
-def letter_ratios(counts: DataFrame) -> DataFrame:
-    """``part, head, key, ratio``: the word model of each part, of contexts and of letters in context.
+def letter_ratios(counts: DataFrame, parts: tuple[int, ...]) -> DataFrame:
+    """``part, head, key, ratio``: the word models of ``parts``, of contexts and of letters in context.
 
     ``head`` stands for the first letters of the gram or context.
     All orders from four letters up look at three letters or more before the
@@ -202,14 +201,16 @@ def letter_ratios(counts: DataFrame) -> DataFrame:
     fours = counts.groupBy(F.substring("gram", -4, 4).alias("four")).agg(
         *[F.max(h).cast("int").alias(f"n{half}") for half, h in zip(HALVES, held)], F.lit(1).alias(f"n{ALL}"))
     pairs = fours.groupBy(F.substring("four", 3, 2).alias("pair")).agg(
-        *[F.sum(f"n{part}").alias(f"n{part}") for part in PARTS]).toPandas()
-    sent = counts.sparkSession.sparkContext.broadcast([_pair_backoff(pairs, part) for part in PARTS])
+        *[F.sum(f"n{part}").alias(f"n{part}") for part in parts]).toPandas()
+    sent = counts.sparkSession.sparkContext.broadcast({part: _pair_backoff(pairs, part) for part in parts})
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         codes, out = _codes("".join(rows["gram"])).reshape(-1, LONGEST), []
         heads = [np.array([_together(gram[:end].lstrip(" ")) for gram in rows["gram"]]) for end in (-1, LONGEST)]
         by_half = [[rows[f"{name}{half}"].to_numpy() for name in CLASSES] for half in HALVES]
-        for part, (ordinary, toxic) in enumerate([*by_half, [sum(x) for x in zip(*by_half)]]):
+        by_part = [*by_half, [sum(x) for x in zip(*by_half)]]
+        for part in parts:
+            ordinary, toxic = by_part[part]
             own = np.flatnonzero(ordinary + toxic)
             if len(own):
                 found = _ratios(codes[own], ordinary[own], toxic[own], sent.value[part])
@@ -237,32 +238,37 @@ def distinct_words(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select("text", *columns).mapInPandas(_forgetful(run), schema).distinct()
 
 
-def word_ratios(words: DataFrame, ratios: DataFrame) -> DataFrame:
+def word_ratios(words: DataFrame, ratios: DataFrame, least: float = -np.inf) -> DataFrame:
     """``part, word, ratio``: each word's log-likelihood ratio under the model of its ``part``.
 
     All letters of a word but those far behind share its first letters with
     their grams, so a word meets only that part of the model. The letters of
     long words whose gram doesn't reach the beginning go apart, each with its
     gram. What belongs to shorter beginnings is needed by all: pairs of
-    letters at most, which are few.
+    letters at most, which are few. Words below ``least`` may be left out.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for part, word, number in zip(batch["part"], batch["word"], batch["number"]):
                 whole = f"{word} "
-                rows.append((part, number, word, whole[:LONGEST]))
-                rows += [(part, number, None, whole[end - LONGEST:end]) for end in range(LONGEST + 1, len(whole) + 1)]
+                if len(whole) <= LONGEST:
+                    rows.append((part, None, word, None, _together(whole)))
+                    continue
+                rows.append((part, number, word, whole[:LONGEST], _together(whole)))
+                rows += [(part, number, None, whole[end - LONGEST:end], _together(whole[end - LONGEST:end]))
+                         for end in range(LONGEST + 1, len(whole) + 1)]
                 if len(rows) > GRAMS_AT_ONCE:
                     yield _pieces(rows)
                     rows = []
             yield _pieces(rows)
 
     def _pieces(rows: list[tuple]) -> pd.DataFrame:
-        found = pd.DataFrame(rows, columns=["part", "number", "word", "piece"])
-        return found.assign(head=[_together(p) for p in found["piece"]])
+        return pd.DataFrame(rows, columns=["part", "number", "word", "piece", "head"]).astype({"number": "Int64"})
 
-    pieces = words.select("part", "word", F.xxhash64("word").alias("number")).mapInPandas(
+    # Numbers below 2 ** 52 survive the way through doubles that pandas takes for columns with nulls.
+    number = F.shiftright(F.xxhash64("word"), 12).alias("number")
+    pieces = words.select("part", "word", number).mapInPandas(
         cut, "part int, number long, word string, piece string, head long")
     shared = ratios.filter("head = -1").toPandas()
     tables = {part: _lookup(own) for part, own in shared.groupby("part")}
@@ -272,7 +278,7 @@ def word_ratios(words: DataFrame, ratios: DataFrame) -> DataFrame:
     def run(pieces: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         out = []
         for part, own in pieces.groupby("part"):
-            context, letter, owner = grams(own["piece"].tolist())
+            context, letter, owner = grams(own["piece"].fillna(own["word"] + " ").tolist())
             near, common = _lookup(model[model["part"] == part]), sent.value.get(part, nothing)
 
             def known(keys: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
@@ -284,7 +290,8 @@ def word_ratios(words: DataFrame, ratios: DataFrame) -> DataFrame:
             # Of a piece from within a word only the last letter is asked for.
             last = np.append(owner[1:] != owner[:-1], True) if len(owner) else np.zeros(0, bool)
             ratio = np.where(last | own["word"].notna().to_numpy()[owner], ratio, 0)
-            out.append(own[["part", "number", "word"]].assign(ratio=np.bincount(owner, ratio, len(own))))
+            found = own[["part", "number", "word"]].assign(ratio=np.bincount(owner, ratio, len(own)))
+            out.append(found[found["number"].notna() | (found["ratio"] >= least)])
         return pd.concat(out) if out else pd.DataFrame(columns=["part", "number", "word", "ratio"])
 
     groups = ratios.count() // (4 * GRAMS_AT_ONCE) + 1
@@ -292,8 +299,9 @@ def word_ratios(words: DataFrame, ratios: DataFrame) -> DataFrame:
     found = pieces.groupBy(group.alias("group")).cogroup(
         ratios.filter("head != -1").groupBy(group.alias("group"))).applyInPandas(
             run, "part int, number long, word string, ratio double")
-    return found.groupBy("part", "number").agg(F.max("word").alias("word"), F.sum("ratio").alias("ratio")).select(
-        "part", "word", "ratio")
+    whole = found.groupBy("part", F.coalesce("number", F.xxhash64("word"))).agg(
+        F.max("word").alias("word"), F.sum("ratio").alias("ratio"))
+    return whole.select("part", "word", "ratio")
 
 
 def _lookup(model: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -309,7 +317,8 @@ def evidence(words: DataFrame, ratios: DataFrame) -> DataFrame:
     """
     toxic = F.exp(F.least(F.col("ratio"), F.lit(30.0)))
     value = F.log(F.lit(1 - TOXIC_SHARE) + F.lit(TOXIC_SHARE) * toxic)
-    return stored(word_ratios(words, ratios).select("part", "word", value.cast("float").alias("value"))
+    least = float(np.log((np.exp(LEAST_EVIDENCE) - 1 + TOXIC_SHARE) / TOXIC_SHARE)) - 1e-6
+    return stored(word_ratios(words, ratios, least).select("part", "word", value.cast("float").alias("value"))
                   .filter(F.col("value") >= LEAST_EVIDENCE), "evidence")
 
 
@@ -393,7 +402,7 @@ class ToxicityModel:
 
     def evidence(self, docs: DataFrame) -> DataFrame:
         """The words of the texts that point to toxicity."""
-        return evidence(distinct_words(docs).withColumn("part", F.lit(ALL)), self.ratios.filter(F.col("part") == ALL))
+        return evidence(distinct_words(docs).withColumn("part", F.lit(ALL)), self.ratios)
 
 
 def probability(features: np.ndarray, curve: np.ndarray) -> np.ndarray:
@@ -420,15 +429,18 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_DRAWN) -> ToxicityM
     counts = {r["toxic"]: r["n"] for r in single.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         return None
-    letters = stored(count_letters(count_words(_with_texts(found, single))), "letters")
-    ratios = stored(letter_ratios(letters), "ratios")
+    letters, remove_letters = stored_for_now(count_letters(count_words(_with_texts(found, single))), "letters")
+    halves, remove_halves = stored_for_now(letter_ratios(letters, HALVES), "ratios")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000))
     share = F.when(F.col("toxic") == 1, most / counts[1]).otherwise(most / counts[0])
     drawn = _with_texts(found, single.filter(draw < share * 1_000_000))
     drawn = stored(drawn.select("toxic", "text", (1 - F.col("half")).alias("part")), "drawn")
-    words = evidence(distinct_words(drawn, "part"), ratios.filter(F.col("part") != ALL))
+    words = evidence(distinct_words(drawn, "part"), halves)
     rows = pd.concat([_features(drawn.filter(F.col("part") == half), words.filter(F.col("part") == half))
                       for half in HALVES])
+    remove_halves()
+    ratios = stored(letter_ratios(letters, (ALL,)), "ratios")
+    remove_letters()
     return ToxicityModel(ratios, fit_logistic(rows[["whole", "passage"]].to_numpy(), rows["toxic"].to_numpy()))
 
 
