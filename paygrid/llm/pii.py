@@ -23,16 +23,18 @@ from .tagger import Tagger, classes
 from .words import chunks
 
 KINDS = ("email", "ip", "card", "phone")
+# What may stand before the @ of an e-mail address, and what follows it.
+NAME_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# Each pattern reads a run of digits once: none can match from within a run that it fails on.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 WINDOW, OVERLAP = 256, 32
 LEAST_CHARS = 7
 MOST_TEXTS = 500
-WORD_WITH_AT = re.compile(r"[^\s@]*@\S*")
 
 Span = tuple[int, int, int]  # number of the kind, start, end (exclusive), in code points
 
@@ -44,21 +46,34 @@ def luhn(digits: str) -> bool:
 
 
 def _valid(kind: str, found: str) -> bool:
-    digits = re.sub("[^0-9]", "", found)
     if kind == "ip":
-        return all(int(part[-4:]) <= 255 and (len(part) < 5 or int(part) <= 255) for part in found.split("."))
+        parts = [part.lstrip("0") for part in found.split(".")]
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
+    digits = re.sub("[^0-9]", "", found)
     if kind == "card":
         return 16 <= len(digits) <= 19 and luhn(digits)
-    return kind == "email" or 8 <= len(digits) <= 15
+    return 8 <= len(digits) <= 15
+
+
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost addresses: the name characters right before an @, and the domain behind it.
+
+    Every character is looked at once or twice, whatever the text.
+    """
+    at, free = text.find("@"), 0
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(NAME_CHARS))
+        found = DOMAIN.match(text, at + 1) if start < at else None
+        free = at + 1
+        if found:
+            yield start, found.end()
+            free = found.end()
+        at = text.find("@", free)
 
 
 def base_spans(text: str) -> list[Span]:
     """Leftmost matches of each pattern that hold up, by kind and place."""
-    out = []
-    if "@" in text:
-        # A match has no blank inside, so only words with an @ are searched.
-        out += [(0, word.start() + m.start(), word.start() + m.end())
-                for word in WORD_WITH_AT.finditer(text) for m in PATTERNS["email"].finditer(word[0])]
+    out = [(0, *span) for span in emails(text)]
     for number, kind in enumerate(KINDS[1:], 1):
         if kind != "phone" or "+" in text:
             out += [(number, *m.span()) for m in PATTERNS[kind].finditer(text) if _valid(kind, m[0])]
@@ -141,6 +156,17 @@ def tagged_spans(some: list[str], tagger: Tagger) -> list[list[Span]]:
     return out
 
 
+def apart(new: list[Span], known: list[Span], length: int) -> list[Span]:
+    """The new spans that overlap no known one, in a text of so many characters."""
+    if not new or not known:
+        return new
+    edges = np.zeros(length + 1, np.int64)
+    np.add.at(edges, [s[1] for s in known], 1)
+    np.add.at(edges, [s[2] for s in known], -1)
+    taken = np.concatenate([[0], np.cumsum(np.cumsum(edges) > 0)])
+    return [s for s in new if taken[s[1]] == taken[s[2]]]
+
+
 def find(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """``doc_id``, ``base`` and ``added``: arrays of ``kind, start, end`` by kind and place.
 
@@ -156,8 +182,7 @@ def find(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
                 some = body[start:end]
                 base = [base_spans(t) for t in some]
                 more = tagged_spans(some, sent.value) if sent.value else [[] for _ in some]
-                more = [[s for s in new if not any(s[1] < b[2] and b[1] < s[2] for b in known)]
-                        for new, known in zip(more, base)]
+                more = [apart(new, known, len(text)) for new, known, text in zip(more, base, some)]
                 yield pd.DataFrame({"doc_id": ids[start:end]} | {
                     name: [[{"kind": KINDS[k], "start": a, "end": b} for k, a, b in sorted(s)] for s in spans]
                     for name, spans in (("base", base), ("added", more))})

@@ -10,7 +10,7 @@ under one of its own parts.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import stored
@@ -65,6 +65,24 @@ def url_parts(url: str, host: Column, path: Column) -> Column:
         F.instr(url, "://") > 0, scheme).otherwise(F.array().cast("array<string>"))))
 
 
+def alike_parts(labelled: DataFrame) -> DataFrame:
+    """``part, name``: parts that occur in just the same labelled URLs have one name.
+
+    No rule can tell them apart, but mining would go through every combination
+    of them. The sets of URLs are compared by their size and two sums of hashes.
+    """
+    parts = F.col("parts")
+    url = [F.sum(F.xxhash64(parts, F.lit(seed)).cast("decimal(38,0)")).alias(f"url{seed}") for seed in (0, 1)]
+    found = labelled.select(F.explode("parts").alias("part"), "parts").groupBy("part").agg(F.count("*").alias("n"), *url)
+    return found.select("part", F.min("part").over(Window.partitionBy("n", "url0", "url1")).alias("name"))
+
+
+def with_names(kinds: DataFrame, names: DataFrame) -> DataFrame:
+    """``parts, named``: combinations of parts, and the names of their parts."""
+    rows = kinds.select("parts", F.explode_outer("parts").alias("part")).join(names, "part", "left")
+    return rows.groupBy("parts").agg(F.collect_set(F.coalesce("name", "part")).alias("named"))
+
+
 def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT,
                confidence: float = LEAST_CONFIDENCE) -> DataFrame:
     """Rules ``(parts, verdict, confidence, support)`` from rows ``parts, verdict``.
@@ -101,10 +119,13 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     labelled = read.filter("given is not null").select("parts", F.col("given.verdict").alias("verdict"))
     votes = {r["verdict"]: r["n"] for r in labelled.groupBy("verdict").agg(F.count("*").alias("n")).collect()}
     usual = max(sorted(votes), key=votes.get, default=ALLOW)
+    # Pages with equal parts get equal verdicts, so each combination is judged once.
+    named = stored(with_names(read.select("parts").distinct(), alike_parts(labelled)), "named")
+    labelled = labelled.join(named, "parts").select(F.col("named").alias("parts"), "verdict")
     mined = mine_rules(labelled) if votes else _no_rules(pages.sparkSession)
 
-    # Pages with equal parts get equal verdicts, so each combination is judged once.
-    kinds = stored(read.filter("given is null").select("parts").distinct(), "kinds")
+    asked = read.filter("given is null").select("parts").distinct().join(named, "parts")
+    kinds = stored(asked.select(F.col("named").alias("parts"), F.col("parts").alias("own")), "kinds")
     often = kinds.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count("*").alias("held"))
     filed = (mined.withColumn("rule_id", F.monotonically_increasing_id())
              .withColumn("part", F.explode("parts")).join(often, "part"))
@@ -115,7 +136,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     best = F.max(F.struct("confidence", "support", "verdict"))
     judged = (kinds.withColumn("part", F.explode("parts")).join(filed, "part")
               .filter(F.size(F.array_except("needed", "parts")) == 0)
-              .groupBy("parts").agg(best.alias("best")))
+              .groupBy("own").agg(best.alias("best")).withColumnRenamed("own", "parts"))
     verdict = F.coalesce("given.verdict", "best.verdict", F.lit(usual))
     return read.join(stored(judged, "judged"), "parts", "left").select(
         "page_id", "host", "path", F.col("given.rule").alias("rule"), verdict.alias("verdict"),

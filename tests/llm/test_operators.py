@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -256,6 +257,52 @@ def test_personal_data(docs, texts):
     assert {r["doc_id"] for r in pii.find(docs, tagger).collect()} == set(texts)
 
 
+def test_personal_data_equals_plain_patterns():
+    """Random texts of the characters that matter, against the four patterns as they stand."""
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def holds(kind: str, found: str) -> bool:
+        digits = [int(c) for c in found if c.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in found.split("."))
+        if kind == "card":
+            doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))]
+            return 16 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
+
+    draw, seen = random.Random(4), set()
+    for alphabet in ("ab.@_-%", "019.", "0123456789 -", "+12 ().-", "a1@.+ 2-_é\n"):
+        for _ in range(1500):
+            text = "".join(draw.choices(alphabet, k=draw.randint(0, 60)))
+            expected = [(k, *m.span()) for k, kind in enumerate(pii.KINDS) for m in re.finditer(plain[kind], text)
+                        if holds(kind, m[0])]
+            assert pii.base_spans(text) == expected, text
+            seen |= {k for k, *_ in expected}
+    assert seen == {0, 1, 2, 3}
+
+
+def test_personal_data_in_endless_runs():
+    began = time.monotonic()
+    for text in ("1" * 5000 + ".1.1.1", "0" * 5000 + "1.1.1.1", "7" * 1_000_000, "a@" + "b" * 1_000_000,
+                 "a" * 1_000_000 + " c@d.ef", "@" * 1_000_000, "+1" + "(" * 1_000_000, "1." * 500_000):
+        spans = pii.base_spans(text)
+        assert all(kind < 2 for kind, *_ in spans)
+    assert pii.base_spans("0" * 5000 + "1.1.1.1") == [(1, 0, 5007)]
+    assert time.monotonic() - began < 30
+    assert pii.apart([(0, 1, 3), (0, 5, 9), (0, 9, 10)], [(1, 3, 5), (2, 8, 9), (2, 4, 6)], 10) == [(0, 1, 3), (0, 9, 10)]
+
+
+def test_urls_that_share_a_long_path(spark):
+    """Forty parts that always occur together have a trillion combinations and say one thing."""
+    path = "/".join(f"{chr(97 + i % 26)}{'x' * (i // 26)}" for i in range(40))
+    urls = [f"http://h{i}.net/ads/{path}" for i in range(300)] + [f"http://h{i}.com/" for i in range(300)]
+    urls += [f"http://z.org/ads/{path}", "http://z.org/ads", "http://z.org/other/x"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_rules.judge(pages, [("allow", "com", "/"), ("block", "net", "/ads/")]).orderBy("page_id").collect()
+    assert [r["verdict"] for r in got[-3:]] == ["block", "block", "allow"]
+
+
 def test_url_verdicts(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("block", "net", "/ads/")]
     urls = [None, "no scheme", "HTTP://WWW.Example.COM/en/1?q=a#b", "http://a.com", "http://a.com/x",
