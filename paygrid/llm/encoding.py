@@ -27,7 +27,7 @@ def vocabulary_path(folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts with one tokenizer file; one per process is enough."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_words: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -38,7 +38,7 @@ class Encoder:
         self.leads = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ")
                                for i in range(size)])
         self._clear()
-        self.words = WordTable(self._fill, self._clear)
+        self.words = WordTable(self._fill, self._clear, most_words)
 
     def _clear(self) -> None:
         self.ids, self.starts = Growing(np.uint32), Growing(np.int64)
@@ -98,6 +98,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """The process-wide encoder of a tokenizer file."""
-    return Encoder(path)
+def encoder(path: str, most_words: int = 1_200_000) -> Encoder:
+    """The process-wide encoder of a tokenizer file, which remembers up to ``most_words`` words."""
+    return Encoder(path, most_words)

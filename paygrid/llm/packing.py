@@ -25,6 +25,7 @@ from .tables import stored, texts
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 PIECES_AT_ONCE = 1000
+WORDS_KEPT = 400_000  # by each worker, with their ids
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -36,7 +37,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS,
     is the end id alone.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(vocabulary).encode
+        encode = encoder(vocabulary, WORDS_KEPT).encode
         names = ["doc_id", "start", "length", "doc_tokens", "ids"]
         for batch in batches:
             rows = []

@@ -294,7 +294,7 @@ def word_ratios(words: DataFrame, ratios: DataFrame, least: float = -np.inf) ->
             out.append(found[found["number"].notna() | (found["ratio"] >= least)])
         return pd.concat(out) if out else pd.DataFrame(columns=["part", "number", "word", "ratio"])
 
-    groups = ratios.count() // (4 * GRAMS_AT_ONCE) + 1
+    groups = ratios.count() // GRAMS_AT_ONCE + 1
     group = F.pmod("head", F.lit(groups))
     found = pieces.groupBy(group.alias("group")).cogroup(
         ratios.filter("head != -1").groupBy(group.alias("group"))).applyInPandas(
