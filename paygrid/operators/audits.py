@@ -162,9 +162,7 @@ def refund_audit(store: DataFrame, users: DataFrame) -> DataFrame:
                  F.countDistinct("userid").alias("users")))
 
 
-# Oracle SQL for the audits above (default as_of 2024-06-15), as tests.
-_PERIOD = "datecreated >= TIMESTAMP '2024-03-01' AND datecreated < TIMESTAMP '2024-06-15'"
-
+# The audits above in SQL, as tests.
 
 GIFT_SUBSCRIPTION_DAILY_SQL = """
 SELECT CAST(datecreated AS DATE) AS day, status, count(*) AS purchases,
@@ -174,23 +172,6 @@ FROM diamond_transactions_est WHERE type = 'BUY_GIFT_SUBSCRIPTION' GROUP BY 1, 2
 """
 
 
-DIAMOND_TRUNCATION_LOSS_SQL = """
-WITH legs AS (
-  SELECT st.datecreated, dt.totaldiamonds AS d, 'non_diamond_sub' AS flag
-  FROM store_transaction st
-  JOIN diamond_transactions dt
-    ON st.exttransactionid = dt.exttransactionid AND dt.status IN ('COMPLETED', 'AUTHORIZED')
-  WHERE st.amountdollars > 0 OR starts_with(st.exttransactionid, 'diamond')
-  UNION ALL
-  SELECT datecreated, totaldiamonds, 'diamond_sub' FROM diamond_transactions_est
-  WHERE type = 'BUY_GIFT_SUBSCRIPTION')
-SELECT CAST(datecreated AS DATE) AS day, flag AS diamond_sub_flag, count(*) AS legs,
-       sum(-d) AS diamonds, sum((-d) // 10000) AS truncated_dollars,
-       CAST(sum(-d) AS DOUBLE) / 10000.0 AS exact_dollars,
-       CAST(sum(-d) AS DOUBLE) / 10000.0 - sum((-d) // 10000) AS loss
-FROM legs WHERE d IS NOT NULL GROUP BY 1, 2
-"""
-
 DIAMOND_MATCH_AUDIT_SQL = """
 WITH legs AS (
   SELECT exttransactionid, count(*) AS n FROM diamond_transactions

@@ -70,12 +70,13 @@ class Plain:
             if (cash or 0) > 0 or (name or "").startswith("diamond"):
                 for leg in (legs.get(name) if name is not None else None) or [None]:
                     value = None if cash is None else cash + (dollars(leg) or 0)
-                    rows.append(row | {"value": value, "gift": False})
+                    rows.append(row | {"value": value, "gift": False, "diamonds": leg})
         for row in self.table("diamond_transactions_est"):
             if row["type"] == "BUY_GIFT_SUBSCRIPTION":
                 rows.append({"userid": row["userid"], "touserid": 0, "storename": "WEB", "amountdollars": Decimal(0),
                              "datecreated": row["datecreated"], "status": row["status"], "exttransactionid": None,
-                             "value": dollars(row["totaldiamonds"]), "gift": True})
+                             "value": dollars(row["totaldiamonds"]), "gift": True,
+                             "diamonds": row["totaldiamonds"]})
         return [r | {"day": r["datecreated"] and r["datecreated"].date()} for r in rows]
 
     @cached_property

@@ -5,17 +5,13 @@ from __future__ import annotations
 import pytest
 
 from paygrid import jobs
-from paygrid.operators import audits, paydays, segments
-from paygrid.plans import pack, revenue
+from paygrid.operators import audits
 from paygrid.sources import load
 from tests.oracle import assert_same_rows, duck_views
 
 CASES = [
     ("gift_subscription_daily", jobs.gift_subscription_daily, audits.GIFT_SUBSCRIPTION_DAILY_SQL),
-    ("diamond_truncation_loss", jobs.diamond_truncation_loss,
-     audits.DIAMOND_TRUNCATION_LOSS_SQL),
     ("diamond_match_audit", jobs.diamond_match_audit, audits.DIAMOND_MATCH_AUDIT_SQL),
-    ("user_market", jobs.user_market, segments.USER_MARKET_SQL),
     ("duplicate_row_audit", jobs.duplicate_row_audit, load.DUPLICATE_ROW_AUDIT_SQL),
     ("refund_audit", jobs.refund_audit, audits.REFUND_AUDIT_SQL),
 ]

@@ -98,6 +98,16 @@ def test_revenue_breakdowns(spark, plain):
         for k, v in left_out.items() if k[1]}
 
 
+def test_dollars_lost_to_whole_dollars(spark, plain):
+    legs = grouped([r for r in plain.ledger if r["diamonds"] is not None],
+                   lambda r: (r["day"], "diamond_sub" if r["gift"] else "non_diamond_sub"))
+    expected = {}
+    for key, own in legs.items():
+        spent, cut = -sum(r["diamonds"] for r in own), sum(int(-r["diamonds"] / 10_000) for r in own)
+        expected[key] = len(own), spent, cut, spent / 10_000, spent / 10_000 - cut
+    assert rows(jobs.diamond_truncation_loss(spark, plain.root), "day", "diamond_sub_flag") == expected
+
+
 def test_payer_cohorts(spark, plain):
     first = {user: month(min(days)) for user, days in plain.pay_days.items()}
     expected = {}

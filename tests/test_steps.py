@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from paygrid import jobs, steps
 from tests.oracle import duck_rows, duck_views
+from tests.plain import Plain
 
 
 def _count(con, sql):
@@ -51,12 +52,7 @@ def test_diamond_leg_fan_out_and_settled_filter(spark, data_root):
     for scale in ("sf0.01", "odd"):
         root = f"{data_root}/{scale}"
         con = duck_views(root)
-        legs = _count(con, """
-            SELECT * FROM store_transaction st
-            LEFT JOIN diamond_transactions dt ON st.exttransactionid = dt.exttransactionid
-             AND dt.status IN ('COMPLETED', 'AUTHORIZED')
-            WHERE st.amountdollars > 0 OR starts_with(st.exttransactionid, 'diamond')""")
-        assert steps.join_diamond_leg(spark, root).count() == legs
+        assert steps.join_diamond_leg(spark, root).count() == sum(not r["gift"] for r in Plain(root).ledger)
         no_id = _count(con, """
             SELECT * FROM store_transaction
             WHERE amountdollars > 0 AND exttransactionid IS NULL""")
