@@ -18,12 +18,14 @@ from . import DEFAULT_AS_OF
 from .functions.a1 import column_number, letters
 from .functions.dates import normalize_date_text
 from .operators import (
-    alerts, arrivals, audits, cohorts, feed, graph, grid, models, paydays, segments, sketches)
+    alerts, arrivals, audits, cohorts, feed, forecast, graph, grid, models, paydays, segments, sketches)
 from .operators.ledger import purchase_ledger as _ledger
-from .plans import backfill, history, incremental, pack, refresh, weekly
+from .plans import backfill, erasure, history, incremental, pack, published, refresh, weekly
 from .plans.payers import payers_report as _payers_report
 from .plans.revenue import revenue_by_market as _revenue_by_market
+from .plans.revenue import revenue_full_history
 from .plans.revenue import revenue_report as _revenue_report
+from .reports import DAILY_REPORTS
 from .session import job_dir, work_root
 from .sources import load as source_jobs
 from .sources.snapshots import next_snapshot, whole_table
@@ -281,6 +283,12 @@ def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.revenue_bridge(_udr(spark, root))
 
 
+def revenue_forecast(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 14) -> DataFrame:
+    """Expected daily revenue per region for the ``days`` days from ``as_of``, with a range."""
+    src = load(spark, root, grids=False)
+    return forecast.revenue_forecast(revenue_full_history(src, as_of), as_of, days)
+
+
 def gift_network_components(spark: SparkSession, root: str) -> DataFrame:
     """Users linked by diamond spends, grouped into connected communities."""
     return graph.gift_network_components(read_table(spark, root, "store_transaction"))
@@ -299,6 +307,11 @@ def quarantine_unusable_rows(spark: SparkSession, root: str) -> DataFrame:
     return source_jobs.quarantine_unusable_rows(spark, root, job_dir(spark, "quarantine", root))
 
 
+def closed_account_erasure(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Rows removed and changed per table in new copies of the sources without closed accounts."""
+    return erasure.erase_closed_accounts(spark, root, job_dir(spark, "closed_account_erasure", root, as_of), as_of)
+
+
 def duplicate_row_audit(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeated rows in each raw table."""
     return source_jobs.duplicate_row_audit(spark, root)
@@ -464,6 +477,11 @@ def binding_audit(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     return grid_refresh(spark, root, as_of).binding_audit()
 
 
+def published_value_audit(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Numbers on the refreshed sheets that disagree with the reports over all history."""
+    return published.wrong_values(grid_refresh(spark, root, as_of), load(spark, root, grids=False), as_of)
+
+
 def grid_wide_export(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each refreshed sheet as tab-separated text rows, also stored as text files per sheet."""
     cells = refresh_grids(spark, root, as_of)
@@ -509,9 +527,24 @@ def database_report_refresh(spark: SparkSession, root: str, env_var: str, report
     names the variable that holds its connection string. SQL that fails ends
     the run before any grid is written.
     """
-    path = job_dir(spark, "database_report_refresh", root, as_of, *reports)
-    metrics = pack.store_pack(spark, pack.database_pack(spark, env_var, reports, as_of, driver),
-                              f"{path}/metrics")
+    return _refresh_with(spark, root, pack.database_pack(spark, env_var, reports, as_of, driver),
+                         job_dir(spark, "database_report_refresh", root, as_of, *reports))
+
+
+def report_folder_refresh(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                          folder: str = DAILY_REPORTS) -> DataFrame:
+    """Run every SQL file of ``folder`` as a report, merge the results into every grid and return them.
+
+    A missing folder, SQL that fails and a result without ``dt`` or ``region``
+    end the run before any grid is written.
+    """
+    return _refresh_with(spark, root, pack.sql_pack(spark, load(spark, root, grids=False), as_of, folder),
+                         job_dir(spark, "report_folder_refresh", root, as_of, folder))
+
+
+def _refresh_with(spark: SparkSession, root: str, metrics: DataFrame, path: str) -> DataFrame:
+    """Store ``metrics``, refresh every grid with them alone and return the stored rows."""
+    metrics = pack.store_pack(spark, metrics, f"{path}/metrics")
     r = refresh.GridRefresh(metrics, read_table(spark, root, "grid_layouts"),
                             read_table(spark, root, "grid_cells"), materialize=False)
     refresh.write_refresh(spark, r, path)

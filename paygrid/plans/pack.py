@@ -21,12 +21,16 @@ from pyspark.sql.types import NumericType, StringType
 from .. import DEFAULT_AS_OF
 from ..functions.dates import as_date, period_start
 from ..functions.numbers import text_to_double
+from ..operators.ledger import purchase_ledger
+from ..operators.segments import daily_crown_levels
 from ..sources import files, jdbc
 from ..sources.snapshots import next_snapshot, whole_table
 from ..sources.tables import Sources
 from .payers import PAYERS_METRICS, payers_report
 from .revenue import REVENUE_METRICS, revenue_report
 
+METRICS_SCHEMA = "report string, dt date, region string, metric string, value double"
+
 ReportFn = Callable[[Sources, str], DataFrame]
 
 # Report name -> (builder, metric columns in output order).
@@ -47,6 +51,8 @@ def build_report(src: Sources, name: str, as_of: str = DEFAULT_AS_OF) -> DataFra
 def to_metrics(report: DataFrame, name: str, metrics: Iterable[str]) -> DataFrame:
     """A wide report as long metric rows; every metric a double, NULL as 0.0."""
     metrics = list(metrics)
+    if not metrics:
+        return report.sparkSession.createDataFrame([], METRICS_SCHEMA)
     wide = report.select(
         "dt", F.col("region").cast("string").alias("region"),
         *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in metrics])
@@ -77,18 +83,21 @@ def read_sql_reports(spark: SparkSession, directory: str) -> dict[str, str]:
     if not files.exists(spark, directory):
         raise FileNotFoundError(f"report folder {directory} does not exist")
     names = [n for n in files.child_names(spark, directory) if n.endswith(".sql")]
-    texts = {}
-    for name in names:
-        rows = spark.read.text(f"{directory.rstrip('/')}/{name}", wholetext=True).collect()
-        texts[name[:-len(".sql")]] = rows[0]["value"] if rows else ""
-    return texts
+    texts = {n.removesuffix(".sql"): files.read_text(spark, f"{directory.rstrip('/')}/{n}") for n in names}
+    return {name: text for name, text in texts.items() if text is not None}
 
 
 def sql_report(spark: SparkSession, src: Sources, text: str, as_of: str) -> DataFrame:
-    """Run one SQL report over the source tables (as views) with ``:as_of`` bound."""
+    """Run one SQL report over the source tables (as views) with ``:as_of`` bound.
+
+    Two more views save a report from restating the rules behind them:
+    ``purchase_ledger`` and ``daily_crown_levels``.
+    """
     for name, df in (("store_transaction", src.store), ("diamond_transactions", src.diamonds),
                      ("diamond_transactions_est", src.gifts), ("goodie_transaction", src.goodies),
-                     ("users_data", src.users)):
+                     ("users_data", src.users),
+                     ("purchase_ledger", purchase_ledger(src.store, src.diamonds, src.gifts)),
+                     ("daily_crown_levels", daily_crown_levels(src.goodies))):
         df.createOrReplaceTempView(name)
     return spark.sql(text, args={"as_of": as_date(as_of)})
 
@@ -109,6 +118,13 @@ def sql_report_metrics(report: DataFrame, name: str) -> DataFrame:
     return to_metrics(dated.withColumns(metrics), name, metrics)
 
 
+def sql_pack(spark: SparkSession, src: Sources, as_of: str, directory: str) -> DataFrame:
+    """The SQL reports found in ``directory``, and no others, as one long metrics table."""
+    found = read_sql_reports(spark, directory)
+    packs = [sql_report_metrics(sql_report(spark, src, text, as_of), name) for name, text in found.items()]
+    return reduce(DataFrame.unionByName, packs, spark.createDataFrame([], METRICS_SCHEMA))
+
+
 def database_pack(spark: SparkSession, env_var: str, reports: dict[str, str], as_of: str,
                   driver: str | None = None) -> DataFrame:
     """Reports whose SQL an external database runs, as one long metrics table.

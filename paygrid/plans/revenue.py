@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
+from ..functions.dates import as_date
 from ..functions.money import cents_sum
 from ..operators.segments import user_segment_day
 from ..sources.tables import Sources
@@ -64,6 +65,12 @@ def revenue_report(src: Sources, as_of: str = DEFAULT_AS_OF, months: int = 3) ->
     return segment_kpis(segments)
 
 
+def revenue_full_history(src: Sources, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The revenue report for every day before ``as_of``."""
+    return segment_kpis(user_segment_day(src.store, src.diamonds, src.gifts, src.goodies, src.users, as_of,
+                                         window=(None, as_date(as_of))))
+
+
 def revenue_by_market(segments: DataFrame) -> DataFrame:
     """Revenue and payers per day, region and language market."""
     ttype = F.col("txn_type")

@@ -1,8 +1,9 @@
 """Small file-system helpers over the Hadoop FileSystem of the session.
 
 They go through Hadoop's API, so they work the same on local disk, HDFS or an
-object store. Only folder listing and existence checks are offered; all data
-moves through DataFrame readers and writers.
+object store. Only listing, existence checks and the reading of small text
+files such as queries are offered; all data moves through DataFrame readers
+and writers.
 """
 
 from __future__ import annotations
@@ -33,3 +34,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a DataFrame write to ``path`` finished (its _SUCCESS marker exists)."""
     return exists(spark, f"{path}/_SUCCESS")
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Text of one small UTF-8 file, read by the calling process alone; None for a folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.getFileStatus(hpath).isFile():
+        return None
+    stream = fs.open(hpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
