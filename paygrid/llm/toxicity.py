@@ -44,7 +44,6 @@ PASSAGE_WORDS = 40
 MOST_DRAWN = 2000  # texts per class that the curve is fitted on
 MOST_SENT = 5_000_000  # labels sent to every executor
 GRAMS_AT_ONCE = 100_000
-WORDS_AT_ONCE = 200_000  # different words that a task remembers while it reads texts
 MARKS = "evidence found so far"
 THRESHOLD = 0.7
 LONGEST = ORDERS[0]
@@ -225,31 +224,23 @@ def letter_ratios(counts: DataFrame, parts: tuple[int, ...]) -> DataFrame:
         run, "part int, head long, key long, ratio float")
 
 
-def words_of(docs: DataFrame) -> DataFrame:
-    """``part`` and ``word``: the lower-cased words of texts with a ``part``, each once or a few times a task."""
+def distinct_words(docs: DataFrame, *columns: str) -> DataFrame:
+    """``word`` and the named columns: each different word of the texts once, lower-cased."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[int, set[str]] = {}
         for batch in batches:
-            for part, text in zip(batch["part"], batch["text"]):
-                found.setdefault(part, set()).update(text.lower().split())
-                if sum(map(len, found.values())) > WORDS_AT_ONCE:
-                    yield from _as_rows(found)
-                    found = {}
-        yield from _as_rows(found)
-
-    return docs.select("part", "text").mapInPandas(_forgetful(run), "part int, word string")
-
+            for key, rows in batch.groupby(list(columns)) if columns else [((), batch)]:
+                found: set[str] = set()
+                for text in rows["text"]:
+                    found.update(text.lower().split())
+                yield pd.DataFrame({"word": list(found), **dict(zip(columns, key))})
 
-def _as_rows(found: dict[int, set[str]]) -> Iterator[pd.DataFrame]:
-    for part, words in found.items():
-        yield pd.DataFrame({"part": part, "word": list(words)})
+    schema = ", ".join(["word string", *[f"{c} int" for c in columns]])
+    return docs.select("text", *columns).mapInPandas(_forgetful(run), schema).distinct()
 
 
 def word_ratios(words: DataFrame, ratios: DataFrame, least: float = -np.inf) -> DataFrame:
     """``part, word, ratio``: each word's log-likelihood ratio under the model of its ``part``.
 
-    ``words`` (``part, word``) may repeat; copies are dropped where they meet
-    the model, so words travel once.
     All letters of a word but those far behind share its first letters with
     their grams, so a word meets only that part of the model. The letters of
     long words whose gram doesn't reach the beginning go apart, each with its
@@ -305,10 +296,9 @@ def word_ratios(words: DataFrame, ratios: DataFrame, least: float = -np.inf) ->
 
     groups = ratios.count() // GRAMS_AT_ONCE + 1
     group = F.pmod("head", F.lit(groups)).cast("int").alias("group")
-    # Dealt by group before copies are dropped, the pieces need no second shuffle to meet the model.
-    dealt = pieces.select(group, "part", "number", "word", "piece").repartition("group").distinct()
+    pieces = pieces.select(group, "part", "number", "word", "piece")
     model = ratios.filter("head != -1").select(group, "part", "key", "ratio")
-    found = dealt.groupBy("group").cogroup(model.groupBy("group")).applyInPandas(
+    found = pieces.groupBy("group").cogroup(model.groupBy("group")).applyInPandas(
         run, "part int, number long, word string, ratio double")
     whole = found.groupBy("part", F.coalesce("number", F.xxhash64("word"))).agg(
         F.max("word").alias("word"), F.sum("ratio").alias("ratio"))
@@ -413,7 +403,7 @@ class ToxicityModel:
 
     def evidence(self, docs: DataFrame) -> DataFrame:
         """The words of the texts that point to toxicity."""
-        return evidence(words_of(docs.withColumn("part", F.lit(ALL))), self.ratios)
+        return evidence(distinct_words(docs).withColumn("part", F.lit(ALL)), self.ratios)
 
 
 def probability(features: np.ndarray, curve: np.ndarray) -> np.ndarray:
@@ -446,7 +436,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_DRAWN) -> ToxicityM
     share = F.when(F.col("toxic") == 1, most / counts[1]).otherwise(most / counts[0])
     drawn = _with_texts(found, single.filter(draw < share * 1_000_000))
     drawn = stored(drawn.select("toxic", "text", (1 - F.col("half")).alias("part")), "drawn")
-    words = evidence(words_of(drawn), halves)
+    words = evidence(distinct_words(drawn, "part"), halves)
     rows = pd.concat([_features(drawn.filter(F.col("part") == half), words.filter(F.col("part") == half))
                       for half in HALVES])
     remove_halves()
