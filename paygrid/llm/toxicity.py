@@ -24,7 +24,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -32,10 +31,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from .tables import stored, stored_for_now, texts
-from .words import WordTable, mix
+from .words import WordTable, chunks, mix, word_hashes
 
 ORDERS = (12, 10, 8, 6, 4, 2, 1)  # letters looked at together: by class, then by the shared model
 TOXIC_SHARE = 0.01  # expected share of toxic expressions in a toxic text
@@ -45,15 +44,17 @@ MOST_DRAWN = 2000  # texts per class that the curve is fitted on
 MOST_SENT = 5_000_000  # labels sent to every executor
 GRAMS_AT_ONCE = 100_000
 MARKS = "evidence found so far"
+MARKS_TYPE = ArrayType(StructType([StructField("at", LongType()), StructField("value", DoubleType())]))
 THRESHOLD = 0.7
 LONGEST = ORDERS[0]
 PAD = " " * (LONGEST - 1)
 HEAD = 3  # first letters by which words and model meet
 LEAST_EVIDENCE = 0.02  # of a word, as a log-likelihood ratio of mixed texts
-WORDS_SENT = 1_000_000  # words of evidence sent to the texts in one pass
+WORDS_SENT = 5_000_000  # words of evidence sent to the texts in one pass, 12 bytes each
 CLASSES = ("ordinary", "toxic")
 HALVES, ALL = (0, 1), 2  # parts of the labelled texts that have a model of their own
 LETTER = np.uint64(0x9E3779B97F4A7C15)
+FOUND = pa.schema([("part", pa.int32()), ("number", pa.int64()), ("word", pa.string()), ("ratio", pa.float64())])
 
 
 def _hashes(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -275,15 +276,13 @@ def word_ratios(words: DataFrame, ratios: DataFrame, least: float = -np.inf) ->
     sent = words.sparkSession.sparkContext.broadcast(tables)
     nothing = np.zeros(0, np.uint64), np.zeros(0, np.float32)
 
-    def run(pieces: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        out = []
+    def rate(pieces: pd.DataFrame, near: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
         for part, own in pieces.groupby("part"):
             context, letter, owner = grams(own["piece"].fillna(own["word"] + " ").tolist())
-            near, common = _lookup(model[model["part"] == part]), sent.value.get(part, nothing)
 
             def known(keys: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
-                found = _get(near, keys, np.nan)
-                found = np.where(np.isnan(found), _get(common, keys, np.nan), found)
+                found = _get(near.get(part, nothing), keys, np.nan)
+                found = np.where(np.isnan(found), _get(sent.value.get(part, nothing), keys, np.nan), found)
                 return np.where(np.isnan(found), otherwise, found)
 
             ratio = known(letter, known(context, 0.0))
@@ -291,15 +290,31 @@ def word_ratios(words: DataFrame, ratios: DataFrame, least: float = -np.inf) ->
             last = np.append(owner[1:] != owner[:-1], True) if len(owner) else np.zeros(0, bool)
             ratio = np.where(last | own["word"].notna().to_numpy()[owner], ratio, 0)
             found = own[["part", "number", "word"]].assign(ratio=np.bincount(owner, ratio, len(own)))
-            out.append(found[found["number"].notna() | (found["ratio"] >= least)])
-        return pd.concat(out) if out else pd.DataFrame(columns=["part", "number", "word", "ratio"])
-
-    groups = ratios.count() // GRAMS_AT_ONCE + 1
-    group = F.pmod("head", F.lit(groups)).cast("int").alias("group")
-    pieces = pieces.select(group, "part", "number", "word", "piece")
-    model = ratios.filter("head != -1").select(group, "part", "key", "ratio")
-    found = pieces.groupBy("group").cogroup(model.groupBy("group")).applyInPandas(
-        run, "part int, number long, word string, ratio double")
+            yield found[found["number"].notna() | (found["ratio"] >= least)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Remember the part of the model, which comes first, then let the words pass by."""
+        model, near = [], None
+        for batch in batches:
+            known = len(batch) - batch.column("ratio").null_count
+            if known:
+                model.append(pd.DataFrame({c: batch.column(c)[:known].to_numpy() for c in ("part", "key", "ratio")}))
+            if known == len(batch):
+                continue
+            if near is None:
+                near = {part: _lookup(own) for part, own in pd.concat(model).groupby("part")} if model else {}
+                model.clear()
+            asked = batch.slice(known).select(["part", "key", "word", "piece"]).rename_columns(
+                ["part", "number", "word", "piece"])
+            for found in rate(asked.to_pandas(), near):
+                yield pa.RecordBatch.from_pandas(found, FOUND, preserve_index=False)
+
+    # Only words are without a ratio, so that they follow the model.
+    pieces = pieces.select("head", "part", F.col("number").alias("key"), "word", "piece",
+                           F.lit(None).cast("float").alias("ratio"))
+    dealt = ratios.filter("head != -1").unionByName(pieces, allowMissingColumns=True).repartition(
+        ratios.count() // GRAMS_AT_ONCE + 1, "head").sortWithinPartitions(F.col("ratio").isNull())
+    found = dealt.mapInArrow(run, "part int, number long, word string, ratio double")
     whole = found.groupBy("part", F.coalesce("number", F.xxhash64("word"))).agg(
         F.max("word").alias("word"), F.sum("ratio").alias("ratio"))
     return whole.select("part", "word", "ratio")
@@ -312,15 +327,21 @@ def _lookup(model: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def evidence(words: DataFrame, ratios: DataFrame) -> DataFrame:
-    """``part, word, value``: the words that are clearly likelier in toxic texts, and how much they tell.
+    """``part, key, value``: the words that are clearly likelier in toxic texts, by hash, and how much they tell.
 
     Most words of a toxic text are ordinary, so the toxic side is a mixture.
     """
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = word_hashes(batch["word"].tolist())[0]
+            yield batch[["part", "value"]].assign(key=keys.view(np.int64))
+
     toxic = F.exp(F.least(F.col("ratio"), F.lit(30.0)))
     value = F.log(F.lit(1 - TOXIC_SHARE) + F.lit(TOXIC_SHARE) * toxic)
     least = float(np.log((np.exp(LEAST_EVIDENCE) - 1 + TOXIC_SHARE) / TOXIC_SHARE)) - 1e-6
-    return stored(word_ratios(words, ratios, least).select("part", "word", value.cast("float").alias("value"))
-                  .filter(F.col("value") >= LEAST_EVIDENCE), "evidence")
+    found = word_ratios(words, ratios, least).select("part", "word", value.cast("float").alias("value"))
+    return stored(found.filter(F.col("value") >= LEAST_EVIDENCE).mapInPandas(
+        hashed, "part int, key long, value float"), "evidence")
 
 
 def text_features(at: np.ndarray, values: np.ndarray, n: int) -> tuple[float, float]:
@@ -332,36 +353,40 @@ def text_features(at: np.ndarray, values: np.ndarray, n: int) -> tuple[float, fl
     return run[-1] / n, (run[ends] - run[:-1]).max() / PASSAGE_WORDS
 
 
+def _marks(texts: list[str | None], words: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Of each text: places and values of the words that are in ``words``, and its number of words."""
+    split = [" ".join((text or "").lower().split()) for text in texts]
+    for start, end in chunks(split):
+        keys, firsts = word_hashes(split[start:end])
+        values = _get(words, keys, 0.0)
+        at = np.flatnonzero(values)
+        cuts = np.searchsorted(at, firsts)
+        for a, b, first, after in zip(cuts[:-1], cuts[1:], firsts[:-1], firsts[1:]):
+            yield at[a:b] - first, values[at[a:b]].astype(np.float64), int(after - first)
+
+
 def _with_features(docs: DataFrame, words: DataFrame, finish: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
                    schema: StructType | str) -> DataFrame:
     """``finish(rows, features)`` for all rows of ``docs``, whose texts are looked up in ``words``.
 
-    ``words`` (``word, value``) go to the texts, which stay where they are: at
+    ``words`` (``key, value``) go to the texts, which stay where they are: at
     most ``WORDS_SENT`` or so in one pass, and what a pass finds is kept with
     the row for the next one.
     """
-    passes = words.count() // WORDS_SENT + 1
+    passes, plain = words.count() // WORDS_SENT + 1, docs.schema.fields
+    remove = None
     for number in range(passes):
-        own = words.filter(F.pmod(F.xxhash64("word"), F.lit(passes)) == number).select("word", "value").toArrow()
-        sent = docs.sparkSession.sparkContext.broadcast(dict(zip(own["word"].to_pylist(), own["value"].to_pylist())))
+        own = words.filter(F.pmod("key", F.lit(passes)) == number).select("key", F.col("value").alias("ratio"))
+        sent = docs.sparkSession.sparkContext.broadcast(_lookup(own.toArrow().to_pandas()))
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent, number=number) -> Iterator[pa.RecordBatch]:
             WordTable.release()
             for batch in batches:
-                found = []
-                for i, text in enumerate(batch.column("text").to_pylist()):
-                    split = (text or "").lower().split()
-                    values = np.fromiter(map(sent.value.get, split, repeat(0.0)), np.float64, len(split))
-                    at = np.flatnonzero(values)
-                    values = values[at]
-                    if number:
-                        earlier = batch.column(MARKS)[i].as_py()
-                        at = np.concatenate([at, np.array([m["at"] for m in earlier], np.int64)])
-                        values = np.concatenate([values, [m["value"] for m in earlier]])
-                        order = np.argsort(at)
-                        at, values = at[order], values[order]
-                    found.append((at, values, len(split)))
-                rows = batch.drop_columns([MARKS]) if number else batch
+                found = list(_marks(batch.column("text").to_pylist(), sent.value))
+                rows = batch
+                if number:
+                    rows = batch.drop_columns([MARKS])
+                    found = [_joined(marks, earlier) for marks, earlier in zip(found, batch.column(MARKS).to_pylist())]
                 if number == passes - 1:
                     yield finish(rows, np.array([text_features(*f) for f in found]).reshape(-1, 2))
                 else:
@@ -371,9 +396,18 @@ def _with_features(docs: DataFrame, words: DataFrame, finish: Callable[[pa.Recor
 
         if number == passes - 1:
             return docs.mapInArrow(run, schema)
-        plain = docs.drop(MARKS).schema
-        docs = stored(docs.mapInArrow(run, StructType(plain.fields).add(MARKS, "array<struct<at:bigint,value:double>>")),
-                      "marked")
+        docs, done = stored_for_now(docs.mapInArrow(run, StructType([*plain, StructField(MARKS, MARKS_TYPE)])), "marked")
+        if remove:
+            remove()
+        remove = done
+
+
+def _joined(marks: tuple[np.ndarray, np.ndarray, int], earlier: list[dict]) -> tuple[np.ndarray, np.ndarray, int]:
+    """``marks`` of a text together with those that earlier passes found, by place."""
+    at = np.concatenate([marks[0], np.array([m["at"] for m in earlier], np.int64)])
+    values = np.concatenate([marks[1], np.array([m["value"] for m in earlier], np.float64)])
+    order = np.argsort(at)
+    return at[order], values[order], marks[2]
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> np.ndarray:

@@ -229,6 +229,21 @@ def test_toxicity_counts_every_labelled_text(spark):
     assert min(ratios[w] for w in insults) > max(ratios[w] for w in unknown)
 
 
+def test_toxic_words_may_reach_the_texts_in_several_passes(spark, monkeypatch):
+    """A large vocabulary is sent in parts; scores and kept rows are those of a single pass."""
+    insults = ["".join(random.Random(i).choices("kqvwxyz", k=9)) for i in range(30)]
+    rows = [(i, f"{prose(50, 5000 + i)} {insults[i % 30]} {insults[i % 7]}" if i % 2 else prose(52, 5000 + i), i % 2)
+            for i in range(120)] + [(120, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs)
+    once = sorted(toxicity.score(docs, model).collect())
+    kept = sorted(r["doc_id"] for r in toxicity.drop_toxic(docs, model).collect())
+    monkeypatch.setattr(toxicity, "WORDS_SENT", 20)
+    assert sorted(toxicity.score(docs, model).collect()) == once and len(once) == len(rows)
+    again = toxicity.drop_toxic(docs, model)
+    assert again.schema == docs.schema and sorted(r["doc_id"] for r in again.collect()) == kept
+
+
 def test_quality_leans_on_the_site_where_the_text_is_silent(spark):
     rows = [(i, prose(50, i) if i % 2 else "## " * 40, f"host{i % 2}", "p", i % 2) for i in range(200)]
     rows += [(200, None, None, None, None), (201, "## " * 40, "host1", "p", None)]
