@@ -437,7 +437,11 @@ class ToxicityModel:
 
     def evidence(self, docs: DataFrame) -> DataFrame:
         """The words of the texts that point to toxicity."""
-        return evidence(distinct_words(docs).withColumn("part", F.lit(ALL)), self.ratios)
+        # Stored on their own, so that the files of one shuffle are gone before the next ones are written.
+        words, remove = stored_for_now(distinct_words(docs).withColumn("part", F.lit(ALL)), "words")
+        found = evidence(words, self.ratios)
+        remove()
+        return found
 
 
 def probability(features: np.ndarray, curve: np.ndarray) -> np.ndarray:
