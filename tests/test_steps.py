@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from paygrid import jobs, steps
+from paygrid.operators import ledger
 from tests.oracle import duck_rows, duck_views
 from tests.plain import Plain
 
@@ -62,3 +63,29 @@ def test_diamond_leg_fan_out_and_settled_filter(spark, data_root):
         expected = sum(r["status"] in ("COMPLETED", "AUTHORIZED") and r["userid"] in active
                        for r in jobs.purchase_ledger(spark, root).select("status", "userid").collect())
         assert steps.filter_settled_active(spark, root).count() == expected
+
+
+def test_only_purchases_that_may_have_a_diamond_leg_are_moved(spark):
+    """Store ids that begin like no leg's stay in their partitions; all others find every leg, long ids too."""
+    long_id = "diamond-" + "a1" * 40
+    ids = F.when(F.col("id") % 10 == 0, long_id).when(F.col("id") % 10 == 1, None).otherwise(
+        F.concat(F.lit("ios-"), F.col("id").cast("string")))
+    store = spark.range(0, 40, 1, 4).select(
+        F.col("id").alias("userid"), F.lit(0).cast("long").alias("touserid"), F.lit("IOS").alias("storename"),
+        F.lit(2).cast("decimal(18,2)").alias("amountdollars"), F.lit("2024-01-01").cast("timestamp_ntz").alias("datecreated"),
+        F.lit("COMPLETED").alias("status"), F.lit(1).cast("long").alias("productid"),
+        F.lit(1).cast("long").alias("amountbars"), ids.alias("exttransactionid"))
+    legs = spark.createDataFrame(
+        [(long_id, -1000, "COMPLETED"), (long_id, -2000, "AUTHORIZED"), (long_id + "b", -3000, "COMPLETED")],
+        "exttransactionid string, totaldiamonds long, status string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = ledger.store_part(store, legs, keep_diamonds=True).withColumn("place", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted((r["userid"], r["leg_diamonds"]) for r in rows if r["leg_diamonds"]) == [
+        (user, leg) for user in (0, 10, 20, 30) for leg in (-2000, -1000)]
+    alone = [r for r in rows if r["leg_diamonds"] is None]
+    assert sorted(r["userid"] for r in alone) == [i for i in range(40) if i % 10]
+    assert len({r["place"] for r in alone}) == 4
