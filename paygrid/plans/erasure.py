@@ -7,9 +7,7 @@ them, and the tables they were made from are never touched.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
@@ -23,6 +21,7 @@ OWNER = {"users_data": "userid", "store_transaction": "userid", "diamond_transac
          "goodie_transaction": "fromuserid"}
 # Tables whose rows belong to the store rows with the same external id.
 BY_STORE_ID = ("diamond_transactions", "store_loads")
+COUNTS = "table_name string, rows_before long, rows_removed long, rows_changed long, rows_after long"
 
 
 def closed_accounts(users: DataFrame) -> DataFrame:
@@ -79,16 +78,16 @@ def erase_closed_accounts(spark: SparkSession, root: str, out: str, as_of: str =
     rows = []
     for name, table in erased_tables({n: read_table(spark, root, n) for n in names}).items():
         path = f"{copies}/{name}.parquet"
+        seen = Observation()  # counts the rows as they are written, so that they are joined once
+        table = table.observe(seen, F.count(F.lit(1)).alias("before"), F.count_if("_removed").alias("removed"),
+                              F.count_if("_changed").alias("changed"))
         table.filter("NOT _removed").drop("_removed", "_changed").write.mode("overwrite").parquet(path)
-        after = spark.read.parquet(path).agg(F.count("*").alias("rows_after"))
-        rows.append(table.agg(F.count("*").alias("rows_before"), F.count_if("_removed").alias("rows_removed"),
-                              F.count_if("_changed").alias("rows_changed"))
-                    .crossJoin(after).select(F.lit(name).alias("table_name"), "*"))
+        rows.append((name, *[seen.get[c] for c in ("before", "removed", "changed")], spark.read.parquet(path).count()))
     before, cleaned = load(spark, root, grids=False), load(spark, copies, grids=False)
     for report in (payers_report, revenue_report):
         if not _same_rows(report(before, as_of), report(cleaned, as_of)):
             raise RuntimeError(f"{report.__name__} differs on the cleaned tables in {copies}; they are not used")
-    reduce(DataFrame.unionByName, rows).coalesce(1).write.mode("overwrite").parquet(counts)
+    spark.createDataFrame(rows, COUNTS).coalesce(1).write.mode("overwrite").parquet(counts)
     return spark.read.parquet(counts)
 
 

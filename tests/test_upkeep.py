@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql.functions import udf
 
 from paygrid import jobs
 from paygrid.functions.dates import as_date
@@ -62,6 +63,21 @@ def test_closed_accounts_leave_every_table(spark, root):
     assert all(r["rows_removed"] == r["rows_changed"] == 0 for r in jobs.closed_account_erasure(spark, cleaned).collect())
 
 
+def test_each_table_is_joined_once(spark, root, monkeypatch, tmp_path):
+    """Rows are counted while they are written, not by going through the joins again."""
+    seen, found = spark.sparkContext.accumulator(0), erasure.erased_tables
+
+    @udf("boolean")
+    def passing(removed):
+        seen.add(1)
+        return removed
+
+    monkeypatch.setattr(erasure, "erased_tables", lambda tables: {
+        name: rows.withColumn("_removed", passing.asNondeterministic()("_removed")) for name, rows in found(tables).items()})
+    counts = erasure.erase_closed_accounts(spark, root, str(tmp_path)).collect()
+    assert seen.value == sum(r["rows_before"] for r in counts) > 0
+
+
 def test_copies_that_change_a_report_are_not_used(spark, root, monkeypatch, tmp_path):
     monkeypatch.setattr(erasure, "_same_rows", lambda left, right: False)
     with pytest.raises(RuntimeError, match="payers_report"):
