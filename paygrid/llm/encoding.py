@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 
@@ -24,6 +25,12 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places of runs that begin at ``starts`` and have the given sizes, one run after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
+
+
 class Encoder:
     """Encodes texts with one tokenizer file; one per process is enough."""
 
@@ -37,13 +44,26 @@ class Encoder:
         # Byte-level vocabularies write a leading space as U+0120.
         self.leads = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ")
                                for i in range(size)])
-        self._clear()
-        self.words = WordTable(self._fill, self._clear, most_words)
+        self._empty()
+        self.words = WordTable(self._fill, self._keep, most_words)
 
-    def _clear(self) -> None:
+    def _empty(self) -> None:
         self.ids, self.starts = Growing(np.uint32), Growing(np.int64)
         self.sizes, self.apart = Growing(np.int64), Growing(np.bool_)
 
+    def _keep(self, numbers: np.ndarray) -> None:
+        """Drop the ids of all words but those with the given numbers."""
+        starts, sizes, apart = (x.data[numbers] for x in (self.starts, self.sizes, self.apart))
+        ids = self.ids.data[_runs(starts, sizes)]
+        self._empty()
+        self._add(ids, sizes, apart)
+
+    def _add(self, ids: np.ndarray, sizes: np.ndarray, apart: np.ndarray) -> None:
+        """Store words with their numbers of ids, which follow each other in ``ids``."""
+        self.starts.extend(self.ids.size + np.cumsum(sizes) - sizes)
+        for column, values in ((self.sizes, sizes), (self.apart, apart), (self.ids, ids)):
+            column.extend(values)
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [x.ids for x in found]
@@ -54,18 +74,16 @@ class Encoder:
         Words with a blank at either end are never looked up: they only mark
         their text as one to encode whole.
         """
-        apart = [w != "" and not w[0].isspace() and not w[-1].isspace() for w in new]
-        good = [w for w, ok in zip(new, apart) if ok]
+        apart = ["" != w == w.strip() for w in new]
+        good = list(compress(new, apart))
         runs = ["".join(f" {w}" for w in good[i:i + 500]) for i in range(0, len(good), 500)]
-        ids = np.array([i for run in self._encode(runs) for i in run], np.uint32)
+        ids = np.fromiter(chain.from_iterable(self._encode(runs)), np.uint32)
         at = np.flatnonzero(self.leads[ids])
         if len(at) != len(good):
             raise ValueError("the vocabulary is not byte-level: words and ids do not align")
-        starts, sizes = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
-        starts[apart], sizes[apart] = at + self.ids.size, np.diff(at, append=len(ids))
-        for column, values in ((self.starts, starts), (self.sizes, sizes),
-                               (self.apart, apart), (self.ids, ids)):
-            column.extend(values)
+        sizes = np.zeros(len(new), np.int64)
+        sizes[apart] = np.diff(at, append=len(ids))
+        self._add(ids, sizes, np.array(apart, np.bool_))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers, without adding special tokens.
@@ -85,10 +103,8 @@ class Encoder:
             counts.append(len(rest))
         found = self.words.lookup(words)
         sizes, after = self.sizes.data[found], np.cumsum([0, *counts])
-        ends = np.cumsum(sizes)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(
-            self.starts.data[found] - ends + sizes, sizes)
-        flat, cuts = self.ids.data[at], np.concatenate([[0], ends])[after]
+        flat = self.ids.data[_runs(self.starts.data[found], sizes)]
+        cuts = np.concatenate([[0], np.cumsum(sizes)])[after]
         trouble = np.concatenate([[0], np.cumsum(~self.apart.data[found])])[after]
         whole = (np.diff(trouble) > 0) | [f == "" or f[-1].isspace() for f in firsts]
         heads = self._encode([t if w else f for t, w, f in zip(texts, whole, firsts)])

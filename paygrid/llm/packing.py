@@ -25,7 +25,7 @@ from .tables import stored, texts
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 PIECES_AT_ONCE = 1000
-WORDS_KEPT = 400_000  # by each worker, with their ids
+WORDS_KEPT = 600_000  # by each worker, with their ids
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 

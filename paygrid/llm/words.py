@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 
@@ -108,38 +108,57 @@ class WordTable:
     """Number of each distinct word, in order of arrival, kept for the life of a worker.
 
     ``fill`` is called with the words not seen before and stores what belongs
-    to them in the same order. Memory is bounded: beyond ``most`` words the
-    table starts anew, and ``clear`` empties what was stored. A worker serves
-    many jobs, so only the table used last keeps its words.
+    to them in the same order. Memory is bounded: beyond ``most`` words only
+    those that came again in later texts stay, half of ``most`` at the highest,
+    as most words of a corpus come once. ``keep`` is called with their numbers,
+    rising, and drops what was stored for the others; from then on they are
+    numbered anew. A worker serves many jobs, so only the table used last keeps
+    its words.
     """
 
     last_used: WordTable | None = None
 
-    def __init__(self, fill: Callable[[list[str]], None], clear: Callable[[], None],
+    def __init__(self, fill: Callable[[list[str]], None], keep: Callable[[np.ndarray], None],
                  most: int = 1_200_000):
-        self.fill, self.clear, self.most = fill, clear, most
+        self.fill, self.keep, self.most = fill, keep, most
+        self._forget()
+
+    def _forget(self) -> None:
         self.index: dict[str, int] = {}
+        self.again = Growing(np.bool_)
 
     @classmethod
     def release(cls) -> None:
         """Forget the words of the table used last."""
         if cls.last_used is not None:
-            cls.last_used.index.clear()
-            cls.last_used.clear()
+            cls.last_used._forget()
+            cls.last_used.keep(np.zeros(0, np.int64))
             cls.last_used = None
 
+    def _thin_out(self) -> None:
+        stay = np.flatnonzero(self.again.data[:self.again.size])[:self.most // 2]
+        kept = np.zeros(len(self.index), np.bool_)
+        kept[stay] = True
+        words = list(compress(self.index, kept.tolist()))
+        self._forget()
+        self.index.update(zip(words, range(len(words))))
+        self.again.extend(np.zeros(len(words), np.bool_))
+        self.keep(stay)
+
     def lookup(self, words: list[str]) -> np.ndarray:
-        index = self.index
-        if len(index) > self.most or WordTable.last_used is not self:
+        if WordTable.last_used is not self:
             WordTable.release()
-            index.clear()
-            self.clear()
             WordTable.last_used = self
+        if len(self.index) > self.most:
+            self._thin_out()
+        index = self.index
         found = np.fromiter(map(index.get, words, repeat(-1)), np.int64, len(words))
+        self.again.data[found[found >= 0]] = True
         missing = np.flatnonzero(found < 0).tolist()
         if missing:
             new = list(dict.fromkeys([words[i] for i in missing]))
             self.fill(new)
             index.update(zip(new, range(len(index), len(index) + len(new))))
+            self.again.extend(np.zeros(len(new), np.bool_))
             found[missing] = [index[words[i]] for i in missing]
         return found

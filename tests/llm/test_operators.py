@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 from paygrid.llm import (
     containment, cuckoo, mixing, near_dedup, packing, pii, quality, token_files, toxicity, url_rules)
-from paygrid.llm.encoding import encoder, vocabulary_path
-from paygrid.llm.words import shingle_sets
+from paygrid.llm.encoding import Encoder, encoder, vocabulary_path
+from paygrid.llm.words import WordTable, shingle_sets
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, score string, bands int"
 DRAW = random.Random(3)
@@ -65,6 +65,18 @@ def test_encoding_equals_the_tokenizer(texts):
     assert [ids.tolist() for ids in encoder(path).encode(some)] == [x.ids for x in plain]
 
 
+def test_a_full_word_table_keeps_the_words_that_come_again(texts):
+    filled: list[str] = []
+    table = WordTable(filled.extend, lambda *_: None, most=100)
+    for i in range(20):
+        table.lookup(["common", *[f"rare-{i}-{j}" for j in range(30)]])
+    assert filled.count("common") == 1 and len(table.index) < 150
+    small = Encoder(vocabulary_path(), most_words=60)
+    for text in [t or "" for t in texts.values()] * 2:
+        plain = small.tokenizer.encode(text, add_special_tokens=False)
+        assert [ids.tolist() for ids in small.encode([text])] == [plain.ids]
+
+
 def test_cuckoo_filter_inserts_deletes_and_grows():
     keys = [hashlib.sha256(str(i).encode()).digest() for i in range(3000)]
     index = cuckoo.CuckooFilter(buckets=2)
