@@ -43,6 +43,7 @@ PASSAGE_WORDS = 40
 MOST_DRAWN = 2000  # texts per class that the curve is fitted on
 MOST_SENT = 5_000_000  # labels sent to every executor
 GRAMS_AT_ONCE = 100_000
+TEXTS_AT_ONCE = 1000
 MARKS = "evidence found so far"
 MARKS_TYPE = ArrayType(StructType([StructField("at", LongType()), StructField("value", DoubleType())]))
 THRESHOLD = 0.7
@@ -365,6 +366,13 @@ def _marks(texts: list[str | None], words: tuple[np.ndarray, np.ndarray]) -> Ite
             yield at[a:b] - first, values[at[a:b]].astype(np.float64), int(after - first)
 
 
+def _few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``TEXTS_AT_ONCE`` at most in a batch: a worker holds several copies of a batch's texts."""
+    for batch in batches:
+        for start in range(0, max(len(batch), 1), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def _with_features(docs: DataFrame, words: DataFrame, finish: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
                    schema: StructType | str) -> DataFrame:
     """``finish(rows, features)`` for all rows of ``docs``, whose texts are looked up in ``words``.
@@ -381,7 +389,7 @@ def _with_features(docs: DataFrame, words: DataFrame, finish: Callable[[pa.Recor
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent, number=number) -> Iterator[pa.RecordBatch]:
             WordTable.release()
-            for batch in batches:
+            for batch in _few_at_once(batches):
                 found = list(_marks(batch.column("text").to_pylist(), sent.value))
                 rows = batch
                 if number:
