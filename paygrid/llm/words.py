@@ -6,12 +6,14 @@ from collections.abc import Callable, Iterator
 from itertools import compress, repeat
 
 import numpy as np
+import pyarrow as pa
 
 # Odd 64-bit multipliers of a multiplicative hash and the splitmix64 finaliser.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 MIX_2 = np.uint64(0x94D049BB133111EB)
 CHUNK_BYTES = 1_000_000
+TEXTS_AT_ONCE = 500
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,6 +35,13 @@ def chunks(texts: list[str], most: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         yield start, len(texts)
 
 
+def few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``TEXTS_AT_ONCE`` at most in a batch: a worker holds several copies of a batch's texts."""
+    for batch in batches:
+        for start in range(0, max(len(batch), 1), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
     up, down = np.full(n, BASE), np.full(n, inverse)
