@@ -113,7 +113,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, bodies: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough.
+    """Links between the pairs ``(a, b)`` whose full shingle sets are similar enough, merged in each batch.
 
     Pairs are dealt by ``a`` in chunks of members; each chunk reads the text of
     ``a`` once, so a member with very many partners is neither repeated for
@@ -143,7 +143,8 @@ def _verified(pairs: DataFrame, bodies: DataFrame, width: int, percent: int) ->
                     links.append((a, b))
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return dealt.mapInPandas(compare, "a long, b long")
+    # In one step, so that a task keeps one worker busy and not two.
+    return dealt.mapInPandas(lambda batches: _merge_locally(compare(batches)), "a long, b long")
 
 
 def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -238,8 +239,7 @@ def _link_classes(classes: DataFrame, bodies_of: DataFrame, width: int, percent:
              .agg(F.min(F.struct(-F.col("central"), "id")).alias("first")))
     pairs = (members.join(first, "bucket").select(F.col("first.id").alias("a"), F.col("id").alias("b"))
              .filter("a != b").distinct())
-    links = stored(_verified(stored(pairs, "pairs"), bodies, width, percent)
-                   .mapInPandas(_merge_locally, "a long, b long"), "links")
+    links = stored(_verified(stored(pairs, "pairs"), bodies, width, percent), "links")
     labels = stored(connected_components(links), "labels").withColumnRenamed("node", "id")
     labelled = stored(members.drop("n").join(labels, "id", "left")
                       .withColumn("label", F.coalesce("label", "id")), "labelled")

@@ -21,9 +21,10 @@ are clearly likelier in toxic texts are evidence; these few go to the texts.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from .tables import stored, stored_for_now, texts
-from .words import WordTable, chunks, mix, word_hashes
+from .words import WordTable, chunks, few_at_once, mix, word_hashes
 
 ORDERS = (12, 10, 8, 6, 4, 2, 1)  # letters looked at together: by class, then by the shared model
 TOXIC_SHARE = 0.01  # expected share of toxic expressions in a toxic text
@@ -43,7 +44,7 @@ PASSAGE_WORDS = 40
 MOST_DRAWN = 2000  # texts per class that the curve is fitted on
 MOST_SENT = 5_000_000  # labels sent to every executor
 GRAMS_AT_ONCE = 100_000
-TEXTS_AT_ONCE = 1000
+WORDS_AT_ONCE = 400_000  # different words held before they are passed on
 MARKS = "evidence found so far"
 MARKS_TYPE = ArrayType(StructType([StructField("at", LongType()), StructField("value", DoubleType())]))
 THRESHOLD = 0.7
@@ -106,19 +107,37 @@ def _forgetful(run):
     return start
 
 
+def _words_of(docs: DataFrame, columns: tuple[str, ...], collect: type[set] | type[Counter]) -> DataFrame:
+    """``word``, the named whole-number columns and, from a ``Counter``, ``n``: the lower-cased words of the texts.
+
+    A worker holds some ``WORDS_AT_ONCE`` different words, however many texts
+    come at once; a word that comes again later is one more row.
+    """
+    def rows(key: tuple[int, ...], words: set[str] | Counter[str]) -> pa.RecordBatch:
+        found = {"word": pa.array(list(words), pa.string())}
+        found |= {c: pa.array(np.full(len(words), value, np.int32)) for c, value in zip(columns, key)}
+        if collect is Counter:
+            found["n"] = pa.array(list(words.values()), pa.int64())
+        return pa.RecordBatch.from_pydict(found)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = defaultdict(collect)
+        for batch in few_at_once(batches):
+            keys = zip(*(batch.column(c).to_pylist() for c in columns)) if columns else repeat(())
+            for key, text in zip(keys, batch.column("text").to_pylist()):
+                found[key].update(text.lower().split())
+            if sum(map(len, found.values())) > WORDS_AT_ONCE:
+                yield from (rows(*item) for item in found.items())
+                found.clear()
+        yield from (rows(*item) for item in found.items())
+
+    schema = ["word string", *[f"{c} int" for c in columns], *["n long"] * (collect is Counter)]
+    return docs.select("text", *columns).mapInArrow(_forgetful(run), ", ".join(schema))
+
+
 def count_words(labelled: DataFrame) -> DataFrame:
     """``word`` and how often each class of each half has it, from rows ``text, toxic, half``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for (half, toxic), rows in batch.groupby(["half", "toxic"]):
-                counts: Counter[str] = Counter()
-                for text in rows["text"]:
-                    counts.update(text.lower().split())
-                yield pd.DataFrame({"word": list(counts), "half": half, "toxic": toxic,
-                                    "n": list(counts.values())})
-
-    found = labelled.select("text", "toxic", "half").mapInPandas(
-        _forgetful(run), "word string, half int, toxic int, n long")
+    found = _words_of(labelled, ("half", "toxic"), Counter)
     return found.groupBy("word").agg(*[
         F.sum(F.when((F.col("half") == half) & (F.col("toxic") == toxic), F.col("n")).otherwise(0))
         .alias(f"{name}{half}") for half in HALVES for toxic, name in enumerate(CLASSES)])
@@ -228,16 +247,7 @@ def letter_ratios(counts: DataFrame, parts: tuple[int, ...]) -> DataFrame:
 
 def distinct_words(docs: DataFrame, *columns: str) -> DataFrame:
     """``word`` and the named columns: each different word of the texts once, lower-cased."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, rows in batch.groupby(list(columns)) if columns else [((), batch)]:
-                found: set[str] = set()
-                for text in rows["text"]:
-                    found.update(text.lower().split())
-                yield pd.DataFrame({"word": list(found), **dict(zip(columns, key))})
-
-    schema = ", ".join(["word string", *[f"{c} int" for c in columns]])
-    return docs.select("text", *columns).mapInPandas(_forgetful(run), schema).distinct()
+    return _words_of(docs, columns, set).distinct()
 
 
 def word_ratios(words: DataFrame, ratios: DataFrame, least: float = -np.inf) -> DataFrame:
@@ -366,13 +376,6 @@ def _marks(texts: list[str | None], words: tuple[np.ndarray, np.ndarray]) -> Ite
             yield at[a:b] - first, values[at[a:b]].astype(np.float64), int(after - first)
 
 
-def _few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, ``TEXTS_AT_ONCE`` at most in a batch: a worker holds several copies of a batch's texts."""
-    for batch in batches:
-        for start in range(0, max(len(batch), 1), TEXTS_AT_ONCE):
-            yield batch.slice(start, TEXTS_AT_ONCE)
-
-
 def _with_features(docs: DataFrame, words: DataFrame, finish: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
                    schema: StructType | str) -> DataFrame:
     """``finish(rows, features)`` for all rows of ``docs``, whose texts are looked up in ``words``.
@@ -389,7 +392,7 @@ def _with_features(docs: DataFrame, words: DataFrame, finish: Callable[[pa.Recor
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent, number=number) -> Iterator[pa.RecordBatch]:
             WordTable.release()
-            for batch in _few_at_once(batches):
+            for batch in few_at_once(batches):
                 found = list(_marks(batch.column("text").to_pylist(), sent.value))
                 rows = batch
                 if number:

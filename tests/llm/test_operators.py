@@ -10,7 +10,7 @@ import os
 import random
 import re
 import time
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -241,6 +241,20 @@ def test_toxicity_counts_every_labelled_text(spark):
     assert min(ratios[w] for w in insults) > max(ratios[w] for w in unknown)
 
 
+def test_words_of_texts_are_passed_on_before_they_pile_up(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "WORDS_AT_ONCE", 50)
+    # Texts made up for the test.
+    rows = [(" ".join(f"W{i * k % 61}" for k in range(20)), i % 2, i % 3 % 2) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "text string, half int, toxic int").coalesce(1)
+    want = Counter((word, half, toxic) for text, half, toxic in rows for word in text.lower().split())
+    pieces = toxicity._words_of(docs, ("half", "toxic"), Counter)
+    assert pieces.count() > len(want)
+    got = {(r["word"], half, toxic): r[f"{name}{half}"] for r in toxicity.count_words(docs).collect()
+           for half in toxicity.HALVES for toxic, name in enumerate(toxicity.CLASSES)}
+    assert {key: n for key, n in got.items() if n} == want
+    assert sorted(map(tuple, toxicity.distinct_words(docs, "half").collect())) == sorted({key[:2] for key in want})
+
+
 def test_toxic_words_may_reach_the_texts_in_several_passes(spark, monkeypatch):
     """A large vocabulary is sent in parts; scores and kept rows are those of a single pass."""
     insults = ["".join(random.Random(i).choices("kqvwxyz", k=9)) for i in range(30)]
