@@ -16,6 +16,8 @@ stream itself never looks at the base and goes on as before.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,8 @@ from pyspark.sql import types as T
 from ..sources import files
 
 BATCH_COLUMN = "batch"
+# A new stream's state has at most this many parts, or one for each core of a larger cluster.
+STATE_PARTS = 12
 
 
 def upsert_batch(batch: DataFrame, table: str, batch_id: int) -> None:
@@ -99,17 +103,37 @@ def merge_batches(spark: SparkSession, table: str, keys: list[str], schema_df: D
     return _newest(spark, table, keys, schema_df.schema, merged, [])
 
 
+@contextmanager
+def _few_state_parts(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in few parts, whatever the session's shuffles use.
+
+    Every batch loads and stores every part of the state, however few rows it
+    brings, so a number meant for shuffles of whole tables would make each
+    small batch pay for the size of the tables.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    most = max(STATE_PARTS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, str(min(int(before), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_to_table(aggregated: DataFrame, table: str, checkpoint: str) -> None:
     """Run an update-mode aggregation over everything available into the keyed table.
 
     The checkpoint folder holds the source offsets and the aggregation state,
-    so a later run continues from the last committed batch.
+    so a later run continues from the last committed batch, with as many parts
+    of state as the first run had.
     """
-    query = (aggregated.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, batch_id: upsert_batch(df, table, batch_id))
-             .trigger(availableNow=True)
-             .start())
+    writer = (aggregated.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: upsert_batch(df, table, batch_id))
+              .trigger(availableNow=True))
+    with _few_state_parts(aggregated.sparkSession):  # a stream keeps the settings it starts with
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -70,6 +70,28 @@ def test_stream_first_pay_day_moves_back_for_late_rows(spark, tmp_path):
     assert got == {7: (dt.date(2024, 2, 1), dt.date(2024, 3, 6), 3)}
 
 
+def test_stream_state_has_few_parts_however_many_a_shuffle_has(spark, tmp_path):
+    inbox, out, setting = tmp_path / "store", tmp_path / "out", "spark.sql.shuffle.partitions"
+    users, before = range(1, 41), spark.conf.get(setting)
+    most = max(sink.STATE_PARTS, spark.sparkContext.defaultParallelism)
+
+    def arrive_and_run(day: int, shuffle_parts: int) -> dict:
+        _store_rows(spark, [_row(user, "1.00", dt.datetime(2024, 3, day)) for user in users]
+                    ).coalesce(1).write.parquet(str(inbox / f"day={day}"))
+        spark.conf.set(setting, str(shuffle_parts))
+        try:
+            found = stream_jobs.run_first_pay_day(spark, str(inbox), str(out)).collect()
+            assert spark.conf.get(setting) == str(shuffle_parts)
+        finally:
+            spark.conf.set(setting, before)
+        assert len(list((out / "checkpoint" / "state" / "0").glob("[0-9]*"))) == most
+        return {r["userid"]: r["pay_rows"] for r in found}
+
+    assert arrive_and_run(1, most + 20) == dict.fromkeys(users, 1)
+    # A later run keeps the parts that the state began with.
+    assert arrive_and_run(2, 3) == dict.fromkeys(users, 2)
+
+
 def test_merged_batches_read_the_same(spark, tmp_path):
     # Made-up store rows in one file per batch; users pay again in later batches.
     inbox, out = tmp_path / "store", str(tmp_path / "out")
